@@ -13,6 +13,13 @@ from pulsewatch.sources import landing
 STORM_MIN_ALERTS = 5
 
 
+
+# DuckDB statement of the display text over the landed alert_log view.
+ALERT_PREFIX_SQL = """
+SELECT 'ALERT:' || value AS line FROM alert_log
+"""
+
+
 def alert_key_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per alert key: alerts, first/last alert time, missing-event alerts and the events they report."""
     rows = common.alert_rows(spark, tables_dir)

@@ -17,6 +17,61 @@ from pulsewatch.plans import common
 from pulsewatch.sources import landing
 
 
+
+# DuckDB statements of the reports over the landed tables (views named after
+# them); the tests check the Spark plans against them.
+_SENT = "transport_error IS NULL AND http_status IS NOT NULL AND http_status < 300"
+
+DELIVERY_OUTCOMES_SQL = f"""
+SELECT attempt_id, alert_partition, alert_offset,
+       CASE WHEN {_SENT} THEN 'sent' ELSE 'failed' END AS outcome
+FROM delivery_log
+"""
+
+UNDELIVERED_ALERTS_SQL = f"""
+WITH a AS (SELECT DISTINCT topic_partition, record_offset FROM alert_log),
+d AS (
+  SELECT alert_partition, alert_offset, count(*) AS attempts, max(attempted_at) AS last_attempt_at,
+         count(*) FILTER (WHERE {_SENT}) AS sent
+  FROM delivery_log GROUP BY 1, 2
+)
+SELECT a.topic_partition, a.record_offset, coalesce(d.attempts, 0) AS attempts, d.last_attempt_at
+FROM a LEFT JOIN d ON a.topic_partition = d.alert_partition AND a.record_offset = d.alert_offset
+WHERE coalesce(d.sent, 0) = 0
+"""
+
+DELIVERY_DAILY_REPORT_SQL = f"""
+WITH d AS (SELECT *, ({_SENT}) AS ok FROM delivery_log)
+SELECT CAST(attempted_at AS DATE) AS day, count(*) AS attempts, count(*) FILTER (WHERE ok) AS sent,
+       count(*) FILTER (WHERE NOT ok) AS failed,
+       count(DISTINCT (alert_partition, alert_offset)) AS alerts,
+       count(DISTINCT (alert_partition, alert_offset)) FILTER (WHERE ok) AS delivered,
+       (count(*) FILTER (WHERE ok))::DOUBLE / count(*) AS success_share
+FROM d GROUP BY 1
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT alert_partition, alert_offset, count(*) AS sent_attempts,
+       min(attempted_at) AS first_sent_at, max(attempted_at) AS last_sent_at
+FROM delivery_log WHERE {_SENT}
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+ORPHAN_ATTEMPTS_SQL = """
+SELECT attempt_id, alert_partition, alert_offset, attempted_at FROM delivery_log d
+WHERE NOT EXISTS (
+  SELECT 1 FROM alert_log a WHERE a.topic_partition = d.alert_partition AND a.record_offset = d.alert_offset
+)
+"""
+
+DELIVERY_ERROR_BREAKDOWN_SQL = f"""
+SELECT coalesce(transport_error, 'http ' || CAST(http_status AS VARCHAR), 'no response') AS cause,
+       count(*) AS attempts, count(DISTINCT (alert_partition, alert_offset)) AS alerts,
+       count(*) FILTER (WHERE latency_ms IS NULL) AS not_sent
+FROM delivery_log WHERE NOT ({_SENT}) GROUP BY 1
+"""
+
+
 def _by_alert(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("alert_partition", "topic_partition").withColumnRenamed("alert_offset", "record_offset")
 

@@ -46,6 +46,17 @@ SELECT key, 'missing_event, count: ' || n AS alert, ms + 30 AS "timestamp", n AS
 """
 
 
+
+THRESHOLD_SWEEP_SQL = """
+WITH e AS (SELECT coalesce(source, 'all') AS key, epoch_us(arrival_time) // 1000 AS ms FROM heartbeat_log),
+g AS (SELECT key, ms - lag(ms) OVER (PARTITION BY key ORDER BY ms) AS gap FROM e),
+t AS (SELECT unnest([30, 1000, 60000, 300000, 3600000]) AS threshold_ms)
+SELECT key, CAST(threshold_ms AS BIGINT) AS threshold_ms, 1 + count(*) FILTER (WHERE gap > threshold_ms) AS alerts,
+       count(*) AS events
+FROM g, t GROUP BY key, threshold_ms
+"""
+
+
 def detect_missing_events(beats: DataFrame, threshold_ms: int | str = DEFAULT_THRESHOLD_MS) -> DataFrame:
     """Alerts of a heartbeat frame (key, ms): key, alert, timestamp, count.
 

@@ -17,6 +17,56 @@ from pulsewatch.plans import common
 DEFAULT_THRESHOLD_MS = 30
 
 
+
+# DuckDB statements of some reports over the landed heartbeat_log view; the
+# tests check the Spark plans against them.
+_BEATS = "SELECT coalesce(source, 'all') AS key, epoch_us(arrival_time) // 1000 AS ms FROM heartbeat_log"
+
+HEARTBEAT_GAP_PROFILE_SQL = f"""
+WITH e AS ({_BEATS}),
+g AS (SELECT key, ms - lag(ms) OVER (PARTITION BY key ORDER BY ms) AS gap FROM e)
+SELECT key, count(*) AS n_events, count(*) - 1 AS n_gaps, min(gap) AS min_gap_ms, avg(gap) AS mean_gap_ms,
+       max(gap) AS max_gap_ms,
+       CASE WHEN count(gap) > 0 THEN (count(*) FILTER (WHERE gap > 30))::DOUBLE / count(gap) END AS share_above
+FROM g GROUP BY key
+"""
+
+SILENCE_INTERVALS_SQL = f"""
+WITH e AS ({_BEATS}),
+g AS (SELECT key, lag(ms) OVER (PARTITION BY key ORDER BY ms) AS t, ms AS u FROM e)
+SELECT key, t AS silence_start_ms, u AS recovered_ms, u - t AS silence_ms FROM g WHERE u - t > 300000
+"""
+
+GAP_HISTOGRAM_SQL = f"""
+WITH e AS ({_BEATS}),
+g AS (SELECT ms - lag(ms) OVER (PARTITION BY key ORDER BY ms) AS gap FROM e)
+SELECT CAST(CASE WHEN gap = 0 THEN -1 ELSE floor(log2(gap)) END AS INTEGER) AS bucket,
+       count(*) AS gaps, min(gap) AS min_gap_ms, max(gap) AS max_gap_ms
+FROM g WHERE gap IS NOT NULL GROUP BY 1
+"""
+
+LONGEST_SILENCES_SQL = f"""
+WITH e AS ({_BEATS}),
+g AS (SELECT key, lag(ms) OVER (PARTITION BY key ORDER BY ms) AS t, ms AS u FROM e)
+SELECT CAST(row_number() OVER (ORDER BY u - t DESC, key, t) AS INTEGER) AS rank, key,
+       t AS gap_start_ms, u AS gap_end_ms, u - t AS gap_ms
+FROM g WHERE u - t > 0 ORDER BY rank LIMIT 100
+"""
+
+UPTIME_SUMMARY_SQL = f"""
+WITH e AS ({_BEATS}),
+g AS (SELECT key, ms, ms - lag(ms) OVER (PARTITION BY key ORDER BY ms) AS gap FROM e),
+k AS (
+  SELECT key, min(ms) AS lo, max(ms) AS hi, count(*) FILTER (WHERE gap > 60000) AS s,
+         sum(gap) FILTER (WHERE gap > 60000) AS total, max(gap) FILTER (WHERE gap > 60000) AS mx
+  FROM g GROUP BY key
+)
+SELECT key, s + 1 AS runs, ((hi - lo) - coalesce(total, 0))::DOUBLE / (s + 1) AS mean_run_ms, s AS silences,
+       CASE WHEN s > 0 THEN total::DOUBLE / s END AS mean_silence_ms, mx AS max_silence_ms
+FROM k
+"""
+
+
 def heartbeat_gap_profile(spark: SparkSession, tables_dir: str, threshold_ms: int = DEFAULT_THRESHOLD_MS) -> DataFrame:
     """Per key: events, gaps, min/mean/max gap and the share of gaps above the threshold."""
     beats = common.heartbeats(spark, tables_dir)

@@ -15,6 +15,62 @@ from pulsewatch.sources import landing
 LATE_AFTER_MS = 5_000
 
 
+
+# DuckDB statements of some reports over the landed views; the tests check
+# the Spark plans against them.
+HOURLY_ACTIVE_SOURCES_SQL = """
+SELECT date_trunc('hour', arrival_time) AS hour, count(*) AS records, count(DISTINCT source) AS sources,
+       count(*) FILTER (WHERE source IS NULL) AS keyless
+FROM heartbeat_log GROUP BY 1
+"""
+
+TOP_SOURCES_SQL = """
+WITH c AS (SELECT source, count(*) AS records FROM heartbeat_log WHERE source IS NOT NULL GROUP BY 1),
+n AS (SELECT count(*) AS total FROM heartbeat_log)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, source) AS INTEGER) AS rank, source, records,
+       records::DOUBLE / total AS share
+FROM c, n ORDER BY rank LIMIT 20
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (
+  SELECT DISTINCT 'events' AS topic, topic_partition, record_offset FROM heartbeat_log
+  UNION ALL
+  SELECT DISTINCT 'alerts' AS topic, topic_partition, record_offset FROM alert_log
+),
+g AS (
+  SELECT topic, topic_partition, record_offset AS r,
+         lag(record_offset) OVER (PARTITION BY topic, topic_partition ORDER BY record_offset) AS p
+  FROM o
+)
+SELECT topic, topic_partition, p + 1 AS first_missing, r - 1 AS last_missing, r - p - 1 AS missing
+FROM g WHERE r - p > 1
+"""
+
+DUPLICATE_RECORDS_REPORT_SQL = """
+WITH r AS (
+  SELECT topic_partition, record_offset, count(*) AS n, any_value(source) AS source, any_value(value) AS value
+  FROM heartbeat_log GROUP BY 1, 2
+),
+p AS (SELECT topic_partition, source, value, count(*) AS recs, sum(n) AS n FROM r GROUP BY 1, 2, 3)
+SELECT topic_partition, sum(n) AS rows, sum(recs) AS records, sum(n) - sum(recs) AS copies,
+       sum(recs) - count(*) AS resent
+FROM p GROUP BY 1
+"""
+
+PARTITION_LOAD_REPORT_SQL = """
+WITH c AS (SELECT topic_partition, source, count(*) AS n FROM heartbeat_log GROUP BY 1, 2),
+t AS (SELECT topic_partition, sum(n) AS rows, count(source) AS sources FROM c GROUP BY 1),
+b AS (
+  SELECT topic_partition, source, n,
+         row_number() OVER (PARTITION BY topic_partition ORDER BY n DESC, source) AS r
+  FROM c WHERE source IS NOT NULL
+)
+SELECT t.topic_partition, t.rows, t.sources, b.source AS top_source, b.n::DOUBLE / t.rows AS top_share
+FROM t LEFT JOIN b ON t.topic_partition = b.topic_partition AND b.r = 1
+"""
+
+
 def decode_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event records by source and decoding outcome (decoded, null, not_json, not_object, bad_field)."""
     session.prepare(spark)
