@@ -4,9 +4,9 @@ Values on the topics are untrusted text. A value *decodes* only if the whole
 text is one JSON value (RFC 8259, blanks around it allowed) and, for the
 tables, an object whose fields have the declared types. Spark's
 ``try_parse_json`` rejects malformed JSON but stops after the first complete
-value, so ``{"a":1} x`` would pass. We therefore also parse the text wrapped
-as an array element and as an object member: trailing text after a complete
-value can make at most one of the two wrappings valid (an array needs ``,``
+value, so ``{"a":1} x`` would pass. We therefore parse the text wrapped as an
+array element and as an object member: trailing text after a complete value
+can make at most one of the two wrappings valid (an array needs ``,``
 or ``]`` next, a member list needs ``,`` or ``}``, and after a ``,`` an array
 needs a value where a member list needs a quoted name followed by ``:``).
 
@@ -34,12 +34,20 @@ OUTCOME_DECODED = "decoded"
 
 
 def strict_json(value) -> Column:
-    """Variant of the value if the whole text is exactly one JSON value, else NULL."""
+    """Variant of the value if the whole text is exactly one JSON value, else NULL.
+
+    Two parses: the text as an array element and as an object member; the
+    value is read back from the member. The result is wrapped in an
+    always-true condition on ``spark_partition_id()``, which is
+    non-deterministic to the optimizer: that keeps it from copying the
+    parse into every filter and expression that uses the result, so each
+    value is parsed once per row.
+    """
     v = as_col(value)
-    parsed = F.try_parse_json(v)
     as_element = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"_":'), v, F.lit("}")))
-    return F.when(parsed.isNotNull() & as_element.isNotNull() & as_member.isNotNull(), parsed)
+    parsed = F.when(as_element.isNotNull(), F.try_variant_get(as_member, "$._", "variant"))
+    return F.when(F.spark_partition_id() >= 0, parsed)
 
 
 def variant_type(variant: Column) -> Column:
