@@ -21,12 +21,15 @@ _OUTCOME = "outcome"
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per broker record. Copies are identical rows, so any copy will do.
+    """One row per broker record.
 
-    A hash shuffle on (partition, offset): the keys are near-unique, so it
-    never skews.
+    The landed topics guarantee that rows sharing (topic, partition, offset)
+    are whole-row copies, so a plain ``distinct`` is exact. It runs as a hash
+    aggregation keyed by the row (``dropDuplicates`` on the id would keep
+    ``first()`` of string columns and fall back to a sort aggregation), and
+    its shuffle is keyed by near-unique values, so it never skews.
     """
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def with_json(df: DataFrame, value: str = "value") -> DataFrame:

@@ -96,6 +96,36 @@ def missing_events_by_source(
     return detect_missing_events(common.heartbeats(spark, tables_dir, key), threshold_ms)
 
 
+# DuckDB statement of missing_events_by_user (users silent for over a day).
+MISSING_EVENTS_BY_USER_SQL = """
+WITH e AS (
+  SELECT CAST(user_id AS VARCHAR) AS key, epoch_us(ts) // 1000 AS ms
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+g AS (
+  SELECT key, ms, lead(ms) OVER (PARTITION BY key ORDER BY ms) AS next_ms,
+         row_number() OVER (PARTITION BY key ORDER BY ms) AS rn
+  FROM e
+),
+ends AS (
+  SELECT key, ms, rn - coalesce(lag(rn) OVER (PARTITION BY key ORDER BY rn), 0) AS n
+  FROM g WHERE next_ms IS NULL OR next_ms - ms > 86400000
+)
+SELECT key, 'missing_event, count: ' || n AS alert, ms + 86400000 AS "timestamp", n AS "count" FROM ends
+"""
+
+
+def missing_events_by_user(spark: SparkSession, tables_dir: str, threshold_ms: int = 86_400_000) -> DataFrame:
+    """Users who went silent for longer than ``threshold_ms`` (default a day), and after how many events.
+
+    The same detector over the application events table, keyed by user.
+    Events without a user or a time cannot be attributed and are skipped.
+    """
+    ev = landing.user_events(spark, tables_dir).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    beats = ev.select(F.col("user_id").cast("string").alias("key"), epoch_ms("ts").alias("ms"))
+    return detect_missing_events(beats, threshold_ms)
+
+
 def missing_events_event_time(
     spark: SparkSession,
     tables_dir: str,

@@ -59,7 +59,25 @@ DELIVERY_SCHEMA = StructType(
     ]
 )
 
-SCHEMAS = {HEARTBEAT_LOG: HEARTBEAT_SCHEMA, ALERT_LOG: ALERT_LOG_SCHEMA, DELIVERY_LOG: DELIVERY_SCHEMA}
+# Application events of users (one row per event), another stream whose
+# silences are worth watching: a user who stops producing events.
+USER_EVENTS = "events"
+USER_EVENTS_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("props", StringType()),
+    ]
+)
+
+SCHEMAS = {
+    HEARTBEAT_LOG: HEARTBEAT_SCHEMA,
+    ALERT_LOG: ALERT_LOG_SCHEMA,
+    DELIVERY_LOG: DELIVERY_SCHEMA,
+    USER_EVENTS: USER_EVENTS_SCHEMA,
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -82,6 +100,10 @@ def delivery_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DELIVERY_LOG)
 
 
+def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, USER_EVENTS)
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic as a stream of new files below ``tables_dir``.
 

@@ -146,7 +146,7 @@ def alert_delivery_job(
     stream = landing.read_table_stream(spark, source_dir, landing.ALERT_LOG)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.dropDuplicates(landing.RECORD_ID)
+        recs = batch.distinct()
         if log_dir:
             intake_lines(recs).write.mode("overwrite").text(f"{log_dir}/batch={batch_id}")
         outcomes = send_incidents(recs, endpoint, transport, routing_key=routing_key)

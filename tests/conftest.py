@@ -89,7 +89,7 @@ def duck(tables_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for t in ["heartbeat_log", "alert_log", "delivery_log"]:
+    for t in ["heartbeat_log", "alert_log", "delivery_log", "events"]:
         p = Path(tables_dir) / f"{t}.parquet"
         if p.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")

@@ -13,6 +13,7 @@ from pulsewatch.plans import alert_feed, delivery, detection, silences, topics
 CASES = {
     "missing_events_by_source": (detection.missing_events_by_source, detection.MISSING_EVENTS_BY_SOURCE_SQL),
     "threshold_sweep": (detection.threshold_sweep, detection.THRESHOLD_SWEEP_SQL),
+    "missing_events_by_user": (detection.missing_events_by_user, detection.MISSING_EVENTS_BY_USER_SQL),
     "delivery_outcomes": (delivery.delivery_outcomes, delivery.DELIVERY_OUTCOMES_SQL),
     "undelivered_alerts": (delivery.undelivered_alerts, delivery.UNDELIVERED_ALERTS_SQL),
     "delivery_daily_report": (delivery.delivery_daily_report, delivery.DELIVERY_DAILY_REPORT_SQL),
