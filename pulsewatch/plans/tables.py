@@ -30,13 +30,18 @@ AS_OF_MS = 1_744_675_200_000  # 2025-04-15 00:00:00 UTC
 # --------------------------------------------------------------------------- events table merge
 
 
-def _existing_ids(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def _existing_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path).select(*landing.RECORD_ID)
+        return spark.read.schema(schema).parquet(path)
     except Exception:  # no table yet
         return None
 
 
+def _existing_ids(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    table = _existing_table(spark, path, schema)
+    return None if table is None else table.select(*landing.RECORD_ID)
+
+
 def merge_events(spark: SparkSession, landed: DataFrame, table_path: str, quarantine_path: str) -> int:
     """Insert the decoded records of ``landed`` that ``table_path`` does not hold yet.
 
@@ -50,9 +55,15 @@ def merge_events(spark: SparkSession, landed: DataFrame, table_path: str, quaran
     recs = records.distinct_records(landed)
     good = records.decode_events(recs)
     bad = records.rejected(recs, "event")
-    have = _existing_ids(spark, table_path, tables.EVENTS_SCHEMA)
+    have = _existing_table(spark, table_path, tables.EVENTS_SCHEMA)
     if have is not None:
-        good = good.join(have, landing.RECORD_ID, "left_anti")
+        # A record's date is fixed by its timestamp, so only the date
+        # partitions the load touches can already hold its records: the
+        # anti-join reads just those partitions (partition pruning).
+        good = good.checkpoint(eager=True)
+        dates = [r["date"] for r in good.select("date").distinct().collect()]
+        existing = have.where(F.col("date").isin(dates)).select(*landing.RECORD_ID)
+        good = good.join(existing, landing.RECORD_ID, "left_anti")
     have_bad = _existing_ids(spark, quarantine_path, "topic_partition int, record_offset bigint, value string, reason string")
     if have_bad is not None:
         bad = bad.join(have_bad, landing.RECORD_ID, "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch import session
 from pulsewatch.functions import json_codec as jc
-from pulsewatch.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, epoch_ms, floor_ms, ms_to_timestamp
+from pulsewatch.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, MS_PER_SECOND, epoch_ms, floor_ms, ms_to_timestamp
 from pulsewatch.operators import records, windows
 from pulsewatch.plans import common
 from pulsewatch.sources import landing
@@ -91,21 +91,28 @@ def source_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: rows, records, first/last arrival, partitions used and records that decode."""
     session.prepare(spark)
     hb = landing.heartbeat_log(spark, tables_dir)
-    # Per record first (copies collapse), then per source: both partial aggregations.
-    per_record = hb.groupBy("source", *landing.RECORD_ID).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min("arrival_time").alias("_first"),
-        F.max("arrival_time").alias("_last"),
-        F.first("value").alias("value"),
-    )
-    per_record = records.with_outcome(per_record, "event").withColumn("_ok", F.col("outcome") == jc.OUTCOME_DECODED)
-    return per_record.groupBy("source").agg(
-        F.sum("_rows").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("records"),
-        F.min("_first").alias("first_arrival"),
-        F.max("_last").alias("last_arrival"),
+    # Row-level facts straight from the landed rows (partial aggregation) ...
+    per_source = hb.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("arrival_time").alias("first_arrival"),
+        F.max("arrival_time").alias("last_arrival"),
         F.countDistinct("topic_partition").alias("partitions"),
-        F.count_if("_ok").alias("decoded"),
+    )
+    # ... and record-level facts from one row per broker record.
+    recs = records.with_outcome(records.distinct_records(hb), "event")
+    per_record = recs.groupBy("source").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("outcome") == jc.OUTCOME_DECODED).alias("decoded")
+    )
+    # Both sides have one row per source; grouping keeps NULL as a source, so join null-safely.
+    j = per_source.join(per_record, per_source["source"].eqNullSafe(per_record["source"]))
+    return j.select(
+        per_source["source"],
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("records").cast("bigint").alias("records"),
+        "first_arrival",
+        "last_arrival",
+        F.col("partitions").cast("bigint").alias("partitions"),
+        F.col("decoded").cast("bigint").alias("decoded"),
     )
 
 
@@ -142,9 +149,9 @@ def duplicate_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition already carried; NULL equals NULL here.
     """
     hb = landing.heartbeat_log(spark, tables_dir)
-    per_record = hb.groupBy("topic_partition", "record_offset").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("source").alias("source"), F.first("value").alias("value")
-    )
+    # Copies of a record are whole-row copies: grouping by the payload too
+    # keeps this a hash aggregation with a count.
+    per_record = hb.groupBy("topic_partition", "record_offset", "source", "value").agg(F.count(F.lit(1)).alias("_rows"))
     # Grouping treats NULLs as equal, as the report wants.
     per_payload = per_record.groupBy("topic_partition", "source", "value").agg(
         F.count(F.lit(1)).alias("_records"), F.sum("_rows").alias("_rows")
@@ -198,8 +205,8 @@ def late_events(spark: SparkSession, tables_dir: str, delay_ms: int = LATE_AFTER
     """Records whose event time lies more than ``delay_ms`` behind the highest event time before them.
 
     "Before" is arrival order (arrival, partition, offset). The running
-    maximum is computed per arrival minute and stitched across minutes, so no
-    task orders the whole topic.
+    maximum is computed per 10-second arrival chunk and stitched across
+    chunks, so no task orders the whole topic.
     """
     session.prepare(spark)
     recs = records.distinct_records(landing.heartbeat_log(spark, tables_dir))
@@ -209,7 +216,7 @@ def late_events(spark: SparkSession, tables_dir: str, delay_ms: int = LATE_AFTER
         "source",
         F.coalesce(F.col("_et"), epoch_ms("arrival_time")).alias("event_time"),
         epoch_ms("arrival_time").alias("arrival_ms"),
-    ).withColumn("_chunk", floor_ms("arrival_ms", MS_PER_MINUTE))
+    ).withColumn("_chunk", floor_ms("arrival_ms", 10 * MS_PER_SECOND))
     with_max = windows.running_max_before(
         ev, "event_time", ["arrival_ms", "topic_partition", "record_offset"], "_chunk", "_max_before"
     )
