@@ -134,7 +134,10 @@ def gap_runs(
         F.when(F.col("_local") == F.col("_cont_first"), F.col("_carried")).otherwise(F.col("_local")).alias("first_ms"),
         "_n",
         "_last",
+        "_t",
     )
-    return resolved.groupBy(key, "first_ms").agg(
-        F.max("_last").alias("last_ms"), F.sum("_n").alias("count")
+    runs = resolved.groupBy(key, "first_ms").agg(
+        F.max("_last").alias("last_ms"), F.sum("_n").alias("count"), F.first("_t").alias("threshold_ms")
     )
+    # A per-key threshold column is returned with the runs; a constant is not.
+    return runs if isinstance(threshold_ms, str) else runs.drop("threshold_ms")

@@ -64,12 +64,7 @@ def detect_missing_events(beats: DataFrame, threshold_ms: int | str = DEFAULT_TH
     result then also carries ``threshold_ms``.
     """
     runs = sessions.gap_runs(beats, "key", "ms", threshold_ms)
-    if isinstance(threshold_ms, str):
-        per_key = beats.select("key", threshold_ms).dropDuplicates(["key"])
-        runs = runs.join(per_key, "key")
-        t = F.col(threshold_ms)
-    else:
-        t = F.lit(threshold_ms)
+    t = F.col("threshold_ms") if isinstance(threshold_ms, str) else F.lit(threshold_ms)
     out = runs.select(
         "key",
         al.alert_text(al.MISSING_EVENT, F.col("count")).alias("alert"),

@@ -118,3 +118,25 @@ def test_decode_outcomes_match_python(spark, odd):
     exp = Counter(python_outcome(r["value"], ("key", "alert"), ("timestamp",)) for r in seen.values())
     got = Counter({r["outcome"]: r["records"] for r in topics.alert_reject_report(spark, odd).collect()})
     assert got == exp
+
+
+def test_adaptive_thresholds_match_python(spark, sf01):
+    from collections import Counter, defaultdict
+
+    from pulsewatch.plans import detection
+
+    times = defaultdict(list)
+    for r in pq.read_table(f"{sf01}/heartbeat_log.parquet", columns=["source", "arrival_time"]).to_pylist():
+        times[r["source"] if r["source"] is not None else "all"].append(_arrival_ms(r))
+    expected = Counter()
+    for key, ts in times.items():
+        ts.sort()
+        gaps = sorted(b - a for a, b in zip(ts, ts[1:]))
+        thr = max(30, 2 * gaps[math.ceil(0.99 * len(gaps)) - 1]) if gaps else 30
+        start = 0
+        for i in range(1, len(ts) + 1):
+            if i == len(ts) or ts[i] - ts[i - 1] > thr:
+                expected[(key, thr, i - start, ts[i - 1] + thr)] += 1
+                start = i
+    got = Counter(tuple(r) for r in detection.adaptive_threshold_alerts(spark, sf01).collect())
+    assert got == expected
