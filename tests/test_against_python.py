@@ -140,3 +140,182 @@ def test_adaptive_thresholds_match_python(spark, sf01):
                 start = i
     got = Counter(tuple(r) for r in detection.adaptive_threshold_alerts(spark, sf01).collect())
     assert got == expected
+
+
+def _beats_by_key(tables_dir, drop_null=False):
+    from collections import defaultdict
+
+    times = defaultdict(list)
+    for r in pq.read_table(f"{tables_dir}/heartbeat_log.parquet", columns=["source", "arrival_time"]).to_pylist():
+        if r["source"] is None and drop_null:
+            continue
+        times[r["source"] if r["source"] is not None else "all"].append(_arrival_ms(r))
+    for ts in times.values():
+        ts.sort()
+    return times
+
+
+def test_concurrent_silences_match_python(spark, sf01):
+    from collections import Counter
+
+    per_minute = Counter()
+    for ts in _beats_by_key(sf01, drop_null=True).values():
+        for t, u in zip(ts, ts[1:]):
+            if u - t > 300000:
+                m = -(-(t + 300000) // 60000) * 60000
+                while m < u:
+                    per_minute[m] += 1
+                    m += 60000
+    got = {r["minute"]: r["silent_sources"] for r in __import__("pulsewatch.plans.silences", fromlist=["x"]).concurrent_silences(spark, sf01).collect()}
+    import datetime as dt
+
+    exp = {dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=m): c for m, c in per_minute.items()}
+    assert got == exp
+
+
+def test_source_availability_matches_python(spark, sf01):
+    import datetime as dt
+    from collections import defaultdict
+
+    from pulsewatch.plans import silences
+
+    day = 86_400_000
+    exp = {}
+    for key, ts in _beats_by_key(sf01).items():
+        beats = defaultdict(int)
+        for t in ts:
+            beats[t // day] += 1
+        sil, longest, silent = defaultdict(int), {}, defaultdict(int)
+        for t, u in zip(ts, ts[1:]):
+            longest[u // day] = max(longest.get(u // day, -1), u - t)
+            if u - t > 60000:
+                s = t + 60000
+                sil[s // day] += 1
+                d = s // day
+                while d * day < u:
+                    silent[d] += max(0, min(u, (d + 1) * day) - max(s, d * day))
+                    d += 1
+        for d, n in beats.items():
+            exp[(key, dt.date(1970, 1, 1) + dt.timedelta(days=d))] = (n, sil[d], longest.get(d), round(1 - silent[d] / day, 9))
+    got = {
+        (r["key"], r["day"]): (r["heartbeats"], r["silences"], r["longest_gap_ms"], round(r["availability"], 9))
+        for r in silences.source_availability_daily(spark, sf01).collect()
+    }
+    assert got == exp
+
+
+def test_flapping_matches_python(spark, sf01):
+    from pulsewatch.plans import detection
+
+    exp = {}
+    for key, ts in _beats_by_key(sf01).items():
+        alerts = [t + 60000 for t, u in zip(ts, ts[1:]) if u - t > 60000] + [ts[-1] + 60000]
+        best, first = 0, None
+        for x in alerts:
+            n = sum(1 for y in alerts if x - 3600000 < y <= x)
+            if n > best or (n == best and x < first):
+                best, first = n, x
+        if best >= 4:
+            exp[key] = (best, first)
+    got = {r["key"]: (r["max_alerts_per_hour"], r["first_flap_ms"]) for r in detection.flapping_sources(spark, sf01).collect()}
+    assert got == exp
+
+
+def test_event_time_detection_matches_python(spark, odd):
+    from collections import Counter, defaultdict
+
+    from pulsewatch.plans import detection
+
+    times = defaultdict(list)
+    for r in pq.read_table(f"{odd}/heartbeat_log.parquet").to_pylist():
+        et = python_event_time(r["value"], "timestamp")
+        times[r["source"] if r["source"] is not None else "all"].append(et if et is not None else _arrival_ms(r))
+    exp = Counter()
+    for key, ts in times.items():
+        ts.sort()
+        start = 0
+        for i in range(1, len(ts) + 1):
+            if i == len(ts) or ts[i] - ts[i - 1] > 30:
+                exp[(key, f"missing_event, count: {i - start}", ts[i - 1] + 30, i - start)] += 1
+                start = i
+    got = Counter(tuple(r) for r in detection.missing_events_event_time(spark, odd).collect())
+    assert got == exp
+
+
+def _python_alerts(tables_dir):
+    out = {}
+    for r in pq.read_table(f"{tables_dir}/alert_log.parquet").to_pylist():
+        rid = (r["topic_partition"], r["record_offset"])
+        if rid in out or python_outcome(r["value"], ("key", "alert"), ("timestamp",)) != "decoded":
+            continue
+        d = json.loads(r["value"])
+        out[rid] = (d.get("key"), d.get("alert"), d.get("timestamp"))
+    return out
+
+
+def test_alert_feed_reports_match_python(spark, odd):
+    import datetime as dt
+    from collections import defaultdict
+
+    from pulsewatch.plans import alert_feed
+
+    alerts = _python_alerts(odd)
+    # alert_kind_daily
+    exp = defaultdict(lambda: [0, 0, None])
+    for key, text, ts in alerts.values():
+        if ts is None or text is None:
+            continue
+        kind, sep, rest = text.partition(", count: ")
+        n = int(rest) if sep and re.fullmatch(r"[0-9]+", rest) and int(rest) < 2**63 else None
+        e = exp[(dt.date(1970, 1, 1) + dt.timedelta(milliseconds=ts), kind)]
+        e[0] += 1
+        if n is not None:
+            e[1] += 1
+            e[2] = (e[2] or 0) + n
+    got = {(r["day"], r["kind"]): [r["alerts"], r["counted"], r["total_count"]] for r in alert_feed.alert_kind_daily(spark, odd).collect()}
+    assert got == dict(exp)
+    # alert_key_summary
+    exp = defaultdict(lambda: [0, None, None, 0, None])
+    for key, text, ts in alerts.values():
+        e = exp[key]
+        e[0] += 1
+        if ts is not None:
+            e[1] = ts if e[1] is None else min(e[1], ts)
+            e[2] = ts if e[2] is None else max(e[2], ts)
+        if text is not None and text.startswith("missing_event, count: "):
+            e[3] += 1
+            m = re.fullmatch(r"missing_event, count: ([0-9]+)", text)
+            if m:
+                e[4] = (e[4] or 0) + int(m.group(1))
+    got = {r["key"]: [r["alerts"], r["first_ts"], r["last_ts"], r["missing_event_alerts"], r["reported_events"]] for r in alert_feed.alert_key_summary(spark, odd).collect()}
+    assert got == dict(exp)
+
+
+def test_delivery_by_key_matches_python(spark, odd):
+    from collections import defaultdict
+
+    from pulsewatch.plans import delivery
+
+    alerts = _python_alerts(odd)
+    att = defaultdict(lambda: [0, 0, None])
+    for r in pq.read_table(f"{odd}/delivery_log.parquet").to_pylist():
+        a = att[(r["alert_partition"], r["alert_offset"])]
+        a[0] += 1
+        if r["transport_error"] is None and r["http_status"] is not None and r["http_status"] < 300:
+            a[1] += 1
+            a[2] = r["attempted_at"] if a[2] is None else min(a[2], r["attempted_at"])
+    exp = defaultdict(lambda: [0, 0, 0, 0])
+    lat = defaultdict(list)
+    for rid, (key, _, ts) in alerts.items():
+        e = exp[key]
+        e[0] += 1
+        n, sent, first = att[rid] if rid in att else (0, 0, None)
+        e[1] += sent > 0
+        e[2] += n == 0
+        e[3] += n > 0 and sent == 0
+        if sent and ts is not None:
+            lat[key].append(_arrival_ms({"arrival_time": first}) - ts)
+    got = {r["key"]: [r["alerts"], r["delivered"], r["never_attempted"], r["failed_only"]] for r in delivery.delivery_by_alert_key(spark, odd).collect()}
+    assert got == dict(exp)
+    got = {r["key"]: (r["delivered"], round(r["mean_delay_ms"], 6), r["max_delay_ms"]) for r in delivery.end_to_end_alert_latency(spark, odd).collect()}
+    assert got == {k: (len(v), round(sum(v) / len(v), 6), max(v)) for k, v in lat.items()}
