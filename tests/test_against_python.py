@@ -319,3 +319,92 @@ def test_delivery_by_key_matches_python(spark, odd):
     assert got == dict(exp)
     got = {r["key"]: (r["delivered"], round(r["mean_delay_ms"], 6), r["max_delay_ms"]) for r in delivery.end_to_end_alert_latency(spark, odd).collect()}
     assert got == {k: (len(v), round(sum(v) / len(v), 6), max(v)) for k, v in lat.items()}
+
+
+def _python_events(tables_dir):
+    """Decoded events with defaults, one per record: rid -> (source, type, message, timestamp, arrival_ms)."""
+    out = {}
+    for r in pq.read_table(f"{tables_dir}/heartbeat_log.parquet").to_pylist():
+        rid = (r["topic_partition"], r["record_offset"])
+        if rid in out or python_outcome(r["value"], ("type", "message"), ("timestamp",)) != "decoded":
+            continue
+        d = json.loads(r["value"])
+        out[rid] = (
+            r["source"],
+            d.get("type") if d.get("type") is not None else "",
+            d.get("message") if d.get("message") is not None else "",
+            d.get("timestamp") if d.get("timestamp") is not None else -1,
+            _arrival_ms(r),
+        )
+    return out
+
+
+def _norm_type(t):
+    return t.strip(" \t\n").lower()
+
+
+def test_event_reports_match_python(spark, odd):
+    import datetime as dt
+    from collections import Counter, defaultdict
+
+    from pulsewatch.plans import publish, topics
+
+    events = _python_events(odd)
+    epoch = dt.datetime(1970, 1, 1)
+    # event_type_hourly_counts
+    exp = Counter(
+        (epoch + dt.timedelta(milliseconds=ts - ts % 3600000), _norm_type(t)) for _, t, _, ts, _ in events.values() if ts >= 0
+    )
+    got = Counter({(r["hour"], r["event_type"]): r["events"] for r in topics.event_type_hourly_counts(spark, odd).collect()})
+    assert got == exp
+    # ingest_lag_profile
+    lags = defaultdict(list)
+    for src, _, _, ts, a in events.values():
+        if ts >= 0:
+            lags[src].append(a - ts)
+    exp = {s: (len(v), min(v), round(sum(v) / len(v), 6), max(v), sum(x > 5000 for x in v), sum(x < 0 for x in v)) for s, v in lags.items()}
+    got = {
+        r["source"]: (r["events"], r["min_lag_ms"], round(r["mean_lag_ms"], 6), r["max_lag_ms"], r["late"], r["ahead"])
+        for r in topics.ingest_lag_profile(spark, odd).collect()
+    }
+    assert got == exp
+    # sliding_error_rate
+    win = defaultdict(lambda: [0, 0])
+    for src, t, _, ts, _ in events.values():
+        if ts < 0:
+            continue
+        step = ts - ts % 60000
+        for k in range(5):
+            w = win[(src, epoch + dt.timedelta(milliseconds=step - k * 60000))]
+            w[0] += 1
+            w[1] += _norm_type(t) == "error"
+    got = {(r["source"], r["window_start"]): [r["events"], r["errors"]] for r in topics.sliding_error_rate(spark, odd).collect()}
+    assert got == dict(win)
+    # event_replay_publish: exact JSON round trip of the decoded fields
+    got = {(r["topic_partition"], r["record_offset"]): json.loads(r["value"]) for r in publish.event_replay_publish(spark, odd).collect()}
+    assert got == {rid: {"type": t, "message": m, "timestamp": ts} for rid, (_, t, m, ts, _) in events.items()}
+
+
+def test_source_inventory_matches_python(spark, odd):
+    from collections import defaultdict
+
+    from pulsewatch.plans import topics
+
+    rows = pq.read_table(f"{odd}/heartbeat_log.parquet").to_pylist()
+    inv = defaultdict(lambda: {"rows": 0, "records": set(), "first": None, "last": None, "parts": set(), "ok": set()})
+    for r in rows:
+        e = inv[r["source"]]
+        rid = (r["topic_partition"], r["record_offset"])
+        e["rows"] += 1
+        e["records"].add(rid)
+        e["first"] = r["arrival_time"] if e["first"] is None else min(e["first"], r["arrival_time"])
+        e["last"] = r["arrival_time"] if e["last"] is None else max(e["last"], r["arrival_time"])
+        e["parts"].add(r["topic_partition"])
+        if python_outcome(r["value"], ("type", "message"), ("timestamp",)) == "decoded":
+            e["ok"].add(rid)
+    exp = {s: (e["rows"], len(e["records"]), e["first"], e["last"], len(e["parts"]), len(e["ok"])) for s, e in inv.items()}
+    got = {
+        r["source"]: (r["rows"], r["records"], r["first_arrival"], r["last_arrival"], r["partitions"], r["decoded"])
+        for r in topics.source_inventory(spark, odd).collect()
+    }
+    assert got == exp
