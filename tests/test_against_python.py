@@ -408,3 +408,63 @@ def test_source_inventory_matches_python(spark, odd):
         for r in topics.source_inventory(spark, odd).collect()
     }
     assert got == exp
+
+
+def test_alert_audit_and_rates_match_python(spark, odd):
+    import datetime as dt
+    from collections import Counter, defaultdict
+
+    from pulsewatch.plans import alert_feed, detection
+
+    alerts = _python_alerts(odd)
+    detected = set()
+    for key, ts in _beats_by_key(odd).items():
+        start = 0
+        for i in range(1, len(ts) + 1):
+            if i == len(ts) or ts[i] - ts[i - 1] > 30:
+                detected.add((key, ts[i - 1] + 30, i - start))
+                start = i
+    exp = {}
+    for rid, (key, text, ts) in alerts.items():
+        m = re.fullmatch(r"missing_event, count: ([0-9]+)", text or "")
+        if m:
+            exp[rid] = (key, ts, key is not None and ts is not None and (key, ts, int(m.group(1))) in detected)
+    got = {(r["topic_partition"], r["record_offset"]): (r["key"], r["timestamp"], r["reproduced"]) for r in detection.alert_audit(spark, odd).collect()}
+    assert got == exp
+    per_minute = defaultdict(lambda: [0, set()])
+    for key, _, ts in alerts.values():
+        if ts is None:
+            continue
+        e = per_minute[ts - ts % 60000]
+        e[0] += 1
+        if key is not None:
+            e[1].add(key)
+    exp = {dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=m): (n, len(k), n >= 5) for m, (n, k) in per_minute.items()}
+    got = {r["minute"]: (r["alerts"], r["keys"], r["storm"]) for r in alert_feed.alert_rate_per_minute(spark, odd).collect()}
+    assert got == exp
+    assert Counter(exp) == Counter(got)
+
+
+def test_snapshot_and_retention_match_python(spark, odd):
+    import datetime as dt
+
+    from pulsewatch.plans import detection, tables
+
+    as_of = 1_744_243_200_000
+    exp = {}
+    for key, ts in _beats_by_key(odd).items():
+        ts = [t for t in ts if t <= as_of]
+        if not ts:
+            continue
+        i = len(ts) - 1
+        while i > 0 and ts[i] - ts[i - 1] <= 30:
+            i -= 1
+        exp[key] = (ts[-1], len(ts) - i if ts[-1] + 30 > as_of else 0)
+    got = {r["key"]: (r["last_seen"], r["count"]) for r in detection.detector_state_snapshot(spark, odd).collect()}
+    assert got == exp
+    events = _python_events(odd)
+    cutoff = tables.AS_OF_MS - 7 * 86_400_000
+    exp = {rid for rid, e in events.items() if e[3] >= cutoff}
+    got = tables.retention_rewrite(spark, odd)
+    assert {(r["topic_partition"], r["record_offset"]) for r in got.collect()} == exp
+    assert all(r["date"] == (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r["timestamp"])).date() for r in got.collect())
