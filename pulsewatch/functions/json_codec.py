@@ -113,6 +113,19 @@ def long_field(value, name: str) -> Column:
     return F.try_variant_get(F.try_parse_json(as_col(value)), f"$.{name}", "bigint")
 
 
+def may_contain_text(value, word: str) -> Column:
+    """Cheap pre-filter: can a string inside this JSON text equal ``word`` ignoring case?
+
+    Only if the raw text contains the word in some case, or uses a ``\\u``
+    escape (the one JSON escape that can spell letters). No non-ASCII letter
+    lower-cases to an ASCII one, so the test never drops a match; it lets
+    rules that look for one event type skip parsing every other record.
+    ``word`` must be lower-case ASCII letters.
+    """
+    v = as_col(value)
+    return F.lower(v).contains(word) | v.contains("\\u")
+
+
 _INT_TEXT = r"^[\s]*([+-]?[0-9]+)[\s]*$"
 
 

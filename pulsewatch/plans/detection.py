@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch import session
 from pulsewatch.functions import alerts as al
+from pulsewatch.functions import json_codec as jc
 from pulsewatch.functions.keys import source_key
 from pulsewatch.functions.timecols import MS_PER_MINUTE, epoch_ms
 from pulsewatch.operators import records, sessions, windows
@@ -274,8 +275,14 @@ def flapping_sources(
 
 
 def error_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded error events with a valid time: key, topic_partition, record_offset, timestamp."""
-    ev = common.event_rows(spark, tables_dir, keep=("source",))
+    """Decoded error events with a valid time: key, topic_partition, record_offset, timestamp.
+
+    Records whose raw text cannot spell 'error' are dropped before the
+    de-duplication shuffle and the JSON parse (an exact pre-filter).
+    """
+    session.prepare(spark)
+    hb = landing.heartbeat_log(spark, tables_dir).where(jc.may_contain_text("value", "error"))
+    ev = records.decode_events(records.distinct_records(hb), keep=("source",))
     return ev.where(common.is_error("type") & (F.col("timestamp") >= 0)).select(
         source_key("source").alias("key"), "topic_partition", "record_offset", "timestamp"
     )

@@ -468,3 +468,23 @@ def test_snapshot_and_retention_match_python(spark, odd):
     got = tables.retention_rewrite(spark, odd)
     assert {(r["topic_partition"], r["record_offset"]) for r in got.collect()} == exp
     assert all(r["date"] == (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r["timestamp"])).date() for r in got.collect())
+
+
+def test_error_burst_matches_python(spark, odd):
+    from collections import defaultdict
+
+    from pulsewatch.plans import detection
+
+    errors = defaultdict(list)
+    for rid, (src, t, _, ts, _) in _python_events(odd).items():
+        if _norm_type(t) == "error" and ts >= 0:
+            errors[src if src is not None else "all"].append((ts, rid))
+    exp = {}
+    for key, evs in errors.items():
+        times = sorted(ts for ts, _ in evs)
+        for ts, rid in evs:
+            n = sum(1 for x in times if ts - 300000 < x <= ts)
+            if n >= 5:
+                exp[rid] = (key, ts, n)
+    got = {(r["topic_partition"], r["record_offset"]): (r["key"], r["timestamp"], r["errors_in_window"]) for r in detection.error_burst(spark, odd).collect()}
+    assert got == exp
