@@ -1,0 +1 @@
+"""Continuous jobs: detection, ingest, pass-through, logging and delivery on Structured Streaming."""
