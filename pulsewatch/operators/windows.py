@@ -21,18 +21,20 @@ def trailing_count(df: DataFrame, key: str, t: str, width_ms: int, out: str = "i
     Rows with a NULL time get NULL. Every input row is kept once.
     """
     bucket = F.floor(F.col(t) / F.lit(width_ms))
-    own = df.withColumn(_B, bucket).withColumn(_OWN, F.lit(True))
-    # A row at time s can fall into the window of rows in its own bucket and
-    # in the next one only, since the window is one bucket wide.
-    context = (
-        df.where(F.col(t).isNotNull())
-        .select(F.col(key), F.col(t))
-        .withColumn(_B, bucket + 1)
-        .withColumn(_OWN, F.lit(False))
+    others = [c for c in df.columns if c not in (key, t)]
+    # One pass over the input: every row is emitted twice, once in its own
+    # bucket and once, as context (key and time only), in the next bucket,
+    # since a row can only fall into windows of rows in those two buckets.
+    doubled = df.select(key, t, *others, F.explode(F.array(F.lit(True), F.lit(False))).alias(_OWN))
+    doubled = doubled.where(F.col(_OWN) | F.col(t).isNotNull()).select(
+        key,
+        t,
+        *[F.when(F.col(_OWN), F.col(c)).alias(c) for c in others],
+        _OWN,
+        F.when(F.col(_OWN), bucket).otherwise(bucket + 1).alias(_B),
     )
-    both = own.unionByName(context, allowMissingColumns=True)
     frame = Window.partitionBy(key, _B).orderBy(t).rangeBetween(-(width_ms - 1), 0)
-    counted = both.withColumn(out, F.when(F.col(t).isNotNull(), F.count(F.lit(1)).over(frame)))
+    counted = doubled.withColumn(out, F.when(F.col(t).isNotNull(), F.count(F.lit(1)).over(frame)))
     return counted.where(F.col(_OWN)).drop(_B, _OWN)
 
 
