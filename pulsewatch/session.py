@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # JSON objects that repeat a field name are valid (RFC 8259 only says names
 # SHOULD be unique); like most JSON readers we keep the last occurrence.
@@ -45,6 +45,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pulsewatch/{name}/{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame once to a fresh table below the checkpoint root and read it back.
+
+    Cuts lineage like ``checkpoint()`` (any executor can reread the table), but
+    runs the plan once and keeps column pruning and real size statistics.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Serialize a module's functions into Python tasks by value.
 
