@@ -1,7 +1,7 @@
 """Benchmark decontamination: SimHash of item-sized windows, Hamming blocks, exact similarity.
 
 Every document is covered by windows as long as the benchmark items, one
-window starting at every fourth word. Each window gets a 63-bit SimHash of its
+window starting at every fourth word. Each window gets a 42-bit SimHash of its
 words. An item is hashed at the four alignments a window can have inside it,
 so a passage copied anywhere into a document always has a window of equal
 words. Fingerprints are compared through a multi-index: cut into one block
@@ -9,9 +9,11 @@ more than the radius, two fingerprints within the radius agree in at least one
 block. The few windows found are then compared with their item word by word:
 weighted Jaccard similarity of the 5-word shingles, repeats counted.
 
-All of it is DataFrame expressions. To count 63 bits over many windows, each
-word adds its bits to nine 64-bit integers of seven 9-bit counters; windows
-are differences of running totals.
+All of it is DataFrame expressions. To count 42 bits over many windows, each
+word adds its bits to six 64-bit integers of seven 9-bit counters; windows
+are differences of running totals. Arrays are exploded with the outer variants,
+which never find an empty array here: for the plain ones Spark adds a filter on
+the array's size and computes the whole array a second time for it.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pulsewatch.session import store
 STEP = 4  # words between window starts
 SEGMENT = 64  # steps of text handled as one row, so that long texts are spread out
 SHINGLE = 5
-PLANES = 9
+PLANES = 6
 FIELD = sum(1 << 9 * f for f in range(7))  # the lowest bit of each 9-bit counter
 RADIUS = 3
 SIZES = [1, 2, 3, 4, 5, 7, 9, 12, 16, 21, 28, 37, 49]  # window lengths in steps; at most 49 * 4 words fit the counters
@@ -41,11 +43,15 @@ def word_hashes(text: Column) -> Column:
 
 
 def _step_totals(words: str) -> Column:
-    """Counters of each step of four words, as an array of nine integers a step."""
+    """Counters of each step of four words, six integers a step."""
     bit = lambda w, p: F.shiftrightunsigned(w, p).bitwiseAND(F.lit(FIELD))
-    word = lambda i, k: F.coalesce(F.get(words, i * STEP + k), F.lit(0).cast("long"))
-    counters = lambda i: F.struct(*[reduce(add, [bit(word(i, k), p) for k in range(STEP)]).alias(f"p{p}") for p in range(PLANES)])
-    return F.transform(F.sequence(F.lit(0), F.ceil(F.size(words) / STEP).cast("int") - 1), counters)
+    word = lambda i, k: F.coalesce(F.get(words, i + k), F.lit(0).cast("long"))
+    counters = lambda x: F.struct(*[reduce(add, [bit(x[f"w{k}"], p) for k in range(STEP)]).alias(f"p{p}") for p in range(PLANES)])
+    steps = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STEP)),
+        lambda i: F.struct(*[word(i, k).alias(f"w{k}") for k in range(STEP)]),
+    )
+    return F.transform(steps, counters)
 
 
 def _running(totals: str) -> Column:
@@ -62,14 +68,14 @@ def _majority(before: Column, after: Column, steps: Column) -> Column:
     found = top(0)
     for p in range(1, PLANES):
         found = found.bitwiseOR(F.shiftleft(top(p), p))
-    return found
+    return F.coalesce(found, F.lit(0).cast("long"))
 
 
-def _blocks(fp: str, radius: int) -> Column:
-    """Index keys: the fingerprint's bits cut into radius + 1 blocks, each with its number."""
+def _blocks(fp: str, steps: str, radius: int) -> Column:
+    """Index keys: the fingerprint cut into radius + 1 blocks, each with its number and the window length."""
     width = -(-63 // (radius + 1))
     part = lambda b: F.shiftrightunsigned(fp, b * width).bitwiseAND(F.lit((1 << width) - 1))
-    return F.array(*[(part(b) * F.lit(radius + 1) + F.lit(b)) for b in range(radius + 1)])
+    return F.array(*[(part(b) * F.lit(radius + 1) + F.lit(b)) * F.lit(64) + F.col(steps) for b in range(radius + 1)])
 
 
 def windows_of_items(items: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def windows_of_items(items: DataFrame) -> DataFrame:
     n = F.size("words")
     size = F.array_max(F.filter(F.array(*map(F.lit, SIZES)), lambda s: s * STEP + STEP - 1 <= n))
     sized = items.select("item", n.alias("n"), size.alias("steps"), "words").where(F.col("steps").isNotNull())
-    at = sized.select("*", F.explode(F.array(*map(F.lit, range(STEP)))).alias("offset"))
+    at = sized.select("*", F.explode_outer(F.array(*map(F.lit, range(STEP)))).alias("offset"))
     at = at.withColumn("words", F.slice("words", F.col("offset") + 1, F.col("steps") * STEP))
     totals = at.withColumn("t", _step_totals("words")).withColumn("r", _running("t"))
     fp = _majority(F.element_at("r", 1), F.element_at("r", -1), F.col("steps"))
@@ -89,11 +95,15 @@ def windows_of_items(items: DataFrame) -> DataFrame:
 
 
 def _shingles(words: str) -> Column:
-    """Digests of the 5-word shingles, each told apart from its earlier repeats."""
-    n = F.size(words) - (SHINGLE - 1)
-    plain = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, F.lit(SHINGLE))))
-    repeats = lambda x, i: F.xxhash64(x, F.size(F.filter(F.slice(plain, F.lit(1), i), lambda y: y == x)))
-    return F.transform(plain, repeats)
+    """Digests of the 5-word shingles."""
+    n = F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1))
+    return F.transform(F.sequence(F.lit(1), n), lambda i: F.xxhash64(F.slice(words, i, F.lit(SHINGLE))))
+
+
+def _numbered(shingles: str) -> Column:
+    """Each shingle told apart from its earlier repeats, so that sets of them intersect as bags."""
+    earlier = lambda x, i: F.size(F.filter(F.slice(shingles, F.lit(1), i), lambda y: y == x))
+    return F.transform(shingles, lambda x, i: F.xxhash64(x, earlier(x, i)))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -109,7 +119,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     items = benchmark.select(F.col(item_id).alias("item"), word_hashes(F.col(item_text)).alias("words"))
     items = store(items.where(F.size("words") >= 2 * STEP - 1).distinct(), "benchmark-items")
     # Stored tables have a known size: Spark broadcasts them only while they are small.
-    index = windows_of_items(items).select("*", F.explode(_blocks("fp", radius)).alias("key"))
+    index = windows_of_items(items).select("*", F.explode_outer(_blocks("fp", "steps", radius)).alias("key"))
     index = store(index, "benchmark-index")
     bounds = index.agg(F.collect_set("steps").alias("steps"), F.max("n").alias("n")).first()
     margin = (bounds["n"] or 0) // STEP + 2
@@ -118,28 +128,31 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     padded = F.concat(F.array_repeat(F.lit(0).cast("long"), STEP), word_hashes(F.col(text)))
     rows = docs.select(F.col(doc_id).alias("doc_id"), padded.alias("w"))
     parts = F.sequence(F.lit(0), F.floor((F.size("w") - 1) / (SEGMENT * STEP)).cast("int"))
-    rows = rows.select("doc_id", "w", F.explode(parts).alias("part"))
+    rows = rows.select("doc_id", "w", F.explode_outer(parts).alias("part"))
     piece = F.slice("w", F.col("part") * (SEGMENT * STEP) + 1, F.lit((SEGMENT + margin) * STEP))
     rows = rows.select("doc_id", "part", piece.alias("words"))
-    rows = rows.withColumn("t", _step_totals("words")).select("doc_id", "part", "words", _running("t").alias("r"))
+    rows = rows.withColumn("t", _step_totals("words"))
+    # Never NULL, so that no filter on it is pushed down, which would compute it twice.
+    rows = rows.select("doc_id", "part", "words", F.coalesce(_running("t"), F.array()).alias("r"))
 
     sizes = F.array(*map(F.lit, sorted(bounds["steps"]))).cast("array<int>")
-    rows = rows.select("*", F.posexplode("r").alias("at", "before")).where(F.col("at").between(1, SEGMENT))
-    rows = rows.select("*", F.explode(sizes).alias("steps")).withColumn("after", F.get("r", F.col("at") + F.col("steps")))
+    rows = rows.select("*", F.posexplode_outer("r").alias("at", "before")).where(F.col("at").between(1, SEGMENT))
+    rows = rows.select("*", F.explode_outer(sizes).alias("steps")).withColumn("after", F.get("r", F.col("at") + F.col("steps")))
     rows = rows.where(F.col("after").isNotNull())
     rows = rows.select("doc_id", "part", "words", "at", "steps", _majority(F.col("before"), F.col("after"), F.col("steps")).alias("fp"))
-    rows = rows.select("*", F.explode(_blocks("fp", radius)).alias("key"))
-    i = index.select("item", "n", "offset", "key", F.col("steps").alias("i_steps"), F.col("fp").alias("i_fp"))
-    near = (F.col("steps") == F.col("i_steps")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("i_fp"))) <= radius)
+    rows = rows.select("*", F.explode_outer(_blocks("fp", "steps", radius)).alias("key"))
+    i = index.select("item", "n", "offset", "key", F.col("fp").alias("i_fp"))
+    near = F.bit_count(F.col("fp").bitwiseXOR(F.col("i_fp"))) <= radius
     first = F.col("at") * STEP - F.col("offset")
     hits = rows.join(i, (rows["key"] == i["key"]) & near).select(
         "doc_id", "item", (F.col("part") * (SEGMENT * STEP) + first - STEP).alias("first_word"), F.slice("words", first + 1, F.col("n")).alias("found")
     )
     checked = hits.join(items, "item").select("doc_id", "item", "first_word", _shingles("found").alias("a"), _shingles("words").alias("b"))
+    checked = checked.select("doc_id", "item", "first_word", _numbered("a").alias("a"), _numbered("b").alias("b"))
     both = F.size(F.array_intersect("a", "b"))
     similarity = both / (F.size("a") + F.size("b") - both)
     best = checked.select("doc_id", "item", F.struct(similarity.alias("s"), (-F.col("first_word")).alias("f")).alias("x"))
-    best = best.where(F.col("x.s") >= min_similarity).groupBy("doc_id", "item").agg(F.max("x").alias("x"))
+    best = best.groupBy("doc_id", "item").agg(F.max("x").alias("x")).where(F.col("x.s") >= min_similarity)
     return best.select("doc_id", F.col("item").alias("item_id"), (-F.col("x.f")).cast("long").alias("first_word"), F.col("x.s").alias("similarity"))
 
 
