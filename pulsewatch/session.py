@@ -65,3 +65,17 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small binary file below the checkpoint root and have every executor fetch it.
+
+    Tasks find it with ``SparkFiles.get`` under the returned name. The store is
+    reached through Spark's own file systems, never through a local folder.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, "files") + f"-{name}")
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+    out.write(content)
+    out.close()
+    spark.sparkContext.addFile(path.toString())
+    return path.getName()
