@@ -5,15 +5,12 @@ a lattice. Forward filtering sums up the weight of all ways to reach each
 position, and backward sampling then draws one way with its exact probability.
 The random numbers are seeded by the row's key, so a rerun, or another cluster,
 cuts every row the same way. Pieces are looked for within words, numbers and
-runs of signs, so a lattice is built once per distinct word and kept.
+runs of signs, and the lattices of all words of a text are worked on together.
 """
 
 from __future__ import annotations
 
 import os
-import random
-import re
-from bisect import bisect_right
 from functools import lru_cache
 
 import numpy as np
@@ -30,70 +27,147 @@ from pulsewatch.session import share_file, ship_by_value
 ship_by_value(__name__)
 
 MODEL = "piece_bpe_32k.model"
-# Runs of letters, of digits or of other characters, each with a space before it. Longer
-# runs are cut at 16 characters, the longest piece, so that weights stay within a float's range.
-WORDS = re.compile(r" ?[^\W\d_]{1,16}| ?[\d_]{1,16}| ?[^\w ]{1,16}| {1,16}")
-KEPT_WORDS = 50_000  # lattices in memory, some 100 MB a worker
+LONGEST = 16  # characters of a word, and of a piece, that are looked at together
+PART = 100_000  # characters handled at once, whatever the length of a text
+LETTER, DIGIT, SPACE, OTHER = range(4)
 
 
 class Pieces:
-    """A vocabulary with its lattices."""
+    """A vocabulary as a tree of characters, and the work on arrays of many words at once."""
 
     def __init__(self, path: str, sharpness: float):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        special = [i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)]
         of_bytes = {i: int(model.id_to_piece(i)[1:-1], 16) for i in range(size) if model.is_byte(i)}
+        special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         texts = {i: model.id_to_piece(i).replace("▁", " ") for i in range(size) if i not in of_bytes and i not in special}
-        # Scores are ranks in the order the pieces were merged; by Zipf's law a rank gives a frequency.
-        self.vocabulary: dict = {t[:n]: () for t in texts.values() for n in range(1, len(t))}
-        self.vocabulary |= {t: ((2 - model.get_score(i)) ** -sharpness, (i,)) for i, t in texts.items()}
-        self.bytes = {b: i for i, b in of_bytes.items()}
-        self.rare = float(size) ** -sharpness
         self.data = [bytes([of_bytes[i]]) if i in of_bytes else texts.get(i, "").encode() for i in range(size)]
-        self.lattice = lru_cache(KEPT_WORDS)(self.build)
-
-    def build(self, word: str) -> list:
-        """For each end position: cumulated weights, and the start and ids of the pieces that end there."""
-        find, n = self.vocabulary.get, len(word)
-        reached: list[float] = [1.0]
-        ways: list = [([], []) for _ in range(n + 1)]
-        for start in range(n):
-            here = reached[start]
-            for end in range(start + 1, n + 1):
-                piece = find(word[start:end])
-                if piece is None:  # nor does a longer piece begin like this
-                    break
-                if piece:
-                    weight, ids = piece
-                    sums, pieces = ways[end]
-                    sums.append(here * weight + (sums[-1] if sums else 0.0))
-                    pieces.append((start, ids))
-            sums, pieces = ways[start + 1]
-            if not pieces or pieces[-1][0] != start:  # a character outside the vocabulary is spelled in bytes
-                spelled = tuple(self.bytes[b] for b in word[start].encode())
-                sums.append(here * self.rare ** len(spelled) + (sums[-1] if sums else 0.0))
-                pieces.append((start, spelled))
-            reached.append(sums[-1])
-        return ways
-
-    def encode(self, text: str, key: object) -> np.ndarray:
-        draw = random.Random(xxhash.xxh64_intdigest(repr(key).encode())).random
-        ids: list[int] = []
-        for word in WORDS.findall(text):
-            ways = self.lattice(word)
-            end, back = len(word), []
-            while end:
-                sums, pieces = ways[end]
-                end, piece = pieces[bisect_right(sums, draw() * sums[-1], 0, len(sums) - 1)] if len(sums) > 1 else pieces[0]
-                back.append(piece)
-            for piece in reversed(back):
-                ids += piece
-        return np.array(ids, np.int32)
+        self.bytes = np.array(sorted(of_bytes, key=of_bytes.get), np.int32)
+        # Scores are ranks in the order the pieces were merged; by Zipf's law a rank gives a frequency.
+        rank = np.array([2 - model.get_score(i) for i in range(size)] + [size**2])
+        self.weight = np.append(rank**-sharpness, 0.0)
+        self.spelled, self.none = size, size + 1  # instead of an id: a character spelled in bytes, no piece
+        nodes, self.vocabulary = {"": 0}, {}
+        for i, t in texts.items():
+            if len(t) <= LONGEST:
+                self.vocabulary[t] = i
+                for n in range(1, len(t) + 1):
+                    nodes.setdefault(t[:n], len(nodes))
+        steps = sorted((nodes[t[:-1]] << 21 | ord(t[-1]), n) for t, n in nodes.items() if t)
+        self.steps, self.to = np.array([k for k, _ in steps]), np.array([n for _, n in steps])
+        self.piece = np.full(len(nodes), self.none, np.int32)
+        self.piece[[nodes[t] for t in self.vocabulary]] = list(self.vocabulary.values())
+        self.kind = np.array([LETTER if c.isalpha() else DIGIT if c.isdigit() else SPACE if c == " " else OTHER for c in map(chr, range(0x110000))], np.uint8)
+
+    def words(self, chars: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of runs of letters, digits or other signs, with the space before; long ones are cut.
+
+        A word also begins at each of ``borders``, where a text begins.
+        """
+        kind, at = self.kind[chars], np.arange(len(chars))
+        new = np.ones(len(chars), bool)
+        new[1:] = (kind[1:] == SPACE) | (kind[1:] != kind[:-1]) & (kind[:-1] != SPACE)
+        new[borders] = True
+        new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % LONGEST == 0
+        starts = np.flatnonzero(new)
+        return starts, np.append(starts[1:], len(chars))
+
+    def lattice(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The piece of each length that begins at each character, within its word."""
+        found = np.full((LONGEST, len(chars)), self.none, np.int32)
+        at, node, limit = np.arange(len(chars)), np.zeros(len(chars), np.int64), np.repeat(ends, ends - starts)
+        for n in range(LONGEST):
+            inside = at + n < limit[at]
+            at, node = at[inside], node[inside]
+            step = node << 21 | chars[at + n]
+            k = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[k] == step
+            at, node = at[known], self.to[k[known]]
+            found[n, at] = self.piece[node]
+        found[0, found[0] == self.none] = self.spelled
+        return found
+
+    def sample(self, parts: list[tuple[np.ndarray, int, int]]) -> list[np.ndarray]:
+        """Ids of parts of texts: characters, the text's seed, and the place of the first character in it."""
+        chars = np.concatenate([c for c, _, _ in parts])
+        sizes = np.array([len(c) for c, _, _ in parts])
+        borders = np.cumsum(sizes) - sizes
+        place = np.arange(len(chars)) + np.repeat(np.array([first for _, _, first in parts]) - borders, sizes)
+        draw = _uniform(np.repeat(np.array([seed for _, seed, _ in parts], np.uint64), sizes), place)
+        starts, ends = self.words(chars, borders)
+        found = self.lattice(chars, starts, ends)
+        # Forward: the weight of all ways from the word's start to each character.
+        reached = np.zeros(len(chars) + 1)
+        is_start = np.zeros(len(chars) + 1, bool)
+        is_start[starts] = True
+        size = ends - starts
+        for t in range(size.max()):
+            at = starts[size > t] + t
+            here, left = (1.0 if t == 0 else reached[at]) * np.ones(len(at)), size[size > t] - t
+            for n in range(1, left.max() + 1):
+                ids = found[n - 1, at]
+                some = np.flatnonzero(ids != self.none)
+                reached[at[some] + n] += here[some] * self.weight[ids[some]]
+        # Backward: from each word's end, draw the piece that ends there.
+        chosen = np.full(len(chars), self.none, np.int32)
+        at, begin = ends, starts
+        lengths = np.arange(1, LONGEST + 1)
+        while len(at):
+            before = at[:, None] - lengths
+            inside = before >= begin[:, None]
+            before = np.where(inside, before, 0)
+            ids = np.where(inside, found[lengths - 1, before], self.none)
+            sums = np.cumsum(self.weight[ids] * np.where(before == begin[:, None], 1.0, reached[before]), 1)
+            n = (sums > (draw[at - 1] * sums[:, -1])[:, None]).argmax(1)
+            at = at - n - 1
+            chosen[at] = ids[np.arange(len(at)), n]
+            more = at > begin
+            at, begin = at[more], begin[more]
+        return self.spell(chars, chosen, borders)
+
+    def spell(self, chars: np.ndarray, chosen: np.ndarray, borders: np.ndarray) -> list[np.ndarray]:
+        """The chosen ids of each part in order, with UTF-8 byte pieces for characters outside the vocabulary."""
+        at = np.flatnonzero(chosen != self.none)
+        ids, code = chosen[at], chars[at]
+        rare = ids == self.spelled
+        n = np.where(rare, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF), 1)
+        out, place = np.repeat(ids, n), np.cumsum(n) - n
+        for size, lead in ((1, 0), (2, 0xC0), (3, 0xE0), (4, 0xF0)):
+            some = np.flatnonzero(rare & (n == size))
+            for k in range(size):
+                bits = code[some] >> 6 * (size - 1 - k)
+                out[place[some] + k] = self.bytes[bits | lead if k == 0 else bits & 0x3F | 0x80]
+        return np.split(out, np.append(place, len(out))[np.searchsorted(at, borders[1:])])
+
+    def encode(self, texts: list[str | None], keys: list[object]) -> list[np.ndarray | None]:
+        """Ids of each text; short texts are worked on together and long ones in parts."""
+        ids: list = [None if t is None else [] for t in texts]
+        parts, owners, size = [], [], 0
+        for i, (text, key) in enumerate(zip(texts, keys)):
+            chars = np.frombuffer((text or "").encode("utf-32-le"), np.uint32).astype(np.int64)
+            for first in range(0, len(chars), PART):
+                parts.append((chars[first : first + PART], xxhash.xxh64_intdigest(repr(key).encode()), first))
+                owners.append(i)
+                size += len(parts[-1][0])
+                if size >= PART:
+                    for k, found in zip(owners, self.sample(parts)):
+                        ids[k].append(found)
+                    parts, owners, size = [], [], 0
+        if parts:
+            for k, found in zip(owners, self.sample(parts)):
+                ids[k].append(found)
+        return [None if x is None else np.concatenate([np.empty(0, np.int32), *x]) for x in ids]
 
     def decode(self, ids: np.ndarray) -> str:
-        data = self.data
-        return b"".join([data[i] for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.data.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def _uniform(seeds: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A number in [0, 1) for each position, decided by seed and position alone."""
+    x = at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + seeds
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (x ^ x >> np.uint64(31)).astype(np.float64) * 2.0**-64 * (1 - 2.0**-53)
 
 
 @lru_cache(maxsize=2)
@@ -117,11 +191,10 @@ def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str
 
     @F.pandas_udf("pieces array<int>, lossless boolean")
     def cut(keys: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        p, rows = _pieces(name, sharpness), []
-        for k, t in zip(keys, texts):
-            ids = None if t is None else p.encode(t, (seed, k))
-            rows.append((ids, None if t is None else p.decode(ids) == t))
-        return pd.DataFrame(rows, columns=["pieces", "lossless"]).astype({"lossless": "object"})
+        p = _pieces(name, sharpness)
+        ids = p.encode(texts.tolist(), [(seed, k) for k in keys])
+        same = [None if x is None else p.decode(x) == t for x, t in zip(ids, texts)]
+        return pd.DataFrame({"pieces": pd.Series(ids, dtype="object"), "lossless": pd.Series(same, dtype="object")})
 
     kept = [c for c in docs.columns if c not in ("pieces", "n_pieces", "lossless", "_cut")]
     found = docs.select(*kept, cut(F.col(key).cast("string"), F.col(text)).alias("_cut"))

@@ -31,13 +31,24 @@ def test_draws_follow_the_lattice():
         if not rest:
             yield (), 1.0
         for n in range(1, len(rest) + 1):
-            if found := p.vocabulary.get(rest[:n]):
+            if (found := p.vocabulary.get(rest[:n])) is not None:
                 for ids, weight in ways(rest[n:]):
-                    yield (*found[1], *ids), found[0] * weight
+                    yield (found, *ids), p.weight[found] * weight
 
     weights = dict(ways(" there"))
     total, n = sum(weights.values()), 20_000
-    drawn = Counter(tuple(p.encode(" there", k).tolist()) for k in range(n))
+    drawn = Counter(tuple(x.tolist()) for x in p.encode([" there"] * n, range(n)))
     assert set(drawn) <= set(weights)
     for ids, w in weights.items():
         assert abs(drawn[ids] / n - w / total) < 0.02
+
+
+def test_neighbours_do_not_matter(monkeypatch):
+    p = pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), 1.0)
+    texts = ["a b", None, "", "tail 😀", " x" * 70]
+    together = p.encode(texts, range(5))
+    for i, t in enumerate(texts):
+        alone = p.encode([t], [i])[0]
+        assert (alone is None and together[i] is None) or alone.tolist() == together[i].tolist()
+    monkeypatch.setattr(pieces, "PART", 7)
+    assert [None if x is None else p.decode(x) for x in p.encode(texts, range(5))] == texts
