@@ -127,7 +127,7 @@ def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
             votes = [(h, *Page(x).best()) for h, x in zip(b["_host"], b["_html"])]
             yield pd.DataFrame(votes, columns=["_host", "_path", "score"]).groupby(["_host", "_path"], as_index=False)["score"].sum()
 
-    cut = pages.select(_host(url), F.col(html).alias("_html"))
+    cut = tables.small_batches(pages).select(_host(url), F.col(html).alias("_html"))
     votes = cut.mapInPandas(vote, "_host string, _path string, score double").groupBy("_host", "_path").agg(F.sum("score").alias("score"))
     return votes.groupBy("_host").agg(F.max_by("_path", F.struct("score", "_path")).alias("_path"))
 

@@ -82,7 +82,7 @@ def similar_paragraphs(texts: DataFrame, similarity: float = 0.8, recall: float
         for b in batches:
             yield pd.DataFrame({"paragraph_key": b["paragraph_key"], "bands": [signature(t, bands) for t in b["paragraph"]]})
 
-    signed = store(texts.mapInPandas(sign, "paragraph_key long, bands array<long>"), "passage-bands")
+    signed = store(tables.small_batches(texts).mapInPandas(sign, "paragraph_key long, bands array<long>"), "passage-bands")
     members = signed.select("paragraph_key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("paragraph_key").alias("src"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = store(members.join(shared.select("band", "src"), "band"), "passage-buckets")

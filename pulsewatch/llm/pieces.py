@@ -28,7 +28,7 @@ ship_by_value(__name__)
 
 MODEL = "piece_bpe_32k.model"
 LONGEST = 16  # characters of a word, and of a piece, that are looked at together
-PART = 100_000  # characters handled at once, whatever the length of a text
+PART = 50_000  # characters handled at once, whatever the length of a text
 LETTER, DIGIT, SPACE, OTHER = range(4)
 
 
@@ -197,7 +197,7 @@ def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str
         return pd.DataFrame({"pieces": pd.Series(ids, dtype="object"), "lossless": pd.Series(same, dtype="object")})
 
     kept = [c for c in docs.columns if c not in ("pieces", "n_pieces", "lossless", "_cut")]
-    found = docs.select(*kept, cut(F.col(key).cast("string"), F.col(text)).alias("_cut"))
+    found = tables.small_batches(docs).select(*kept, cut(F.col(key).cast("string"), F.col(text)).alias("_cut"))
     size = F.when(F.col("_cut.pieces").isNotNull(), F.size("_cut.pieces").cast("long"))
     return found.select(*kept, "_cut.pieces", size.alias("n_pieces"), "_cut.lossless")
 

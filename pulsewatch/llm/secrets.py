@@ -112,7 +112,7 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, key: s
             ]
             yield pd.DataFrame(rows, columns=["key", "start", "length", "x", "found"])
 
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    found = tables.small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = found.mapInPandas(scan, f"key {kind}, start long, length long, x array<double>, found string")
     scored = model.transform(found.withColumn("v", array_to_vector("x"))).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
     return scored.where(F.col("score") >= threshold).select(

@@ -129,7 +129,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     any other. Rows that repeat an id stay; a group whose ids are all NULL has
     a NULL component. Groups of copies count once in the search.
     """
-    d = store(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("fp")), "simhash")
+    d = store(tables.small_batches(docs).select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("fp")), "simhash")
     prints = store(d.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-distinct")
     groups = connected_components(d.sparkSession, links(prints, max_distance))
     linked = prints.join(groups.withColumnRenamed("vertex", "fp"), "fp", "left").withColumn("root", F.coalesce("component", "fp"))

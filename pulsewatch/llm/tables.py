@@ -14,3 +14,9 @@ SCHEMAS = {
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """Hand rows to Python 1,000 at a time from now on: texts are long, and workers hold whole batches."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df
