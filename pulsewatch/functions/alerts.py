@@ -50,14 +50,14 @@ def alert_count_text(alert) -> Column:
 def alert_count(alert) -> Column:
     """The count an alert reports: the text after ', count: ' when it is ASCII digits fitting 64 bits."""
     rest = alert_count_text(alert)
-    return F.when(rest.rlike("^[0-9]+$"), rest.try_cast("bigint"))
+    return F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast("bigint"))
 
 
 def missing_event_count(alert) -> Column:
     """N of 'missing_event, count: N' (N a non-empty run of decimal digits), else NULL."""
     a = as_col(alert)
     return F.when(
-        a.rlike("^missing_event, count: [0-9]+$"),
+        a.rlike(r"^missing_event, count: [0-9]+\z"),
         F.substring(a, F.lit(len(MISSING_EVENT + COUNT_SEPARATOR) + 1), F.lit(1 << 30)).try_cast("bigint"),
     )
 

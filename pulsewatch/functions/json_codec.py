@@ -139,12 +139,11 @@ def int_like(variant_value: Column) -> Column:
     t = variant_type(variant_value)
     as_text = F.try_variant_get(variant_value, "$", "string")
     digits = F.regexp_extract(as_text, _INT_TEXT, 1)
+    number = F.try_variant_get(variant_value, "$", "double")
     return (
         F.when(t == "BIGINT", F.try_variant_get(variant_value, "$", "bigint"))
-        .when(
-            t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT"),
-            F.try_variant_get(variant_value, "$", "double").try_cast("bigint"),
-        )
+        .when(t.startswith("DECIMAL"), F.try_variant_get(variant_value, "$", "decimal(38,18)").try_cast("bigint"))
+        .when((t == "DOUBLE") | (t == "FLOAT"), F.when(F.abs(number) < 2.0**63, number.try_cast("bigint")))
         .when(t == "BOOLEAN", F.try_variant_get(variant_value, "$", "boolean").cast("bigint"))
         .when((t == "STRING") & (digits != ""), digits.try_cast("bigint"))
     )

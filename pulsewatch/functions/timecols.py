@@ -17,6 +17,7 @@ MS_PER_SECOND = 1_000
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999  # years 1 to 9999
 
 
 def _epoch() -> Column:
@@ -29,8 +30,12 @@ def epoch_ms(ts) -> Column:
 
 
 def ms_to_timestamp(ms) -> Column:
-    """Naive UTC timestamp (``TIMESTAMP_NTZ``) of an epoch-millisecond column."""
-    return F.timestamp_add("MILLISECOND", as_col(ms), _epoch())
+    """Naive UTC timestamp (``TIMESTAMP_NTZ``) of epoch milliseconds; NULL outside the years 1 to 9999.
+
+    A producer that stamps nanoseconds must not stop a job.
+    """
+    known = as_col(ms).between(FIRST_MS, LAST_MS)
+    return F.when(known, F.timestamp_add("MILLISECOND", F.when(known, as_col(ms)), _epoch()))
 
 
 def floor_ms(ms, unit_ms: int) -> Column:

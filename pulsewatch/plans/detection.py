@@ -230,7 +230,7 @@ def alert_audit(spark: SparkSession, tables_dir: str, threshold_ms: int = DEFAUL
     reproduced when a detected alert has the same key, deadline and count.
     """
     feed = common.alert_rows(spark, tables_dir).withColumn("_n", al.missing_event_count("alert"))
-    feed = feed.where(F.col("alert").rlike("^missing_event, count: [0-9]+$"))
+    feed = feed.where(F.col("alert").rlike(r"^missing_event, count: [0-9]+\z"))
     detected = missing_events_by_source(spark, tables_dir, threshold_ms).select(
         F.col("key").alias("_k"), F.col("timestamp").alias("_ts"), F.col("count").alias("_c"), F.lit(True).alias("_hit")
     )

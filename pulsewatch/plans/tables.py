@@ -1,6 +1,6 @@
 """Building and serving the events and alerts tables in batch.
 
-* :func:`merge_events` loads landed event records into the events table,
+* :func:`merge_records` loads landed event records into the events table,
   inserting only records the table does not hold yet, so re-runs and
   overlaps with the streaming ingest add nothing; only the date partitions
   that receive new records get new files.
@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,10 @@ AS_OF_MS = 1_744_675_200_000  # 2025-04-15 00:00:00 UTC
 def _existing_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # no table yet
-        return None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no table yet
 
 
 def _existing_ids(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -42,7 +45,7 @@ def _existing_ids(spark: SparkSession, path: str, schema: str) -> DataFrame | No
     return None if table is None else table.select(*landing.RECORD_ID)
 
 
-def merge_events(spark: SparkSession, landed: DataFrame, table_path: str, quarantine_path: str) -> int:
+def merge_records(spark: SparkSession, landed: DataFrame, table_path: str, quarantine_path: str, kind: str = "event") -> int:
     """Insert the decoded records of ``landed`` that ``table_path`` does not hold yet.
 
     A record's date comes from its own timestamp, so a record always lands
@@ -53,17 +56,22 @@ def merge_events(spark: SparkSession, landed: DataFrame, table_path: str, quaran
     """
     session.prepare(spark)
     recs = records.distinct_records(landed)
-    good = records.decode_events(recs)
-    bad = records.rejected(recs, "event")
-    have = _existing_table(spark, table_path, tables.EVENTS_SCHEMA)
+    decode, schema = {
+        "event": (records.decode_events, tables.EVENTS_SCHEMA),
+        "alert": (records.decode_alerts, tables.ALERTS_SCHEMA),
+    }[kind]
+    columns = [c.split()[0] for c in schema.split(", ")]
+    good = decode(recs).select(*columns)
+    bad = records.rejected(recs, kind)
+    have = _existing_table(spark, table_path, schema)
     if have is not None:
         # A record's date is fixed by its timestamp, so only the date
         # partitions the load touches can already hold its records: the
         # anti-join reads just those partitions (partition pruning).
         good = good.checkpoint(eager=True)
-        dates = [r["date"] for r in good.select("date").distinct().collect()]
-        existing = have.where(F.col("date").isin(dates)).select(*landing.RECORD_ID)
-        good = good.join(existing, landing.RECORD_ID, "left_anti")
+        touched = good.select("date").distinct()
+        existing = have.join(touched, "date", "left_semi").unionByName(have.where(F.col("date").isNull()))
+        good = good.join(existing.select(*landing.RECORD_ID), landing.RECORD_ID, "left_anti")
     have_bad = _existing_ids(spark, quarantine_path, "topic_partition int, record_offset bigint, value string, reason string")
     if have_bad is not None:
         bad = bad.join(have_bad, landing.RECORD_ID, "left_anti")
@@ -84,8 +92,8 @@ def events_table_backfill_merge(spark: SparkSession, tables_dir: str) -> DataFra
     """
     base = session.scratch_path(spark, "events_backfill")
     landed = landing.heartbeat_log(spark, tables_dir)
-    merge_events(spark, landed, f"{base}/events", f"{base}/quarantine")
-    merge_events(spark, landed, f"{base}/events", f"{base}/quarantine")
+    merge_records(spark, landed, f"{base}/events", f"{base}/quarantine")
+    merge_records(spark, landed, f"{base}/events", f"{base}/quarantine")
     return tables.read_events_table(spark, f"{base}/events")
 
 

@@ -105,15 +105,21 @@ def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed topic as a stream of new files below ``tables_dir``.
+    """A landed topic as a stream of its new files.
 
-    Only files named like the table are picked up, so several topics can land
-    in one folder. With Kafka instead of files, use :func:`kafka_topic_stream`.
+    A table that is a folder is watched itself, whatever its files are called.
+    Otherwise files named like the table are picked up below ``tables_dir``, so
+    several topics can land in one folder. With Kafka instead of files, use
+    :func:`kafka_topic_stream`.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
+        return reader.parquet(table_path(tables_dir, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:

@@ -48,11 +48,18 @@ def require_routing_key(routing_key: str | None = None) -> str:
     return key
 
 
+class _NoRedirect(urllib.request.HTTPRedirectHandler):
+    """A redirect is an answer: following it would repeat the POST as a GET and look like success."""
+
+    def redirect_request(self, *args: object, **kwargs: object) -> None:
+        return None
+
+
 def http_transport(url: str, body: bytes, timeout_s: float) -> tuple[int | None, str | None]:
     """POST ``body`` as application/json; any HTTP status is a response, anything else an error."""
     req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/json"}, method="POST")
     try:
-        with urllib.request.urlopen(req, timeout=timeout_s) as resp:
+        with urllib.request.build_opener(_NoRedirect).open(req, timeout=timeout_s) as resp:
             return int(resp.status), None
     except urllib.error.HTTPError as e:
         return int(e.code), None

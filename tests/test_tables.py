@@ -21,8 +21,8 @@ def test_retention_keeps_cutoff_and_drops_defaults(spark):
 def test_events_merge_is_idempotent(spark, sf001):
     base = session.scratch_path(spark, "test_merge")
     landed = landing.heartbeat_log(spark, sf001)
-    first = tables.merge_events(spark, landed, f"{base}/t", f"{base}/q")
-    again = tables.merge_events(spark, landed, f"{base}/t", f"{base}/q")
+    first = tables.merge_records(spark, landed, f"{base}/t", f"{base}/q")
+    again = tables.merge_records(spark, landed, f"{base}/t", f"{base}/q")
     assert first > 0 and again == 0
     table = tbl.read_events_table(spark, f"{base}/t")
     exp = common.event_rows(spark, sf001, keep=())
