@@ -19,6 +19,7 @@ from pulsewatch.session import store
 
 VIEWS = {"text_view": 1 << 14, "page_view": 1 << 10}  # with the number of hashed features
 SURE = 0.95
+TRAINING_PARTS = 8  # the training set is bounded; every part sends a whole gradient in each iteration
 
 
 def _text_terms(text: Column) -> Column:
@@ -83,7 +84,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, text: str = "text", meta
     given = {view: seed for view in VIEWS}
     models: dict[str, LogisticRegressionModel] = {}
     for turn in range(rounds + 1):
-        models = {v: learner.copy().setFeaturesCol(v).fit(given[v].select(v, "label")) for v in VIEWS}
+        models = {v: learner.copy().setFeaturesCol(v).fit(given[v].select(v, "label").coalesce(TRAINING_PARTS)) for v in VIEWS}
         if turn < rounds:
             for teacher, pupil in zip(VIEWS, reversed(VIEWS)):
                 sure = _chance(models[teacher], pool, teacher, "_s").where((F.col("_s") >= SURE) | (F.col("_s") <= 1 - SURE))
