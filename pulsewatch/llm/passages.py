@@ -4,7 +4,8 @@ Long paragraphs are compared as sets of 5-word shingles. MinHash signatures are
 cut into bands; the number of bands follows from the similarity and recall
 asked for. Paragraphs that collide in a band are verified by exact Jaccard
 similarity, and connected components of the verified pairs decide what goes:
-the first occurrence stays, the others are removals.
+the first occurrence stays, the others are removals. Runs of equal words inside
+paragraphs that differ otherwise are found by winnowed hashes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.llm import tables
@@ -26,7 +27,10 @@ ship_by_value(__name__)
 
 SHINGLE = 5
 ROWS = 4  # hashes of a band
+RUN = 40  # words of a run that is looked up
+SHARED = 50  # equal words in a row that are always found
 BLOCK = 4096  # shingles hashed at once
+MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that keeps the order of words in a shingle
 
 
 def bands_for(similarity: float, recall: float = 0.999, rows: int = ROWS) -> int:
@@ -36,21 +40,27 @@ def bands_for(similarity: float, recall: float = 0.999, rows: int = ROWS) -> int
 
 def shingles(text: str) -> np.ndarray:
     """Distinct hashes of the 5-word shingles, in lower case; a shorter text is one shingle."""
-    words = text.encode("utf-8", "replace").lower().split()
-    grams = zip(*(words[i:] for i in range(SHINGLE))) if len(words) >= SHINGLE else [words]
-    return np.unique(np.fromiter((xxhash.xxh64_intdigest(b" ".join(g)) for g in grams), np.uint64))
+    words = np.array([xxhash.xxh64_intdigest(w) for w in text.encode("utf-8", "replace").lower().split()], np.uint64)
+    grams = np.zeros(max(len(words) - SHINGLE + 1, 1), np.uint64)
+    for i in range(min(SHINGLE, len(words))):
+        grams = grams * MIX + words[i : i + len(grams)]
+    return np.unique(grams)
 
 
-def signature(text: str, bands: int) -> np.ndarray:
+def hash_family(bands: int) -> np.ndarray:
+    """Odd factors and shifts of the hash functions that all bands need."""
+    return np.random.default_rng(1).integers(1, 1 << 63, (2, bands * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def signature(text: str, family: np.ndarray) -> np.ndarray:
     """One digest per band of minimum hashes."""
-    r = np.random.default_rng(1)
-    factor, shift = r.integers(1, 1 << 63, (2, bands * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factor, shift = family
     found = shingles(text)
-    least = np.full(bands * ROWS, np.iinfo(np.uint64).max)
+    least = np.full(len(factor), np.iinfo(np.uint64).max)
     for i in range(0, len(found), BLOCK):
         mixed = found[i : i + BLOCK, None] * factor + shift
         least = np.minimum(least, (mixed ^ mixed >> np.uint64(31)).min(0))
-    return np.array([xxhash.xxh64_intdigest(b.tobytes(), i) for i, b in enumerate(least.reshape(bands, ROWS))], np.uint64).view(np.int64)
+    return np.array([xxhash.xxh64_intdigest(b.tobytes(), i) for i, b in enumerate(least.reshape(-1, ROWS))], np.uint64).view(np.int64)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -58,7 +68,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
     @F.pandas_udf("double")
     def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-        made = [(shingles(x), shingles(y)) for x, y in zip(a, b)]
+        once = {x: shingles(x) for x in {*a, *b}}
+        made = [(once[x], once[y]) for x, y in zip(a, b)]
         shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in made]
         return pd.Series([n / (len(x) + len(y) - n) for n, (x, y) in zip(shared, made)], dtype="float64")
 
@@ -68,58 +79,144 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return both.withColumn("similarity", jaccard("a", "b")).where(F.col("similarity") >= similarity).select("src", "dst")
 
 
+def _rare_shingles(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """What members (paragraph_key, group) must share to match one of another group: (paragraph_key, n, rare).
+
+    Sets of similarity s share at least s of either set. So if shingles are put
+    in one order for all, rarest first, the first ``n - s * n + 1`` of both sets
+    have one in common. ``rare`` holds those that occur in other groups at
+    all; members without any can't match and are left out.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"paragraph_key": b["paragraph_key"], "group": b["group"], "shingles": [shingles(t).view(np.int64) for t in b["paragraph"]]})
+
+    both = members.distinct().join(texts, "paragraph_key").select("paragraph_key", "group", "paragraph")
+    cuts = store(both.mapInPandas(cut, "paragraph_key long, group long, shingles array<long>"), "passage-shingles")
+    single = cuts.select("paragraph_key", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = single.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("times"))
+    shared = single.join(spread.where("low < high").select("shingle", "times"), "shingle")
+    found = shared.groupBy("paragraph_key", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle")))["shingle"].alias("all"))
+    spare = F.size("all") - F.ceil(F.col("n") * similarity - 1e-6).cast("int") + 1
+    return found.where(spare > 0).select("paragraph_key", "n", F.slice("all", 1, spare).alias("rare"))
+
+
 def similar_paragraphs(texts: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Components (vertex, component) of similar texts among distinct (paragraph_key, paragraph).
 
-    All members of a band's bucket are first compared with one of them, which
-    joins most groups of copies. Only members that are then still in different
-    components are compared with each other, so that the pairs don't grow with
-    the square of a group of copies, and no colliding pair is left out.
+    All members of a band's bucket are first compared with its most central
+    one, which collides with the most others; this joins most groups of copies.
+    Members still in different components are compared with each other if
+    they are of similar size and share a rare shingle, as all similar pairs do.
     """
     spark, bands = texts.sparkSession, bands_for(similarity, recall)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        family = hash_family(bands)
         for b in batches:
-            yield pd.DataFrame({"paragraph_key": b["paragraph_key"], "bands": [signature(t, bands) for t in b["paragraph"]]})
+            yield pd.DataFrame({"paragraph_key": b["paragraph_key"], "bands": [signature(t, family) for t in b["paragraph"]]})
 
     signed = store(tables.small_batches(texts).mapInPandas(sign, "paragraph_key long, bands array<long>"), "passage-bands")
     members = signed.select("paragraph_key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("paragraph_key").alias("src"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = store(members.join(shared.select("band", "src"), "band"), "passage-buckets")
-    first = _verified(met.where("src <> paragraph_key").select("src", F.col("paragraph_key").alias("dst")), texts, similarity)
-    first = store(first, "passage-links")
-    groups = connected_components(spark, first).withColumnRenamed("vertex", "paragraph_key")
-    placed = met.join(groups, "paragraph_key", "left").select("band", "paragraph_key", F.coalesce("component", "paragraph_key").alias("group"))
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = store(members.join(shared, "band"), "passage-buckets")
+    central = met.groupBy("paragraph_key").agg(F.sum("n").alias("met"))
+    hubs = met.join(central, "paragraph_key").groupBy("band").agg(F.max(F.struct("met", "paragraph_key"))["paragraph_key"].alias("src"))
+    star = met.join(hubs, "band").where("src <> paragraph_key").select("src", F.col("paragraph_key").alias("dst"))
+    groups = store(connected_components(spark, store(_verified(star, texts, similarity), "passage-links")), "passage-groups")
+    placed = met.join(groups.withColumnRenamed("vertex", "paragraph_key"), "paragraph_key", "left")
+    placed = placed.select("band", "paragraph_key", F.coalesce("component", "paragraph_key").alias("group"))
     split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
     left = store(placed.join(split, "band"), "passage-rest")
+    left = store(left.join(_rare_shingles(left.select("paragraph_key", "group"), texts, similarity), "paragraph_key"), "passage-rest")
     a, b = left.alias("a"), left.alias("b")
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") < F.col("b.group"))
-    rest = a.join(b, apart).select(F.col("a.paragraph_key").alias("src"), F.col("b.paragraph_key").alias("dst"))
-    return connected_components(spark, first.unionByName(_verified(rest, texts, similarity)))
+    alike = F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity - 1e-6
+    rest = a.join(b, apart & alike & F.arrays_overlap("a.rare", "b.rare")).select(F.col("a.paragraph_key").alias("src"), F.col("b.paragraph_key").alias("dst"))
+    more = store(_verified(rest, texts, similarity), "passage-links")
+    if more.isEmpty():
+        return groups
+    return connected_components(spark, more.unionByName(groups.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
+
+
+def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of chosen runs of RUN words: any SHARED words in a row that two texts share hold a common choice."""
+    words = np.array([xxhash.xxh64_intdigest(w) for w in text.encode("utf-8", "replace").split()], np.uint64)
+    if len(words) < SHARED:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    power = np.cumprod(np.r_[np.uint64(1), np.full(len(words) - 1, MIX)], dtype=np.uint64)
+    back = np.cumprod(np.r_[np.uint64(1), np.full(len(words) - RUN, np.uint64(pow(int(MIX), -1, 1 << 64)))], dtype=np.uint64)
+    total = np.r_[np.uint64(0), np.cumsum(words * power, dtype=np.uint64)]
+    runs = (total[RUN:] - total[:-RUN]) * back
+    runs = (runs ^ runs >> np.uint64(31)) * MIX
+    spans = np.lib.stride_tricks.sliding_window_view(runs, SHARED - RUN + 1)
+    at = np.unique(spans.argmin(1) + np.arange(len(spans)))
+    return at, runs[at].view(np.int64)
+
+
+def shared_runs(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Runs of at least SHARED equal words inside texts that differ otherwise.
+
+    Takes distinct (paragraph_key, paragraph) and the first place (doc_id, line)
+    of each key. Columns: ``paragraph_key``, ``from_word``, ``n_words`` and
+    ``first``, the place of the first text that holds the run.
+    """
 
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            made = [winnow(t) for t in b["paragraph"]]
+            yield pd.DataFrame({"paragraph_key": b["paragraph_key"].repeat([len(at) for at, _ in made]),
+                                "at": np.concatenate([at for at, _ in made] or [[]]).astype("int64"),
+                                "run": np.concatenate([run for _, run in made] or [[]]).astype("int64")})
+
+    runs = store(texts.select("paragraph_key", "paragraph").mapInPandas(choose, "paragraph_key long, at long, run long"), "passage-runs")
+    often = runs.groupBy("run").agg(F.min("paragraph_key").alias("low"), F.max("paragraph_key").alias("high")).where("low < high")
+    met = store(runs.join(often.select("run"), "run").join(places, "paragraph_key"), "passage-runs")
+    held = met.join(met.groupBy("run").agg(F.min("place").alias("first")), "run")
+    held = held.withColumn("again", F.col("first") < F.col("place"))
+    # Words of a run that stood earlier go; a first occurrence that overlaps one of those is not listed beside it.
+    gone, line = F.when(F.col("again"), F.col("at")), Window.partitionBy("paragraph_key")
+    before, after = F.last(gone, True).over(line.orderBy("at")), F.last(gone, True).over(line.orderBy(F.desc("at")))
+    near = F.coalesce(F.col("at") - before < RUN, F.lit(False)) | F.coalesce(after - F.col("at") < RUN, F.lit(False))
+    held = held.withColumn("near", near).where(F.col("again") | ~F.col("near"))
+    along = Window.partitionBy("paragraph_key", "again").orderBy("at")
+    starts = F.coalesce(F.col("at") - F.lag("at").over(along) > RUN, F.lit(True)).cast("int")
+    held = held.withColumn("starts", starts).withColumn("part", F.sum("starts").over(along))
+    return held.groupBy("paragraph_key", "again", "part").agg(
+        F.min("first").alias("first"), F.min("at").alias("from_word"), (F.max("at") - F.min("at") + RUN).alias("n_words")
+    ).drop("again", "part")
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 30, similarity: float = 0.8) -> DataFrame:
-    """Every occurrence of a paragraph that repeats exactly or nearly, within or across documents.
 
-    Columns: ``doc_id``, ``line`` (from 0), ``n_words``, ``first_doc_id`` and
-    ``first_line`` (the occurrence that stays, the same for a whole group) and
-    ``removed``. Paragraphs are lines of at least ``min_words`` words. Documents
-    without repeated paragraphs have no rows; NULL ids sort first.
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 30, similarity: float = 0.8) -> DataFrame:
+    """Every occurrence of a passage that repeats exactly or nearly, within or across documents.
+
+    Columns: ``doc_id``, ``line`` and ``from_word`` (both from 0), ``n_words``,
+    ``first_doc_id`` and ``first_line`` (the occurrence that stays, the same for
+    a whole group) and ``removed``. Passages are paragraphs, which are lines of
+    at least ``min_words`` words, and runs of 50 equal words or more inside
+    paragraphs that don't repeat as a whole. Documents without any have no
+    rows; NULL ids sort first.
     """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "paragraph"))
     plain = F.trim(F.regexp_replace(F.lower("paragraph"), r"[\x09-\x0D\x20]+", " "))
     lines = lines.withColumn("paragraph", plain).withColumn("n_words", F.length("paragraph") - F.length(F.translate("paragraph", " ", "")) + 1)
     lines = store(lines.where(F.col("n_words") >= min_words).withColumn("paragraph_key", F.xxhash64("paragraph")), "passages")
-    texts = lines.groupBy("paragraph_key").agg(F.min("paragraph").alias("paragraph"))
-    groups = similar_paragraphs(store(texts, "passage-texts"), similarity)
     place = F.struct("doc_id", "line")
-    narrow = lines.select("doc_id", "line", "n_words", "paragraph_key")
+    texts = lines.groupBy("paragraph_key").agg(F.min("paragraph").alias("paragraph"), F.min(place).alias("place"))
+    texts = store(texts, "passage-texts")
+    groups = similar_paragraphs(texts.drop("place"), similarity)
+    narrow = lines.select("doc_id", "line", F.lit(0).cast("long").alias("from_word"), F.col("n_words").cast("long").alias("n_words"), "paragraph_key")
     placed = narrow.join(groups.withColumnRenamed("vertex", "paragraph_key"), "paragraph_key", "left")
     placed = placed.withColumn("group", F.coalesce("component", "paragraph_key"))
     firsts = placed.groupBy("group").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = placed.join(firsts, "group")
-    return found.select(
-        "doc_id", "line", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"),
+    whole = placed.join(firsts, "group")
+    columns = ["doc_id", "line", "from_word", "n_words", "first", "paragraph_key"]
+    whole = store(whole.select(columns), "passages-found")
+    inside = shared_runs(texts, texts.select("paragraph_key", "place")).join(whole.select("paragraph_key").distinct(), "paragraph_key", "left_anti")
+    inside = inside.join(texts.select("paragraph_key", "place.*"), "paragraph_key").select(columns)
+    return whole.unionByName(inside).select(
+        "doc_id", "line", "from_word", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"),
         (~place.eqNullSafe(F.col("first"))).alias("removed"),
     )
 

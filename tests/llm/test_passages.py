@@ -32,6 +32,18 @@ def test_groups_match_all_pairs(spark):
     assert all(x.removed == (x.doc_id != x.first_doc_id) and x.line == 1 for x in got)
 
 
+def test_passage_inside_other_text(spark):
+    r = random.Random(4)
+    prose = lambda n: " ".join(f"w{r.randrange(5000)}" for _ in range(n))
+    shared = prose(50)
+    texts = ["\n" + prose(60 + 5 * i) + " " + shared + " " + prose(40) for i in range(20)] + [prose(200), shared[: len(shared) // 2] + " " + prose(90)]
+    got = {x.doc_id: x for x in passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert sorted(got) == list(range(20)) and [i for i, x in got.items() if not x.removed] == [0]
+    for i, x in got.items():
+        assert (x.first_doc_id, x.first_line, x.line) == (0, 1, 1)
+        assert 60 + 5 * i <= x.from_word and x.from_word + x.n_words <= 110 + 5 * i and x.n_words >= 40
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert passages.bands_for(0.8) == 14
