@@ -281,23 +281,31 @@ def error_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     de-duplication shuffle and the JSON parse (an exact pre-filter).
     """
     session.prepare(spark)
-    hb = landing.heartbeat_log(spark, tables_dir).where(jc.may_contain_text("value", "error"))
-    ev = records.decode_events(records.distinct_records(hb), keep=("source",))
+    return find_errors(landing.heartbeat_log(spark, tables_dir))
+
+
+def find_errors(landed: DataFrame) -> DataFrame:
+    """Error events among landed event records, once per record: key, topic_partition, record_offset, timestamp."""
+    ev = records.decode_events(records.distinct_records(landed.where(jc.may_contain_text("value", "error"))), keep=("source",))
     return ev.where(common.is_error("type") & (F.col("timestamp") >= 0)).select(
         source_key("source").alias("key"), "topic_partition", "record_offset", "timestamp"
     )
 
 
+def find_bursts(errors: DataFrame, min_errors: int = 5, window_ms: int = 300_000) -> DataFrame:
+    """The errors whose key has at least ``min_errors`` errors in the window ``(t - window_ms, t]`` ending at them."""
+    counted = windows.trailing_count(errors, "key", "timestamp", window_ms, "errors_in_window")
+    return counted.where(F.col("errors_in_window") >= min_errors).select(
+        "key", "topic_partition", "record_offset", "timestamp", F.col("errors_in_window").cast("bigint").alias("errors_in_window")
+    )
+
+
 def error_burst(spark: SparkSession, tables_dir: str, min_errors: int = 5, window_ms: int = 300_000) -> DataFrame:
     """Each error event whose key has at least ``min_errors`` errors in the ``window_ms`` ending at it.
 
     The window is (t - W, t] on the event's own timestamp, ties included.
     """
-    errs = error_events(spark, tables_dir)
-    counted = windows.trailing_count(errs, "key", "timestamp", window_ms, "errors_in_window")
-    return counted.where(F.col("errors_in_window") >= min_errors).select(
-        "key", "topic_partition", "record_offset", "timestamp", F.col("errors_in_window").cast("bigint").alias("errors_in_window")
-    )
+    return find_bursts(error_events(spark, tables_dir), min_errors, window_ms)
 
 
 def error_burst_alerts(spark: SparkSession, tables_dir: str, min_errors: int = 5, window_ms: int = 300_000) -> DataFrame:

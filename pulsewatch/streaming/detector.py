@@ -1,15 +1,11 @@
-"""Stateful stream operators: the silence detector and the error-burst rule.
+"""The silence detector on a stream.
 
-Both keep a small state per key with ``applyInPandasWithState``:
-
-* the silence detector keeps the key's open run (first and last arrival,
-  heartbeats since the last alert). Rows of a micro-batch are sorted per key,
-  every gap above the threshold closes a run at once, and the trailing run is
-  closed by a processing-time timeout when the key stays silent: the detector's
-  timer. The alert carries the missed deadline ``last + T``, not the time it
-  was emitted.
-* the error-burst rule keeps the key's error times of the last window and
-  emits each error that completes N errors within W, exactly once.
+``applyInPandasWithState`` keeps each key's open run (first and last arrival,
+heartbeats since the last alert). Rows of a micro-batch are sorted per key,
+every gap above the threshold closes a run at once, and the trailing run is
+closed by a processing-time timeout when the key stays silent: the detector's
+timer. The alert carries the missed deadline ``last + T``, not the time it
+was emitted.
 
 State is checkpointed with the query, so a restart neither repeats nor loses
 alerts. Rows of one key meet in one task per micro-batch; the batch size
@@ -32,9 +28,6 @@ from pulsewatch.functions import alerts as al
 RUN_STATE_SCHEMA = "first_ms long, last_ms long, count long"
 RUN_OUTPUT_SCHEMA = "key string, last_ms long, count long"
 
-BURST_STATE_SCHEMA = "times array<long>"
-BURST_OUTPUT_SCHEMA = "key string, topic_partition int, record_offset long, timestamp long, errors_in_window long"
-
 
 def _run_updater(threshold_ms: int, idle_timeout_ms: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -102,46 +95,4 @@ def detect_silences(
     )
 
 
-def _burst_updater(min_errors: int, window_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (k,) = key
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["timestamp", "topic_partition", "record_offset"], kind="mergesort")
-        past = np.array(state.get[0] if state.exists and state.get[0] is not None else [], dtype="int64")
-        new_t = pdf["timestamp"].to_numpy(dtype="int64")
-        all_t = np.sort(np.concatenate([past, new_t]))
-        # Errors in (t - W, t], ties included: rank of t (right side) minus rank of t - W.
-        hi = np.searchsorted(all_t, new_t, side="right")
-        lo = np.searchsorted(all_t, new_t - window_ms, side="right")
-        n = hi - lo
-        keep = n >= min_errors
-        horizon = all_t.max() - window_ms
-        state.update((all_t[all_t > horizon].tolist(),))
-        if keep.any():
-            out = pdf.loc[keep, ["topic_partition", "record_offset", "timestamp"]].copy()
-            out.insert(0, "key", k)
-            out["errors_in_window"] = n[keep]
-            yield out
-
-    return update
-
-
-def detect_error_bursts(errors: DataFrame, min_errors: int = 5, window_ms: int = 300_000) -> DataFrame:
-    """Streaming error bursts from a stream of errors (key, topic_partition, record_offset, timestamp).
-
-    State per key: the error times of the last ``window_ms`` before the
-    newest one. Each error is judged once, when it arrives, against the
-    errors seen so far.
-    """
-    return errors.select("key", "topic_partition", "record_offset", "timestamp").groupBy("key").applyInPandasWithState(
-        _burst_updater(min_errors, window_ms),
-        outputStructType=BURST_OUTPUT_SCHEMA,
-        stateStructType=BURST_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 session.ship_by_value(__name__)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pulsewatch.functions.timecols import utc_date
+from pulsewatch.plans import detection
 from pulsewatch.plans import tables as plan_tables
 from pulsewatch.sources import landing, tables
 from pulsewatch.streaming import jobs
@@ -24,6 +25,19 @@ def test_ingest_does_not_depend_on_files_or_order(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/bad").count() == spark.read.parquet(f"{tmp_path}/batch_bad").count()
 
 
+def test_error_bursts_do_not_depend_on_order(spark, sf01, tmp_path):
+    whole = landing.heartbeat_log(spark, sf01)
+    topic = f"{tmp_path}/in/{landing.HEARTBEAT_LOG}.parquet"
+    # Every window is torn apart: records of one offset parity land first, then the others, then the first again.
+    for odd in (1, 0, 1):
+        whole.where(f"record_offset % 2 = {odd}").coalesce(2).write.mode("append").parquet(topic)
+        jobs.error_burst_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+    want = detection.error_burst(spark, sf01)
+    got = jobs.latest_state(spark, f"{tmp_path}/out", jobs.BURST_ID, jobs.ERROR_SCHEMA + ", errors_in_window bigint")
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/batch=2").isEmpty()
+
+
 def test_impossible_dates_are_null(spark):
     df = spark.createDataFrame([(1_700_000_000_000_000_000,), (-(2**63),), (2**63 - 1,), (0,), (None,)], "ms long")
     assert [str(x[0]) for x in df.select(utc_date("ms")).collect()] == ["None", "None", "None", "1970-01-01", "None"]
