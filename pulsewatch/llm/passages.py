@@ -195,7 +195,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ``first_doc_id`` and ``first_line`` (the occurrence that stays, the same for
     a whole group) and ``removed``. Passages are paragraphs, which are lines of
     at least ``min_words`` words, and runs of 50 equal words or more inside
-    paragraphs that don't repeat as a whole. Documents without any have no
+    paragraphs that aren't removed as a whole. Documents without any have no
     rows; NULL ids sort first.
     """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "paragraph"))
@@ -213,7 +213,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     whole = placed.join(firsts, "group")
     columns = ["doc_id", "line", "from_word", "n_words", "first", "paragraph_key"]
     whole = store(whole.select(columns), "passages-found")
-    inside = shared_runs(texts, texts.select("paragraph_key", "place")).join(whole.select("paragraph_key").distinct(), "paragraph_key", "left_anti")
+    # Paragraphs that go as a whole can't hold the copy that stays; the first of each group is searched like any other.
+    staying = store(texts.join(whole.where(~place.eqNullSafe(F.col("first"))).select("paragraph_key", place.alias("place")), ["paragraph_key", "place"], "left_anti"), "passage-texts")
+    inside = shared_runs(staying, staying.select("paragraph_key", "place"))
     inside = inside.join(texts.select("paragraph_key", "place.*"), "paragraph_key").select(columns)
     return whole.unionByName(inside).select(
         "doc_id", "line", "from_word", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"),

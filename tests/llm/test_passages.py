@@ -44,6 +44,18 @@ def test_passage_inside_other_text(spark):
         assert 60 + 5 * i <= x.from_word and x.from_word + x.n_words <= 110 + 5 * i and x.n_words >= 40
 
 
+def test_first_copy_of_a_group_loses_passages_that_stood_earlier(spark):
+    r = random.Random(5)
+    prose = lambda n: " ".join(f"w{r.randrange(5000)}" for _ in range(n))
+    shared = prose(60)
+    repeated = f"{prose(70)} {shared} {prose(70)}"
+    texts = [f"{prose(90)} {shared} {prose(20)}", repeated, repeated]
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    whole = {(x.doc_id, x.first_doc_id, x.removed) for x in got if x.n_words == 200}
+    assert whole == {(1, 1, False), (2, 1, True)}
+    assert {(x.doc_id, x.first_doc_id, x.removed) for x in got if x.n_words < 200} == {(0, 0, False), (1, 0, True)}
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert passages.bands_for(0.8) == 14
