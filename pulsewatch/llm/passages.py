@@ -4,8 +4,8 @@ Long paragraphs are compared as sets of 5-word shingles. MinHash signatures are
 cut into bands; the number of bands follows from the similarity and recall
 asked for. Paragraphs that collide in a band are verified by exact Jaccard
 similarity, and connected components of the verified pairs decide what goes:
-the first occurrence stays, the others are removals. Runs of equal words inside
-paragraphs that differ otherwise are found by winnowed hashes.
+the first occurrence stays, the others are removals. Runs of equal words in
+text that differs otherwise are found by winnowed hashes, whatever its lines.
 """
 
 from __future__ import annotations
@@ -155,37 +155,66 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     return at, runs[at].view(np.int64)
 
 
-def shared_runs(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Runs of at least SHARED equal words inside texts that differ otherwise.
+def shared_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Runs of at least SHARED equal words that stand in two places, over line ends too.
 
-    Takes distinct (paragraph_key, paragraph) and the first place (doc_id, line)
-    of each key. Columns: ``paragraph_key``, ``from_word``, ``n_words`` and
-    ``first``, the place of the first text that holds the run.
+    Takes (row, doc_id, text) and the lines (row, line) that are removed as a
+    whole. A run that reaches into those counts as an earlier copy only for
+    places that lose the same words anyway. Columns: ``place``, ``from_word``,
+    ``n_words``, ``first`` (the earliest copy) and ``removed``, one row per line.
     """
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, bits = ["row", "starts", "ends", "at", "line", "last", "run", "lost"], np.int64(1) << np.arange(RUN)
         for b in batches:
-            made = [winnow(t) for t in b["paragraph"]]
-            yield pd.DataFrame({"paragraph_key": b["paragraph_key"].repeat([len(at) for at, _ in made]),
-                                "at": np.concatenate([at for at, _ in made] or [[]]).astype("int64"),
-                                "run": np.concatenate([run for _, run in made] or [[]]).astype("int64")})
-
-    runs = store(texts.select("paragraph_key", "paragraph").mapInPandas(choose, "paragraph_key long, at long, run long"), "passage-runs")
-    often = runs.groupBy("run").agg(F.min("paragraph_key").alias("low"), F.max("paragraph_key").alias("high")).where("low < high")
-    met = store(runs.join(often.select("run"), "run").join(places, "paragraph_key"), "passage-runs")
-    held = met.join(met.groupBy("run").agg(F.min("place").alias("first")), "run")
-    held = held.withColumn("again", F.col("first") < F.col("place"))
+            made = []
+            for row, text, gone in zip(b["row"], b["text"], b["gone"]):
+                at, run = winnow(text)
+                if not len(at):
+                    continue
+                ends = np.cumsum([len(x.split()) for x in text.encode("utf-8", "replace").split(b"\n")])
+                starts, lost = np.r_[0, ends[:-1]], np.zeros(len(at), np.int64)
+                if gone is not None:
+                    words = np.zeros(ends[-1], bool)
+                    for i in gone:
+                        words[starts[i] : ends[i]] = True
+                    ends[gone] = starts[gone]
+                    lost = np.lib.stride_tricks.sliding_window_view(words, RUN)[at] @ bits
+                stay = lost != bits.sum()
+                at, run, lost = at[stay], run[stay], lost[stay]
+                line, last = (np.searchsorted(starts, x, "right") - 1 for x in (at, at + RUN - 1))
+                made.append((row, starts, ends, at, line, last, run, lost))
+            yield pd.DataFrame(made, columns=names)
+
+    whole = docs.join(store(gone.groupBy("row").agg(F.collect_list("line").alias("gone")), "passage-lines"), "row", "left")
+    whole = tables.small_batches(whole).select("row", F.lower(F.coalesce("text", F.lit(""))).alias("text"), "gone")
+    kinds = "row long, starts array<long>, ends array<long>, at array<long>, line array<long>, last array<long>, run array<long>, lost array<long>"
+    chosen = store(whole.mapInPandas(choose, kinds), "passage-runs")
+    runs = chosen.select("row", F.explode(F.arrays_zip("at", "line", "last", "run", "lost")).alias("x")).select("row", "x.*")
+    spot = F.xxhash64("row", "line")
+    often = runs.groupBy("run").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high")
+    place = F.struct("doc_id", "row", F.col("line").cast("int").alias("line"))
+    met = runs.join(often.select("run"), "run").join(docs.select("row", "doc_id"), "row").withColumn("place", place)
+    met = store(met.drop("doc_id"), "passage-runs")
+    firsts = met.groupBy("run", "lost").agg(F.min("place").alias("place")).groupBy("run").agg(F.collect_list(F.struct("place", "lost")).alias("firsts"))
+    earlier = F.filter("firsts", lambda x: (x["place"] < F.col("place")) & (x["lost"].bitwiseAND(F.bitwise_not("lost")) == 0))
+    held = met.join(firsts, "run").withColumn("first", F.array_min(F.transform(earlier, lambda x: x["place"])))
+    held = held.select("row", "at", F.explode(F.sequence("line", "last")).alias("line"), F.coalesce("first", "place").alias("first"), F.col("first").isNotNull().alias("removed"))
+    # The part of each run in each of its lines.
+    lines = chosen.select("row", F.posexplode(F.arrays_zip("starts", "ends")).alias("line", "x")).select("row", F.col("line").cast("long").alias("line"), "x.*")
+    held = held.join(lines.where("starts < ends"), ["row", "line"])
+    held = held.withColumn("from", F.greatest("at", "starts") - F.col("starts")).withColumn("to", F.least(F.col("at") + RUN, "ends") - F.col("starts"))
     # Words of a run that stood earlier go; a first occurrence that overlaps one of those is not listed beside it.
-    gone, line = F.when(F.col("again"), F.col("at")), Window.partitionBy("paragraph_key")
-    before, after = F.last(gone, True).over(line.orderBy("at")), F.last(gone, True).over(line.orderBy(F.desc("at")))
-    near = F.coalesce(F.col("at") - before < RUN, F.lit(False)) | F.coalesce(after - F.col("at") < RUN, F.lit(False))
-    held = held.withColumn("near", near).where(F.col("again") | ~F.col("near"))
-    along = Window.partitionBy("paragraph_key", "again").orderBy("at")
-    starts = F.coalesce(F.col("at") - F.lag("at").over(along) > RUN, F.lit(True)).cast("int")
-    held = held.withColumn("starts", starts).withColumn("part", F.sum("starts").over(along))
-    return held.groupBy("paragraph_key", "again", "part").agg(
-        F.min("first").alias("first"), F.min("at").alias("from_word"), (F.max("at") - F.min("at") + RUN).alias("n_words")
-    ).drop("again", "part")
+    line = Window.partitionBy("row", "line")
+    before = F.max(F.when(F.col("removed"), F.col("to"))).over(line.orderBy("from"))
+    after = F.min(F.when(F.col("removed"), F.col("from"))).over(line.orderBy(F.desc("from")))
+    near = F.coalesce(before > F.col("from"), F.lit(False)) | F.coalesce(after < F.col("to"), F.lit(False))
+    held = held.withColumn("near", near).where(F.col("removed") | ~F.col("near"))
+    along = Window.partitionBy("row", "line", "removed").orderBy("from", "to")
+    reached = F.max("to").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    held = held.withColumn("starts", F.coalesce(F.col("from") > reached, F.lit(True)).cast("int")).withColumn("part", F.sum("starts").over(along))
+    found = held.groupBy("row", "line", "removed", "part").agg(F.min("first").alias("first"), F.min("from").alias("from_word"), (F.max("to") - F.min("from")).alias("n_words"))
+    return found.join(docs.select("row", "doc_id"), "row").select(place.alias("place"), "from_word", "n_words", "first", "removed")
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 30, similarity: float = 0.8) -> DataFrame:
@@ -194,32 +223,29 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Columns: ``doc_id``, ``line`` and ``from_word`` (both from 0), ``n_words``,
     ``first_doc_id`` and ``first_line`` (the occurrence that stays, the same for
     a whole group) and ``removed``. Passages are paragraphs, which are lines of
-    at least ``min_words`` words, and runs of 50 equal words or more inside
-    paragraphs that aren't removed as a whole. Documents without any have no
-    rows; NULL ids sort first.
+    at least ``min_words`` words, and runs of 50 equal words or more in the rest
+    of the text. Such a run may extend over lines of any length and has one row
+    for each. Documents without any have no rows; NULL ids sort first.
     """
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "paragraph"))
+    # Ids may repeat: each row has a number of its own, stored so that it stays the same.
+    docs = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "passage-documents")
+    lines = docs.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
     plain = F.trim(F.regexp_replace(F.lower("paragraph"), r"[\x09-\x0D\x20]+", " "))
     lines = lines.withColumn("paragraph", plain).withColumn("n_words", F.length("paragraph") - F.length(F.translate("paragraph", " ", "")) + 1)
-    lines = store(lines.where(F.col("n_words") >= min_words).withColumn("paragraph_key", F.xxhash64("paragraph")), "passages")
-    place = F.struct("doc_id", "line")
-    texts = lines.groupBy("paragraph_key").agg(F.min("paragraph").alias("paragraph"), F.min(place).alias("place"))
-    texts = store(texts, "passage-texts")
-    groups = similar_paragraphs(texts.drop("place"), similarity)
-    narrow = lines.select("doc_id", "line", F.lit(0).cast("long").alias("from_word"), F.col("n_words").cast("long").alias("n_words"), "paragraph_key")
+    lines = lines.where(F.col("n_words") >= min_words).withColumn("paragraph_key", F.xxhash64("paragraph"))
+    place = F.struct("doc_id", "row", "line")
+    texts = store(lines.groupBy("paragraph_key").agg(F.min("paragraph").alias("paragraph")), "passage-texts")
+    groups = similar_paragraphs(texts, similarity)
+    narrow = store(lines.select(place.alias("place"), F.col("n_words").cast("long").alias("n_words"), "paragraph_key"), "passages")
     placed = narrow.join(groups.withColumnRenamed("vertex", "paragraph_key"), "paragraph_key", "left")
     placed = placed.withColumn("group", F.coalesce("component", "paragraph_key"))
-    firsts = placed.groupBy("group").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    whole = placed.join(firsts, "group")
-    columns = ["doc_id", "line", "from_word", "n_words", "first", "paragraph_key"]
-    whole = store(whole.select(columns), "passages-found")
-    # Paragraphs that go as a whole can't hold the copy that stays; the first of each group is searched like any other.
-    staying = store(texts.join(whole.where(~place.eqNullSafe(F.col("first"))).select("paragraph_key", place.alias("place")), ["paragraph_key", "place"], "left_anti"), "passage-texts")
-    inside = shared_runs(staying, staying.select("paragraph_key", "place"))
-    inside = inside.join(texts.select("paragraph_key", "place.*"), "paragraph_key").select(columns)
+    firsts = placed.groupBy("group").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    whole = placed.join(firsts, "group").withColumn("removed", F.col("place") != F.col("first"))
+    columns = ["place", "from_word", "n_words", "first", "removed"]
+    whole = store(whole.withColumn("from_word", F.lit(0).cast("long")).select(columns), "passages-found")
+    inside = shared_runs(docs, whole.where("removed").select("place.row", "place.line"))
     return whole.unionByName(inside).select(
-        "doc_id", "line", "from_word", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"),
-        (~place.eqNullSafe(F.col("first"))).alias("removed"),
+        "place.doc_id", "place.line", "from_word", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "removed"
     )
 
 

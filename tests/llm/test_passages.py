@@ -56,6 +56,23 @@ def test_first_copy_of_a_group_loses_passages_that_stood_earlier(spark):
     assert {(x.doc_id, x.first_doc_id, x.removed) for x in got if x.n_words < 200} == {(0, 0, False), (1, 0, True)}
 
 
+def test_passage_over_short_lines(spark):
+    r = random.Random(8)
+    prose = lambda n: [f"w{r.randrange(5000)}" for _ in range(n)]
+    shared, texts = prose(64), []
+    for i, sizes in enumerate([(7, 25, 25, 3, 4), (20, 20, 24), (64,)]):
+        cut = [" ".join(shared[sum(sizes[:k]) : sum(sizes[: k + 1])]) for k in range(len(sizes))]
+        texts.append("\n\n".join([" ".join(prose(12 + i)), *cut, " ".join(prose(9))]))
+    docs = [(None, texts[0]), (5, texts[1]), (5, texts[2])]
+    found = {}
+    for x in passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        assert x.removed == (x.doc_id is not None) and x.first_doc_id is None
+        words = texts[0 if x.doc_id is None else 2 if x.n_words > 24 else 1].split("\n")[x.line].split()
+        assert set(words[x.from_word :][: x.n_words]) <= set(shared)
+        found[x.doc_id] = found.get(x.doc_id, 0) + x.n_words
+    assert 44 <= found[None] <= 64 and 88 <= found[5] <= 128
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert passages.bands_for(0.8) == 14
