@@ -1,39 +1,31 @@
-"""Benchmark decontamination: SimHash of item-sized windows, Hamming blocks, exact similarity.
-
-Every document is covered by windows as long as the benchmark items, one
-window starting at every fourth word. Each window gets a 42-bit SimHash of its
-words. An item is hashed at the four alignments a window can have inside it,
-so a passage copied anywhere into a document always has a window of equal
-words. Fingerprints are compared through a multi-index: cut into one block
-more than the radius, two fingerprints within the radius agree in at least one
-block. The few windows found are then compared with their item word by word:
-weighted Jaccard similarity of the 5-word shingles, repeats counted.
-
-All of it is DataFrame expressions. To count 42 bits over many windows, each
-word adds its bits to six 64-bit integers of seven 9-bit counters; windows
-are differences of running totals. Arrays are exploded with the outer variants,
-which never find an empty array here: for the plain ones Spark adds a filter on
-the array's size and computes the whole array a second time for it.
+"""Benchmark decontamination: rare shingles choose the items to look for, then every place is compared exactly.
+
+An item and a place in a document are compared as bags of 5-word shingles, by
+weighted Jaccard similarity. A place that is similar enough lacks only a known
+share of the item's shingles, so it has at least one of any larger choice. The
+choice are those that fewest documents hold; an item is compared only with
+documents that hold one. No similar place is lost by this, wherever it was edited.
+
+For an item, each equal shingle in a document counts for the places that begin
+in one interval: up to the shingle itself, and after the last place that has
+enough others of its kind. The number of intervals over a place is what it
+shares with the item, so one running sum compares all places of a document.
+
+All of it is DataFrame expressions. Documents are exploded with the outer
+variant: for the plain one Spark adds a filter on the array's size and computes
+the whole array a second time for it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.llm import tables
 from pulsewatch.session import store
 
-STEP = 4  # words between window starts
-SEGMENT = 64  # steps of text handled as one row, so that long texts are spread out
 SHINGLE = 5
-PLANES = 6
-FIELD = sum(1 << 9 * f for f in range(7))  # the lowest bit of each 9-bit counter
-RADIUS = 3
-SIZES = [1, 2, 3, 4, 5, 7, 9, 12, 16, 21, 28, 37, 49]  # window lengths in steps; at most 49 * 4 words fit the counters
+LEAST_WORDS = 7
 
 
 def word_hashes(text: Column) -> Column:
@@ -42,118 +34,61 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _step_totals(words: str) -> Column:
-    """Counters of each step of four words, six integers a step."""
-    bit = lambda w, p: F.shiftrightunsigned(w, p).bitwiseAND(F.lit(FIELD))
-    word = lambda i, k: F.coalesce(F.get(words, i + k), F.lit(0).cast("long"))
-    counters = lambda x: F.struct(*[reduce(add, [bit(x[f"w{k}"], p) for k in range(STEP)]).alias(f"p{p}") for p in range(PLANES)])
-    steps = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STEP)),
-        lambda i: F.struct(*[word(i, k).alias(f"w{k}") for k in range(STEP)]),
-    )
-    return F.transform(steps, counters)
-
-
-def _running(totals: str) -> Column:
-    """Totals before each step, and after the last."""
-    zero = F.struct(*[F.lit(0).cast("long").alias(f"p{p}") for p in range(PLANES)])
-    more = lambda last, x: F.struct(*[(last[f"p{p}"] + x[f"p{p}"]).alias(f"p{p}") for p in range(PLANES)])
-    return F.aggregate(totals, F.array(zero), lambda a, x: F.array_append(a, more(F.element_at(a, -1), x)))
-
-
-def _majority(before: Column, after: Column, steps: Column) -> Column:
-    """Fingerprint of the words between two running totals: a bit is set if over half the words have it."""
-    over = (F.lit(255) - F.lit(STEP // 2) * steps).cast("long") * F.lit(FIELD)  # lifts counts above the half to 256
-    top = lambda p: F.shiftrightunsigned((after[f"p{p}"] - before[f"p{p}"] + over).bitwiseAND(F.lit(FIELD << 8)), 8)
-    found = top(0)
-    for p in range(1, PLANES):
-        found = found.bitwiseOR(F.shiftleft(top(p), p))
-    return F.coalesce(found, F.lit(0).cast("long"))
-
-
-def _blocks(fp: str, steps: str, radius: int) -> Column:
-    """Index keys: the fingerprint cut into radius + 1 blocks, each with its number and the window length."""
-    width = -(-63 // (radius + 1))
-    part = lambda b: F.shiftrightunsigned(fp, b * width).bitwiseAND(F.lit((1 << width) - 1))
-    return F.array(*[(part(b) * F.lit(radius + 1) + F.lit(b)) * F.lit(64) + F.col(steps) for b in range(radius + 1)])
-
-
-def windows_of_items(items: DataFrame) -> DataFrame:
-    """(item, n, steps, offset, fp): each benchmark item's fingerprint at each alignment.
-
-    ``items`` has the item and its word hashes ``words``. The window is the
-    longest of SIZES that lies inside the item at every alignment.
-    """
-    n = F.size("words")
-    size = F.array_max(F.filter(F.array(*map(F.lit, SIZES)), lambda s: s * STEP + STEP - 1 <= n))
-    sized = items.select("item", n.alias("n"), size.alias("steps"), "words").where(F.col("steps").isNotNull())
-    at = sized.select("*", F.explode_outer(F.array(*map(F.lit, range(STEP)))).alias("offset"))
-    at = at.withColumn("words", F.slice("words", F.col("offset") + 1, F.col("steps") * STEP))
-    totals = at.withColumn("t", _step_totals("words")).withColumn("r", _running("t"))
-    fp = _majority(F.element_at("r", 1), F.element_at("r", -1), F.col("steps"))
-    return totals.select("item", "n", "steps", "offset", fp.alias("fp"))
-
-
 def _shingles(words: str) -> Column:
-    """Digests of the 5-word shingles."""
-    n = F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1))
-    return F.transform(F.sequence(F.lit(1), n), lambda i: F.xxhash64(F.slice(words, i, F.lit(SHINGLE))))
+    """Digests of the 5-word shingles, none for a shorter text."""
+    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(0)))
+    return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, SHINGLE)]))
 
 
-def _numbered(shingles: str) -> Column:
-    """Each shingle told apart from its earlier repeats, so that sets of them intersect as bags."""
-    earlier = lambda x, i: F.size(F.filter(F.slice(shingles, F.lit(1), i), lambda y: y == x))
-    return F.transform(shingles, lambda x, i: F.xxhash64(x, earlier(x, i)))
+def _rarest(items: DataFrame, hits: DataFrame, min_similarity: float) -> DataFrame:
+    """(key, shingle): of each item, the shingles of which every similar place has one, if any document does."""
+    spread = hits.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))
+    order = Window.partitionBy("key").orderBy(F.coalesce("docs", F.lit(0)), "shingle")
+    before = F.coalesce(F.sum("times").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = items.join(spread, "shingle", "left").withColumn("before", before)
+    spare = F.col("n") - F.ceil(F.col("n") * min_similarity - 1e-6)
+    return ranked.where((F.col("before") <= spare) & F.col("docs").isNotNull()).select("key", "shingle")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                  item_text: str = "text", min_similarity: float = 0.8, radius: int = RADIUS) -> DataFrame:
+                  item_text: str = "text", min_similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, first_word, similarity): benchmark items that stand in a document, with their best place.
 
-    Searches whole texts, NULL texts as empty. ``first_word`` counts the
+    Searches whole texts, NULL texts as empty. A place is as long as the item,
+    and ``first_word``, where its first shared words begin, counts the
     document's words from 0. Items of under 7 words are too short to tell a
     copy from common speech and are never reported; equal items and repeated
-    documents are each reported. Every window within ``radius`` bits of an
-    item is compared with it exactly.
+    documents are each reported.
     """
     items = benchmark.select(F.col(item_id).alias("item"), word_hashes(F.col(item_text)).alias("words"))
-    items = store(items.where(F.size("words") >= 2 * STEP - 1).distinct(), "benchmark-items")
+    items = items.where(F.size("words") >= LEAST_WORDS).select("item", F.xxhash64("item", "words").alias("key"), _shingles("words").alias("s")).distinct()
+    items = items.select("item", "key", F.size("s").alias("n"), F.explode("s").alias("shingle"))
     # Stored tables have a known size: Spark broadcasts them only while they are small.
-    index = windows_of_items(items).select("*", F.explode_outer(_blocks("fp", "steps", radius)).alias("key"))
-    index = store(index, "benchmark-index")
-    bounds = index.agg(F.collect_set("steps").alias("steps"), F.max("n").alias("n")).first()
-    margin = (bounds["n"] or 0) // STEP + 2
-
-    # A step of padding in front: an item may begin up to three words before its first window.
-    padded = F.concat(F.array_repeat(F.lit(0).cast("long"), STEP), word_hashes(F.col(text)))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), padded.alias("w"))
-    parts = F.sequence(F.lit(0), F.floor((F.size("w") - 1) / (SEGMENT * STEP)).cast("int"))
-    rows = rows.select("doc_id", "w", F.explode_outer(parts).alias("part"))
-    piece = F.slice("w", F.col("part") * (SEGMENT * STEP) + 1, F.lit((SEGMENT + margin) * STEP))
-    rows = rows.select("doc_id", "part", piece.alias("words"))
-    rows = rows.withColumn("t", _step_totals("words"))
-    # Never NULL, so that no filter on it is pushed down, which would compute it twice.
-    rows = rows.select("doc_id", "part", "words", F.coalesce(_running("t"), F.array()).alias("r"))
-
-    sizes = F.array(*map(F.lit, sorted(bounds["steps"]))).cast("array<int>")
-    rows = rows.select("*", F.posexplode_outer("r").alias("at", "before")).where(F.col("at").between(1, SEGMENT))
-    rows = rows.select("*", F.explode_outer(sizes).alias("steps")).withColumn("after", F.get("r", F.col("at") + F.col("steps")))
-    rows = rows.where(F.col("after").isNotNull())
-    rows = rows.select("doc_id", "part", "words", "at", "steps", _majority(F.col("before"), F.col("after"), F.col("steps")).alias("fp"))
-    rows = rows.select("*", F.explode_outer(_blocks("fp", "steps", radius)).alias("key"))
-    i = index.select("item", "n", "offset", "key", F.col("fp").alias("i_fp"))
-    near = F.bit_count(F.col("fp").bitwiseXOR(F.col("i_fp"))) <= radius
-    first = F.col("at") * STEP - F.col("offset")
-    hits = rows.join(i, (rows["key"] == i["key"]) & near).select(
-        "doc_id", "item", (F.col("part") * (SEGMENT * STEP) + first - STEP).alias("first_word"), F.slice("words", first + 1, F.col("n")).alias("found")
+    items = store(items.groupBy("item", "key", "n", "shingle").agg(F.count(F.lit(1)).cast("int").alias("times")), "benchmark-items")
+    known = store(items.select("shingle").distinct(), "benchmark-shingles")
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
+    rows = rows.select("row", "doc_id", (F.size("words") - (SHINGLE - 1)).alias("size"), _shingles("words").alias("s"))
+    hits = rows.select("row", "doc_id", "size", F.posexplode_outer("s").alias("at", "shingle")).join(known, "shingle")
+    hits = store(hits.groupBy("row", "doc_id", "size", "shingle").agg(F.sort_array(F.collect_list("at")).alias("places")), "benchmark-hits")
+
+    pairs = hits.select("row", "shingle").join(_rarest(items, hits, min_similarity), "shingle").select("row", "key").distinct()
+    both = pairs.join(items, "key").join(hits, ["row", "shingle"])
+    # Of equal shingles, a place counts only as many as the item has.
+    since = F.transform("places", lambda at, i: F.struct(at.alias("at"), F.when(i >= F.col("times"), F.get("places", i - F.col("times"))).alias("back")))
+    both = both.select("row", "doc_id", "size", "item", "key", "n", F.explode(since).alias("x")).select("*", "x.*")
+    begin = F.greatest(F.col("back") + 1, F.col("at") - F.col("n") + 1, F.lit(0))
+    change = lambda at, by: F.struct(at.alias("first_word"), F.lit(by).alias("by"))
+    changes = F.array(change(begin, 1), change(F.col("at"), 0), change(F.col("at") + 1, -1))
+    places = both.select("row", "doc_id", "size", "item", "key", "n", F.explode(changes).alias("x")).select("*", "x.*")
+    shared = F.sum("by").over(Window.partitionBy("row", "key").orderBy("first_word"))
+    # The best place begins with a shared shingle: moved there from any earlier word, a place loses nothing.
+    places = places.withColumn("shared", shared).where("by = 0")
+    similarity = F.col("shared") / (F.least("n", F.col("size") - F.col("first_word")) + F.col("n") - F.col("shared"))
+    best = places.groupBy("row", "doc_id", "item").agg(F.max(F.struct(similarity.alias("s"), (-F.col("first_word")).alias("f"))).alias("x"))
+    return best.where(F.col("x.s") >= min_similarity).select(
+        "doc_id", F.col("item").alias("item_id"), (-F.col("x.f")).cast("long").alias("first_word"), F.col("x.s").alias("similarity")
     )
-    checked = hits.join(items, "item").select("doc_id", "item", "first_word", _shingles("found").alias("a"), _shingles("words").alias("b"))
-    checked = checked.select("doc_id", "item", "first_word", _numbered("a").alias("a"), _numbered("b").alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    similarity = both / (F.size("a") + F.size("b") - both)
-    best = checked.select("doc_id", "item", F.struct(similarity.alias("s"), (-F.col("first_word")).alias("f")).alias("x"))
-    best = best.groupBy("doc_id", "item").agg(F.max("x").alias("x")).where(F.col("x.s") >= min_similarity)
-    return best.select("doc_id", F.col("item").alias("item_id"), (-F.col("x.f")).cast("long").alias("first_word"), F.col("x.s").alias("similarity"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,24 @@ def test_edited_copies_count_by_similarity(spark):
     assert {x.doc_id for x in got.collect()} == {1, 2}
 
 
+def test_items_edited_anywhere_are_found(spark):
+    r = random.Random(3)
+    prose = lambda n: [f"w{r.randrange(3000)}" for _ in range(n)]
+    items, docs, expected = [prose(r.randrange(50, 101)) for _ in range(60)], [], {}
+    for i, item in enumerate(items):
+        for edit in ([], ["new"], ["new", "words"]):  # a word that is missing, changed, or became two
+            at = r.randrange(len(item))
+            text = prose(30) + item[:at] + edit + item[at + 1 :] + prose(30)
+            best = max(similarity(text[k : k + len(item)], item) for k in range(len(text) - len(item) + 1))
+            if best >= 0.8:
+                expected[len(docs), i] = best
+            docs.append((len(docs), " ".join(text)))
+    b = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {(x.doc_id, x.item_id): x.similarity for x in decontaminate.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), b).collect()}
+    assert len(expected) > 150 and set(got) == set(expected)
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
