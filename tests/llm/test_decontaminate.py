@@ -71,6 +71,16 @@ def test_items_edited_anywhere_are_found(spark):
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
 
 
+def test_long_items_and_documents_of_one_word(spark):
+    r = random.Random(2)
+    prose = lambda n: [f"w{r.randrange(3000)}" for _ in range(n)]
+    items = {1: prose(2000), 2: prose(300), 3: ["again"] * 250}
+    docs = {1: prose(700) + items[1] + prose(2500), 2: ["again"] * 5000, 3: prose(10) + items[2][:290]}
+    made = lambda x, kind: spark.createDataFrame([(i, " ".join(w)) for i, w in x.items()], kind)
+    got = decontaminate.find_passages(made(docs, "doc_id long, text string"), made(items, "item_id long, text string")).collect()
+    assert {(x.doc_id, x.item_id, x.first_word) for x in got} == {(1, 1, 700), (2, 3, 0), (3, 2, 10)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
