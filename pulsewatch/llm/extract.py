@@ -1,8 +1,8 @@
 """Main text of web pages by consensus: pages of one host agree on where their text stands.
 
 Each page's containers are scored by the text they hold outside links. The best
-one votes, under its generalised path of tags and classes, and the path with
-the most votes becomes the host's. All pages of the host are then extracted
+one, or the one around it that holds clearly more, votes under its generalised
+path of tags and classes, and the path with the most votes becomes the host's. All pages of the host are then extracted
 along that path; a page that lacks it falls back on its own best container.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.llm import tables
@@ -32,6 +32,7 @@ DROPPED_WORDS = set(
     "menu modal nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+MORE = 0.1  # the share of text by which a container must exceed one inside it to take its place
 KEPT_TAGS = {"html", "body", "main", "article"}  # classes of these describe the page, not a part of it
 CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -44,6 +45,7 @@ class Page(HTMLParser):
         self.stack: list[tuple[str, str, bool]] = []  # tag, path, dropped
         self.blocks: list[tuple[str, str]] = []  # path, text
         self.scores: dict[str, float] = defaultdict(float)
+        self.own: dict[str, int] = defaultdict(int)
         self.parts: list[str] = []
         self.at = ""
         # A tag cut off by the end of the page is not text.
@@ -102,15 +104,22 @@ class Page(HTMLParser):
         self.parts.append(data)
         if not any(tag == "a" for tag, _, _ in self.stack[-4:]):
             n = len(data.strip())
+            self.own[path] += n
             self.scores[path] += n
             self.scores[path.rpartition("/")[0]] += n / 2
 
     def best(self) -> tuple[str, float]:
-        """The container with the most text of its own, or the article or main part that it lies in."""
+        """The container with the most text of its own, or the article, main part or fuller container that it lies in."""
         path, score = max(self.scores.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
         for kind in ("article", "main"):
             if found := re.match(rf"(.*?/{kind}\b[^/]*)", path):
                 return found[1], score
+        held = lambda p: sum(n for at, n in self.own.items() if at == p or at.startswith(f"{p}/"))
+        above, most = path.rpartition("/")[0], held(path)
+        while above:
+            if (n := held(above)) > most * (1 + MORE):
+                path, most, score = above, n, float(n)
+            above = above.rpartition("/")[0]
         return path, score
 
     def text(self, path: str | None) -> str:
@@ -120,7 +129,11 @@ class Page(HTMLParser):
 
 
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(_host, _path): the container path that most text of a host's pages votes for."""
+    """(_host, _path): the container path that most text of a host's pages votes for.
+
+    A container around it that a good share votes for as well takes its place:
+    those pages have text in other parts of it.
+    """
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -129,7 +142,10 @@ def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
     cut = tables.small_batches(pages).select(_host(url), F.col(html).alias("_html"))
     votes = cut.mapInPandas(vote, "_host string, _path string, score double").groupBy("_host", "_path").agg(F.sum("score").alias("score"))
-    return votes.groupBy("_host").agg(F.max_by("_path", F.struct("score", "_path")).alias("_path"))
+    votes = votes.withColumn("top", F.max(F.struct("score", "_path")).over(Window.partitionBy("_host")))
+    around = F.startswith("top._path", F.concat("_path", F.lit("/"))) & (F.col("_path") != "") & (F.col("score") >= F.col("top.score") * MORE)
+    votes = votes.where(around | (F.col("_path") == F.col("top._path")))
+    return votes.groupBy("_host").agg(F.min_by("_path", F.length("_path")).alias("_path"))
 
 
 def _host(url: str):

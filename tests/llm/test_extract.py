@@ -36,3 +36,15 @@ def test_host_outvotes_a_page(spark):
     rows = [page(i, "Long story. " * 30, "n") for i in range(5)] + [page(9, "Short.", "Notes on this. " * 9)]
     got = {x.page_id: x.text for x in extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[9] == "Short."
+
+
+def test_text_in_several_containers(spark):
+    """Pages without an article have their text in parts of different classes; some pages have only one."""
+    part = lambda name, n: f"<div class='{name}'><p>{' '.join(f'{name}{i}' for i in range(n))}</p></div>"
+    page = lambda *parts: f"<html><body><div class='menu'>Home</div><div class='post'>{''.join(parts)}</div><div class='legal'>All rights</div></body></html>"
+    full, short = page(part("intro", 60), "<div class='in'>" + part("text", 90) + "</div>", part("end", 50)), page(part("text", 90))
+    rows = [(i, "http://a.example/x", full if i < 2 else short) for i in range(6)]
+    got = {x.page_id: x.text for x in extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    assert all(got[i].split() == words("intro", 60) + words("text", 90) + words("end", 50) for i in (0, 1))
+    assert all(got[i].split() == words("text", 90) for i in range(2, 6))
