@@ -1,7 +1,7 @@
 """Secret scans: candidates by pattern, false positives removed by a random forest.
 
-Long strings without spaces are candidates. Most are harmless: checksums,
-identifiers, paths, long words. A random forest trained on labelled findings
+Long strings without spaces are candidates, and so is whatever is assigned to
+the name of a credential. Most are harmless: checksums, identifiers, paths, long words. A random forest trained on labelled findings
 tells them apart by length, changes between kinds of characters, words inside,
 path signs and the words before.
 """
@@ -25,9 +25,12 @@ from pulsewatch.session import ship_by_value, store
 
 ship_by_value(__name__)
 
-CANDIDATE = re.compile(r"(?=[A-Za-z_+/.-]{0,60}[0-9])[A-Za-z0-9_+/.-]{16,}={0,2}")
+CANDIDATE = re.compile(r"[A-Za-z0-9_+/.!@$%~-]{16,}={0,2}")
+ASSIGNED = re.compile(r"[=:]+>?\s*[\"']?(?=([^\s\"']+))")
 NEAR = 40  # characters before a candidate that are looked at
 CREDENTIAL = "token secret password passwd pwd key apikey auth bearer credential credentials private access".split()
+NAMED = re.compile(rf"(?:{'|'.join(CREDENTIAL)})[\w-]*[\"'\]]*\s*\Z", re.IGNORECASE)
+SERVICE = re.compile(r"A[KS]IA[A-Z2-7]{16}\b|gh[a-z]_|sk-")  # how keys of common services begin
 HARMLESS = "commit sha sha1 sha256 md5 checksum hash digest uuid id version revision etag build file path image see url ref example".split()
 DICTIONARY = (
     "about after also api app build class code com config content data default demo doc example file first from get home html http "
@@ -35,7 +38,7 @@ DICTIONARY = (
     "sample server service set share site src static system table temp test text that the this time type update user util value version "
     "view web with world your"
 ).split()
-FEATURES = ["length", "digits", "changes", "distinct", "dictionary", "path_signs", "after_path", "assigned", "credential", "harmless"]
+FEATURES = ["length", "digits", "changes", "distinct", "dictionary", "path_signs", "after_path", "assigned", "credential", "harmless", "service", "upper", "signs"]
 
 
 def features(before: str, found: str) -> list[float]:
@@ -55,9 +58,18 @@ def features(before: str, found: str) -> list[float]:
         float(bool(re.search(r"[=:]\s*[\"']?$", before))),
         float(any(w in CREDENTIAL for w in words)),
         float(any(w in HARMLESS for w in words)),
+        float(bool(SERVICE.match(found))),
+        sum(k == "u" for k in kinds) / n,
+        sum(k == "s" for k in kinds) / n,
     ]
 
 
+def candidates(text: str) -> list[tuple[int, str]]:
+    """Start and string of all that may be a secret; one may lie inside another."""
+    found = {(m.start(), m[0]) for m in CANDIDATE.finditer(text)}
+    return sorted(found | {(m.start(1), m[1]) for m in ASSIGNED.finditer(text) if NAMED.search(text, max(0, m.start() - NEAR), m.start())})
+
+
 def labelled_findings(n: int = 4000, seed: int = 0) -> list[tuple[str, str, int]]:
     """(text before, candidate, 1 if a secret): a starting set, to be replaced by reviewed findings.
 
@@ -67,15 +79,23 @@ def labelled_findings(n: int = 4000, seed: int = 0) -> list[tuple[str, str, int]
     chars = lambda k, among="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789": "".join(r.choice(among) for _ in range(k))
     hexed = lambda k: chars(k, "0123456789abcdef") if r.random() < 0.8 else chars(k, "0123456789ABCDEF")
     words = lambda k, sep: sep.join(r.choice(DICTIONARY) for _ in range(k))
+    syllables = lambda k: "".join(r.choice("bcdfghklmnprstvw") + r.choice("aeiou") + r.choice(["", "", "n", "r", "s"]) for _ in range(k))
+    spoken = lambda k, sep: sep.join(syllables(r.randrange(1, 5)) for _ in range(k))
+    password = lambda: chars(r.randrange(8, 16), "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789!@$%~:#&*")
     secrets = [
         lambda: hexed(r.choice([32, 40, 64])), lambda: chars(r.randrange(20, 60)), lambda: "AKIA" + chars(16, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
         lambda: "ghp_" + chars(36), lambda: "sk-" + chars(48), lambda: base64.b64encode(r.randbytes(r.randrange(16, 50))).decode(),
+        password, lambda: syllables(r.randrange(2, 4)) + r.choice("!@$%_-") * r.randrange(2) + str(r.randrange(10, 9999)) + r.choice(["", "!", "$"]),
     ]
     others = [
         lambda: ("commit ", hexed(40)), lambda: ("md5: ", hexed(32)), lambda: ("id = ", str(uuid.UUID(int=r.getrandbits(128)))),
         lambda: ("/", words(4, "/") + str(r.randrange(99))), lambda: (r.choice(["", "see ", "key "]), words(4, "_") + str(r.randrange(99))),
         lambda: ("https:/", "/" + words(3, ".") + "/" + chars(12)), lambda: ("", str(r.randrange(10**15, 10**20))),
         lambda: ("api key = ", "your-" + words(2, "-") + "-key-1234"), lambda: ("token: ", r.choice("x0") * 20 + "1234"), lambda: ("version ", "1.2.3-" + words(2, ".") + ".20250301"),
+        lambda: (r.choice(["", "see ", "key "]), syllables(r.randrange(7, 20))), lambda: (r.choice(["", "/", "https:/"]), spoken(r.randrange(4, 9), r.choice("/-_."))),
+        lambda: ("", spoken(2, ".") + "@" + spoken(2, ".") + ".com"), lambda: ("", r.choice("-_.~!/+") * r.randrange(16, 80)),
+        lambda: (r.choice(CREDENTIAL) + r.choice([": ", " = ", "="]), r.choice([syllables(r.randrange(1, 5)), r.choice(DICTIONARY), str(r.randrange(99))]) + r.choice(["", ".", ",", ";"])),
+        lambda: ("", spoken(4, r.choice("/-_.")).upper()),
     ]
     rows = []
     for i in range(n):
@@ -99,7 +119,7 @@ def train(spark: SparkSession, findings: list[tuple[str, str, int]], trees: int
 def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, key: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
     """(key, start, length, score, digest): one row per secret in the text; the secret itself isn't returned.
 
-    ``start`` counts characters from 0. NULL texts have no secrets; repeated
+    ``start`` counts characters from 0. If a part of a secret is one by itself, both have a row. NULL texts have no secrets; repeated
     rows are reported each time.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -107,8 +127,8 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, key: s
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = [
-                (k, m.start(), len(m[0]), features(t[max(0, m.start() - NEAR) : m.start()], m[0]), m[0])
-                for k, t in zip(b["key"].astype("object"), b["text"]) if t for m in CANDIDATE.finditer(t)
+                (k, at, len(found), features(t[max(0, at - NEAR) : at], found), found)
+                for k, t in zip(b["key"].astype("object"), b["text"]) if t for at, found in candidates(t)
             ]
             yield pd.DataFrame(rows, columns=["key", "start", "length", "x", "found"])
 
@@ -127,6 +147,10 @@ def redact(docs: DataFrame, model: RandomForestClassificationModel, text: str =
     # From the last to the first, so that earlier places stay valid. Few texts have any: a stored table's size tells Spark whether to broadcast.
     places = found.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("start", "length")), False).alias("_places"))
     cut = lambda t, p: F.concat(F.substring(t, F.lit(1), p["start"].cast("int")), F.lit(mark), F.substring(t, (p["start"] + p["length"] + 1).cast("int"), F.length(t)))
+    # A secret inside another goes with it.
+    end = lambda p: p["start"] + p["length"]
+    around = lambda p: F.exists("_places", lambda q: (q["start"] <= p["start"]) & (end(q) >= end(p)) & (q["length"] > p["length"]))
+    places = places.withColumn("_places", F.filter("_places", lambda p: ~around(p)))
     joined = keyed.join(store(places, "secrets"), "_key", "left")
     clean = F.when(F.col("_places").isNull(), F.col(text)).otherwise(F.aggregate("_places", F.col(text), cut))
     return joined.withColumn(text, clean).select(*docs.columns)
