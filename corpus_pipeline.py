@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pulsewatch.llm import decontaminate, pieces, quality, secrets, simhash, tables
 from pulsewatch.session import store
 
+ROW = "_row"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
@@ -16,12 +18,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of every group of near-duplicates."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    groups = store(groups.join(rows.select(ROW, "doc_id"), ROW), "pipeline-groups")
+    firsts = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW].alias(ROW))
+    return _without(rows, groups.join(firsts, ROW, "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
-    return _without(docs, decontaminate.find_passages(docs, tables.read(spark, tables_dir, "benchmark")))
+    rows = _numbered(docs)
+    found = decontaminate.find_passages(rows, tables.read(spark, tables_dir, "benchmark"), ROW)
+    return _without(rows, found.select(F.col("doc_id").alias(ROW)))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,9 +43,14 @@ def cut_into_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return pieces.encode(docs).drop("text")
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, as ids may be NULL or repeat; stored, so that it stays the same."""
+    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline-rows")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
     # Stored, the list has a known size: Spark broadcasts it only while it is small.
-    return docs.join(store(found.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(store(found.select(ROW).distinct(), "dropped"), ROW, "left_anti").drop(ROW)
 
 
 STAGES = [

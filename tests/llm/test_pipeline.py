@@ -28,6 +28,21 @@ def test_known_documents(spark, tmp_path):
     assert got[108] == texts[108].replace(TOKEN, "[secret]")
 
 
+def test_rows_are_dropped_one_by_one(spark, tmp_path):
+    """Ids that are NULL or repeat neither save a row nor drop another."""
+    r = random.Random(5)
+    prose = lambda n: " ".join(f"word{r.randrange(9999)}" for _ in range(n))
+    item, copied, twice, clean = prose(40), prose(200), prose(200), prose(100)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    made = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    docs = made([(None, copied), (None, copied), (3, copied), (4, twice), (4, twice), (4, clean)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept)) == sorted([(3, copied), (4, twice), (4, clean)])
+    docs = made([(None, prose(50) + " " + item), (None, copied), (4, item + " " + prose(50)), (4, clean)])
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert {tuple(x) for x in kept} == {(None, copied), (4, clean)} and len(kept) == 2
+
+
 def test_stages_take_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
