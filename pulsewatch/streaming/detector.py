@@ -1,15 +1,15 @@
 """The silence detector on a stream.
 
 ``applyInPandasWithState`` keeps each key's open run (first and last arrival,
-heartbeats since the last alert). Rows of a micro-batch are sorted per key,
-every gap above the threshold closes a run at once, and the trailing run is
+heartbeats since the last alert). Rows of a micro-batch are first reduced to
+runs per key and time bucket, in parallel even for one hot key. The runs of a key are merged, every gap above the threshold closes a run at once, and the trailing run is
 closed by a processing-time timeout when the key stays silent: the detector's
 timer. The alert carries the missed deadline ``last + T``, not the time it
 was emitted.
 
 State is checkpointed with the query, so a restart neither repeats nor loses
-alerts. Rows of one key meet in one task per micro-batch; the batch size
-(``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``) bounds that work.
+alerts. Only the runs of one key meet in one task per micro-batch: about one
+for each bucket and each silence.
 """
 
 from __future__ import annotations
@@ -24,11 +24,34 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsewatch import session
 from pulsewatch.functions import alerts as al
+from pulsewatch.operators.sessions import DEFAULT_BUCKET_MS
 
 RUN_STATE_SCHEMA = "first_ms long, last_ms long, count long"
 RUN_OUTPUT_SCHEMA = "key string, last_ms long, count long"
 
 
+def bucket_runs(beats: DataFrame, threshold_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Runs (key, first_ms, last_ms, count) of heartbeats (key, ms) within each time bucket; works on streams too.
+
+    Runs of neighbouring buckets that lie in one task are already joined.
+    """
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"key": pd.Series(dtype="object"), "ms": pd.Series(dtype="int64")}), *batches])
+        if rows.empty:
+            return
+        codes, keys = pd.factorize(rows["key"], use_na_sentinel=False)
+        ms = rows["ms"].to_numpy(dtype="int64")
+        order = np.lexsort((ms, codes))
+        codes, ms = codes[order], ms[order]
+        starts = np.r_[0, np.flatnonzero((np.diff(codes) != 0) | (np.diff(ms) > threshold_ms)) + 1]
+        ends = np.r_[starts[1:], len(ms)]
+        yield pd.DataFrame({"key": keys[codes[starts]], "first_ms": ms[starts], "last_ms": ms[ends - 1], "count": ends - starts})
+
+    dealt = beats.select("key", "ms").repartition("key", F.floor(F.col("ms") / F.lit(bucket_ms)))
+    return dealt.mapInPandas(reduce, "key string, " + RUN_STATE_SCHEMA)
+
+
 def _run_updater(threshold_ms: int, idle_timeout_ms: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (k,) = key
@@ -37,27 +60,18 @@ def _run_updater(threshold_ms: int, idle_timeout_ms: int):
             state.remove()
             yield pd.DataFrame({"key": [k], "last_ms": [last], "count": [count]})
             return
-        times = np.sort(np.concatenate([b["ms"].to_numpy(dtype="int64") for b in batches]))
-        if times.size == 0:
+        runs = pd.concat(batches)[["first_ms", "last_ms", "count"]].to_numpy(dtype="int64")
+        if not len(runs):
             return
-        extra, first_floor = 0, None
+        runs = runs[runs[:, 0].argsort()]
         if state.exists:
-            s_first, s_last, s_count = state.get
-            # The open run enters as one pseudo row at its last time. Rows
-            # older than that arrived out of order: they join the open run.
-            late = times[times < s_last]
-            times = np.concatenate([[s_last], times[times >= s_last]])
-            extra = s_count + late.size - 1
-            first_floor = min([s_first] + ([int(late[0])] if late.size else []))
-        breaks = np.flatnonzero(np.diff(times) > threshold_ms) + 1
-        starts = np.concatenate([[0], breaks]).astype("int64")
-        ends = np.concatenate([breaks, [times.size]]).astype("int64")
-        firsts = times[starts].tolist()
-        lasts = times[ends - 1].tolist()
-        counts = (ends - starts).tolist()
-        if first_floor is not None:
-            firsts[0] = first_floor
-            counts[0] += extra
+            # Rows older than the open run's last time arrived out of order: they join it.
+            runs = np.vstack([np.array([state.get], dtype="int64"), runs])
+        reached = np.maximum.accumulate(runs[:, 1])
+        starts = np.r_[0, np.flatnonzero(runs[1:, 0] - reached[:-1] > threshold_ms) + 1]
+        firsts = np.minimum.reduceat(runs[:, 0], starts).tolist()
+        lasts = np.maximum.reduceat(runs[:, 1], starts).tolist()
+        counts = np.add.reduceat(runs[:, 2], starts).tolist()
         # Every run but the last is closed by a later row; the last stays open
         # until the key is silent for the timeout.
         state.update((firsts[-1], lasts[-1], counts[-1]))
@@ -77,7 +91,7 @@ def detect_silences(
     heartbeats has its open run closed; it absorbs ingestion lag, so a
     backlog does not look like silence.
     """
-    runs = beats.select("key", "ms").groupBy("key").applyInPandasWithState(
+    runs = bucket_runs(beats, threshold_ms).groupBy("key").applyInPandasWithState(
         _run_updater(threshold_ms, idle_timeout_ms),
         outputStructType=RUN_OUTPUT_SCHEMA,
         stateStructType=RUN_STATE_SCHEMA,

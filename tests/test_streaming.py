@@ -9,7 +9,7 @@ from pulsewatch.functions.keys import source_key
 from pulsewatch.functions.timecols import epoch_ms
 from pulsewatch.plans import common, detection
 from pulsewatch.sources import landing
-from pulsewatch.streaming import jobs
+from pulsewatch.streaming import detector, jobs
 
 
 def test_silence_jobs_equal_batch(spark, sf001):
@@ -54,3 +54,16 @@ def test_last_seen_state(spark, sf001):
         F.max(epoch_ms("arrival_time")).alias("last_seen"), F.count(F.lit(1)).alias("heartbeats")
     )
     assert bag(got.collect()) == bag(exp.collect())
+
+
+def test_heartbeats_of_one_key_are_reduced_in_parallel(spark):
+    # One key, a heartbeat every 10 ms, and a silence of a second after each 50,000.
+    beats = spark.range(200_000).select(F.lit("all").alias("key"), (F.col("id") * 10 + F.floor(F.col("id") / 50_000) * 1000).alias("ms"))
+    # Batch plans put small partitions together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        runs = detector.bucket_runs(beats, 30).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(x["count"] for x in runs) == 200_000 and len(runs) <= 34 + 4
+    assert len({x.task for x in runs}) > 1
