@@ -17,6 +17,7 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def small_batches(df: DataFrame) -> DataFrame:
-    """Hand rows to Python 1,000 at a time from now on: texts are long, and workers hold whole batches."""
+    """Hand rows to Python 1,000 or 16 MB at a time from now on: texts are long, and workers hold whole batches."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 24))
     return df
