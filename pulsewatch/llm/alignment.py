@@ -13,19 +13,22 @@ therefore aligned word by word, and each word once for its many occurrences.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pulsewatch.llm import perfect_hash, tables
 from pulsewatch.session import share_file, ship_by_value, store
@@ -33,18 +36,21 @@ from pulsewatch.session import share_file, ship_by_value, store
 ship_by_value(__name__)
 
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# How byte-level tokenizers of this kind split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = re.compile(r"(?<=\S)(?= )")  # words begin with their spaces
-REMEMBERED, LONG = 1 << 17, 64  # words that a worker remembers, and characters of the longest of them
 VECTORS, BRANCHES = 512, 16  # count vectors at the leaves of the tree, and how many are summed at a time
 
 
-class Word(NamedTuple):
-    """An aligned word: its tokens of both kinds, the links between them, and the groups written out."""
+class Words(NamedTuple):
+    """Aligned words: numbers of tokens of both kinds and of links, groups written out, and the links of all words."""
 
-    n_a: int
-    n_b: int
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_links: np.ndarray
+    groups: list[str]
     links: np.ndarray  # a << 32 | b
-    groups: str
+    spelled: np.ndarray  # whether tokens of both kinds spell the word; if not, the rest is zero
 
 
 def _byte_letters() -> dict[str, int]:
@@ -54,74 +60,89 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Vocabulary:
+    """Sizes of the tokens' bytes, and ids written out, followed by a sign: one inside a group, another at its end."""
+
+    def __init__(self, data: list[bytes], end: str):
+        self.data = data
+        self.size = np.array([len(d) for d in data])
+        self.text = np.array([f"{i}{sign}" for sign in ("," + end) for i in range(len(data))], object)
+        self.text_size = np.array([len(t) for t in self.text])
+
+    def spell(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.data.__getitem__, ids))
+
+
 class Aligner:
-    """Both tokenizers, and the words aligned so far."""
+    """Both tokenizers."""
 
     def __init__(self, byte_model: str, piece_model: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
-        self.a = Tokenizer.from_file(byte_model)
-        self.a.encode_special_tokens = True
+        with open(byte_model, encoding="utf-8") as f:
+            vocabulary, letters = json.load(f)["model"]["vocab"], _byte_letters()
+        # Ids follow the order of the merges, so they serve as ranks.
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary.items() if letters.keys() >= set(t)}
+        ranks.pop(b"<|endoftext|>", None)  # ordinary text here
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.of_a = Vocabulary([d for d, _ in sorted(ranks.items(), key=lambda r: r[1])], "|")
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
-        letters = _byte_letters()
-        self.a_bytes = [bytes(letters.get(c, 63) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.words: dict[str, Word | None] = {}
-
-    def align(self, words: list[str]) -> list[Word | None]:
-        """Each word aligned, or None if the tokens don't spell it; a word begins with a space."""
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        found = {}
-        for w, a, b in zip(new, self.a.encode_batch(new, add_special_tokens=False), self.b.encode([w[1:] for w in new], num_threads=1)):
-            # The tokenizer puts a space before any text but the empty one.
-            found[w] = self._link(w.encode("utf-8", "surrogatepass"), a.ids, b or [self.b.piece_to_id("▁")])
-        out = [found[w] if w in found else self.words[w] for w in words]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        self.words.update((w, x) for w, x in found.items() if len(w) <= LONG)
-        return out
-
-    def _link(self, data: bytes, a: list[int], b: list[int]) -> Word | None:
-        spelled_a, spelled_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(spelled_a) != data or b"".join(spelled_b) != data:
-            return None
-        ends_a, ends_b = np.cumsum([len(x) for x in spelled_a]), np.cumsum([len(x) for x in spelled_b])
-        _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        links = np.array(a)[at_a] << 32 | np.array(b)[at_b]
-        groups, i, j = [], 0, 0
-        for to_a, to_b in zip((at_a + 1).tolist(), (at_b + 1).tolist()):
-            groups.append(",".join(map(str, a[i:to_a])) + "|" + ",".join(map(str, b[j:to_b])))
-            i, j = to_a, to_b
-        return Word(len(a), len(b), links, ";".join(groups))
+        self.of_b = Vocabulary([bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], ";")
+
+    def align(self, words: list[str]) -> Words:
+        """Align words, each of which begins with a space."""
+        data = [w.encode("utf-8", "surrogatepass") for w in words]
+        a = list(map(self.a.encode_ordinary, words))
+        # The tokenizer puts a space before any text but the empty one.
+        b = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
+        # Bytes always spell the word. Pieces only lose bytes, where a text has the sign that they write for a space.
+        spelled = np.ones(len(words), bool)
+        if self.of_b.spell(chain.from_iterable(b)) != b"".join(data):
+            spelled[:] = [self.of_b.spell(ids) == d for ids, d in zip(b, data)]
+        n_a, n_b = (np.array([len(x) for x in ids], np.int64) * spelled for ids in (a, b))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(compress(ids, spelled)), np.int64) for ids in (a, b))
+        # Both kinds spell the same bytes, so that equal ends in all words together are equal ends in a word.
+        ends_a, ends_b = np.cumsum(self.of_a.size[ids_a]), np.cumsum(self.of_b.size[ids_b])
+        both = np.zeros(ends_a[-1] + 1 if len(ends_a) else 1, np.int8)
+        both[ends_a] += 1
+        both[ends_b] += 1
+        last_a, last_b = both[ends_a] == 2, both[ends_b] == 2
+        order = np.argsort(np.append(2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1), kind="stable")
+        at_a, at_b = ids_a + last_a * len(self.of_a.size), ids_b + last_b * len(self.of_b.size)
+        text = "".join(np.append(self.of_a.text[at_a], self.of_b.text[at_b])[order].tolist())
+        sizes = np.append(0, np.cumsum(np.append(self.of_a.text_size[at_a], self.of_b.text_size[at_b])[order]))
+        ends = sizes[np.cumsum(n_a + n_b)].tolist()
+        return Words(
+            n_a,
+            n_b,
+            np.diff(np.append(0, np.cumsum(last_a))[np.cumsum(n_a)], prepend=0),
+            [text[start : end - 1] if end > start else "" for start, end in zip([0, *ends], ends)],
+            ids_a[last_a] << 32 | ids_b[last_b],
+            spelled,
+        )
 
 
 class Batch:
     """Texts as numbers of their distinct words, which are aligned."""
 
     def __init__(self, aligner: Aligner, texts: list[str | None]):
-        numbers: dict[str, int] = {}
+        numbers: dict[str, int] = defaultdict(lambda: len(numbers))
         split = [WORD.split(" " + t) if t else [] for t in texts]
         self.sizes = np.array([len(words) for words in split], np.int64)
-        self.at = np.fromiter((numbers.setdefault(w, len(numbers)) for words in split for w in words), np.int64, self.sizes.sum())
+        self.at = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, self.sizes.sum())
         self.words = aligner.align(list(numbers))
         # A text that has a word without tokens has none at all.
-        bad = np.array([w is None for w in self.words], bool)
-        self.has = np.zeros(len(texts), bool)
-        self.has[self.sizes > 0] = ~self.any(bad)
-        self.links = [np.empty(0, np.int64) if w is None else w.links for w in self.words]
+        self.has = self.sizes > 0
+        self.has[self.has] = self.sum(~self.words.spelled) == 0
 
     def sum(self, values: np.ndarray) -> np.ndarray:
         """Per text with words, the sum of a value of its words."""
         starts = (np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]
-        return np.add.reduceat(values[self.at], starts) if len(starts) else np.empty(0, np.int64)
-
-    def any(self, flags: np.ndarray) -> np.ndarray:
-        return self.sum(flags.astype(np.int64)) > 0
+        return np.add.reduceat(values[self.at], starts, dtype=np.int64) if len(starts) else np.empty(0, np.int64)
 
-    def counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Links of the whole batch, with repeats, and how often each stands there."""
-        times = np.bincount(self.at[np.repeat(self.has, self.sizes)], minlength=len(self.words))
-        return np.concatenate([np.empty(0, np.int64), *self.links]), np.repeat(times, [len(x) for x in self.links])
+    def counts(self) -> np.ndarray:
+        """How often the texts hold each of the words' links."""
+        times = np.bincount(self.at[np.repeat(self.has, self.sizes)], minlength=len(self.words.n_links))
+        return np.repeat(times, self.words.n_links)
 
 
 @lru_cache(maxsize=1)
@@ -160,8 +181,8 @@ def count_links(docs: DataFrame, text: str, models: tuple[str, str]) -> Counts:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         links, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for b in batches:
-            more = Batch(_aligner(*models), b["text"].tolist()).counts()
-            links, counts = _grouped(np.append(links, more[0]), np.append(counts, more[1]))
+            batch = Batch(_aligner(*models), b["text"].tolist())
+            links, counts = _grouped(np.append(links, batch.words.links), np.append(counts, batch.counts()))
         yield pd.DataFrame({"link": links[counts > 0], "n": counts[counts > 0]})
 
     texts = tables.small_batches(docs).select(F.col(text).alias("text"))
@@ -213,27 +234,25 @@ def align_tokenizers(docs: DataFrame, text: str = "text", byte_model: str | None
     @F.pandas_udf(FOUND)
     def aligned(texts: pd.Series) -> pd.DataFrame:
         (levels, known, count, highest), batch = shared.value, Batch(_aligner(*models), texts.tolist())
-        words, sizes = batch.words, np.array([len(x) for x in batch.links], np.int64)
-        links = np.concatenate([np.empty(0, np.int64), *batch.links])
-        at, owners = _numbers(levels, links), np.repeat(np.arange(len(words)), sizes)
+        words, links = batch.words, batch.words.links
+        at, owners = _numbers(levels, links), np.repeat(np.arange(len(words.n_links)), words.n_links)
         # A link that only texts without tokens have is not known, and not used.
         counts = np.where((at >= 0) & (known[at] == links), count[at], 0) if len(known) else np.zeros(len(links), np.int64)
         best = counts == highest[np.minimum(links & 0xFFFFFFFF, len(highest) - 1)]
         of_word = {
-            "n_a": np.array([w.n_a if w else 0 for w in words], np.int64),
-            "n_b": np.array([w.n_b if w else 0 for w in words], np.int64),
-            "n_groups": sizes,
-            "n_links": sizes,
-            "n_best": np.bincount(owners[best], minlength=len(words)),
-            "count_sum": _sums(owners, counts, len(words)),
+            "n_a": words.n_a,
+            "n_b": words.n_b,
+            "n_groups": words.n_links,
+            "n_links": words.n_links,
+            "n_best": np.bincount(owners[best], minlength=len(words.n_links)),
+            "count_sum": _sums(owners, counts, len(words.n_links)),
         }
         out = pd.DataFrame(0, index=texts.index, columns=list(of_word), dtype="int64")
         for name, values in of_word.items():
             out.loc[batch.sizes > 0, name] = batch.sum(values)
         out.loc[~batch.has] = 0
-        groups, ends = [w.groups if w else "" for w in words], np.cumsum(batch.sizes).tolist()
-        place = batch.at.tolist()
-        out["groups"] = [";".join([groups[w] for w in place[end - n : end]]) if ok else "" for end, n, ok in zip(ends, batch.sizes.tolist(), batch.has.tolist())]
+        groups, ends = list(map(words.groups.__getitem__, batch.at.tolist())), np.cumsum(batch.sizes).tolist()
+        out["groups"] = [";".join(groups[end - n : end]) if ok else "" for end, n, ok in zip(ends, batch.sizes.tolist(), batch.has.tolist())]
         return out
 
     new = [c.split()[0] for c in FOUND.split(", ")]
