@@ -38,17 +38,18 @@ ship_by_value(__name__)
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # How byte-level tokenizers of this kind split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD = re.compile(r"(?<=\S)(?= )")  # words begin with their spaces
+WORD = re.compile(r" (?<=\S )")  # the space before a word; more of them belong to the word
 VECTORS, BRANCHES = 512, 16  # count vectors at the leaves of the tree, and how many are summed at a time
 
 
 class Words(NamedTuple):
-    """Aligned words: numbers of tokens of both kinds and of links, groups written out, and the links of all words."""
+    """Aligned words: numbers of tokens of both kinds and of links, and the tokens and links of all words."""
 
     n_a: np.ndarray
     n_b: np.ndarray
     n_links: np.ndarray
-    groups: list[str]
+    tokens: tuple[np.ndarray, np.ndarray]  # of each kind
+    last: tuple[np.ndarray, np.ndarray]  # whether they end a group
     links: np.ndarray  # a << 32 | b
     spelled: np.ndarray  # whether tokens of both kinds spell the word; if not, the rest is zero
 
@@ -89,7 +90,8 @@ class Aligner:
         self.of_b = Vocabulary([bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], ";")
 
     def align(self, words: list[str]) -> Words:
-        """Align words, each of which begins with a space."""
+        """Align words, each with a space before it."""
+        words = [" " + w for w in words]
         data = [w.encode("utf-8", "surrogatepass") for w in words]
         a = list(map(self.a.encode_ordinary, words))
         # The tokenizer puts a space before any text but the empty one.
@@ -106,19 +108,18 @@ class Aligner:
         both[ends_a] += 1
         both[ends_b] += 1
         last_a, last_b = both[ends_a] == 2, both[ends_b] == 2
+        n_links = np.diff(np.append(0, np.cumsum(last_a))[np.cumsum(n_a)], prepend=0)
+        return Words(n_a, n_b, n_links, (ids_a, ids_b), (last_a, last_b), ids_a[last_a] << 32 | ids_b[last_b], spelled)
+
+    def groups(self, words: Words) -> list[str]:
+        """The groups of each word, written out."""
+        (ids_a, ids_b), (last_a, last_b) = words.tokens, words.last
         order = np.argsort(np.append(2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1), kind="stable")
         at_a, at_b = ids_a + last_a * len(self.of_a.size), ids_b + last_b * len(self.of_b.size)
         text = "".join(np.append(self.of_a.text[at_a], self.of_b.text[at_b])[order].tolist())
         sizes = np.append(0, np.cumsum(np.append(self.of_a.text_size[at_a], self.of_b.text_size[at_b])[order]))
-        ends = sizes[np.cumsum(n_a + n_b)].tolist()
-        return Words(
-            n_a,
-            n_b,
-            np.diff(np.append(0, np.cumsum(last_a))[np.cumsum(n_a)], prepend=0),
-            [text[start : end - 1] if end > start else "" for start, end in zip([0, *ends], ends)],
-            ids_a[last_a] << 32 | ids_b[last_b],
-            spelled,
-        )
+        ends = sizes[np.cumsum(words.n_a + words.n_b)].tolist()
+        return [text[start : end - 1] if end > start else "" for start, end in zip([0, *ends], ends)]
 
 
 class Batch:
@@ -126,7 +127,7 @@ class Batch:
 
     def __init__(self, aligner: Aligner, texts: list[str | None]):
         numbers: dict[str, int] = defaultdict(lambda: len(numbers))
-        split = [WORD.split(" " + t) if t else [] for t in texts]
+        split = [WORD.split(t) if t else [] for t in texts]
         self.sizes = np.array([len(words) for words in split], np.int64)
         self.at = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, self.sizes.sum())
         self.words = aligner.align(list(numbers))
@@ -251,7 +252,7 @@ def align_tokenizers(docs: DataFrame, text: str = "text", byte_model: str | None
         for name, values in of_word.items():
             out.loc[batch.sizes > 0, name] = batch.sum(values)
         out.loc[~batch.has] = 0
-        groups, ends = list(map(words.groups.__getitem__, batch.at.tolist())), np.cumsum(batch.sizes).tolist()
+        groups, ends = list(map(_aligner(*models).groups(words).__getitem__, batch.at.tolist())), np.cumsum(batch.sizes).tolist()
         out["groups"] = [";".join(groups[end - n : end]) if ok else "" for end, n, ok in zip(ends, batch.sizes.tolist(), batch.has.tolist())]
         return out
 
