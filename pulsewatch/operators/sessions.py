@@ -141,3 +141,32 @@ def gap_runs(
     )
     # A per-key threshold column is returned with the runs; a constant is not.
     return runs if isinstance(threshold_ms, str) else runs.drop("threshold_ms")
+
+
+def merge_runs(runs: DataFrame, threshold_ms: int = 30, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Join runs (key, first_ms, last_ms, count) that overlap or lie at most the threshold apart.
+
+    The runs may come from any parts of the data, in any order. Returns (key,
+    first_ms, last_ms, count, before_ms), where ``before_ms`` is the end of the
+    key's run before, NULL for its first. As in :func:`gap_runs`, the runs of a
+    key are ordered within time buckets, and only bucket summaries per key.
+    """
+    rows = runs.select("key", "first_ms", "last_ms", "count", F.floor(F.col("first_ms") / F.lit(bucket_ms)).alias(_B))
+    earlier_buckets = Window.partitionBy("key").orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = Window.partitionBy("key", _B).orderBy("first_ms", "last_ms")
+
+    buckets = rows.groupBy("key", _B).agg(F.max("last_ms").alias("_last"))
+    rows = rows.join(buckets.select("key", _B, F.max("_last").over(earlier_buckets).alias("_earlier")), ["key", _B])
+    # How far the key's runs before this one reach; a run that begins later than that plus the threshold is a new one.
+    rows = rows.withColumn("_reached", F.greatest("_earlier", F.max("last_ms").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))))
+    new = F.col("_reached").isNull() | (F.col("first_ms") - F.col("_reached") > threshold_ms)
+    rows = rows.withColumn("_start", F.when(new, F.col("first_ms"))).withColumn("_before", F.when(new, F.col("_reached")))
+    rows = rows.withColumn("_start", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sums = [F.max("last_ms").alias("last_ms"), F.sum("count").alias("count"), F.max("_before").alias("_before")]
+    pieces = rows.groupBy("key", _B, "_start").agg(*sums)
+
+    # A piece without a start of its own continues the latest run of the buckets before.
+    starts = pieces.groupBy("key", _B).agg(F.max("_start").alias("_start"))
+    carried = starts.select("key", _B, F.max("_start").over(earlier_buckets).alias("_carried"))
+    whole = pieces.join(carried, ["key", _B]).withColumn("first_ms", F.coalesce("_start", "_carried"))
+    return whole.groupBy("key", "first_ms").agg(*sums).select("key", "first_ms", "last_ms", "count", F.col("_before").alias("before_ms"))

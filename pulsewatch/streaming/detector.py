@@ -1,15 +1,12 @@
-"""The silence detector on a stream.
-
-``applyInPandasWithState`` keeps each key's open run (first and last arrival,
-heartbeats since the last alert). Rows of a micro-batch are first reduced to
-runs per key and time bucket, in parallel even for one hot key. The runs of a key are merged, every gap above the threshold closes a run at once, and the trailing run is
-closed by a processing-time timeout when the key stays silent: the detector's
-timer. The alert carries the missed deadline ``last + T``, not the time it
-was emitted.
-
-State is checkpointed with the query, so a restart neither repeats nor loses
-alerts. Only the runs of one key meet in one task per micro-batch: about one
-for each bucket and each silence.
+"""The silence detector's timers on a stream.
+
+A timer is set for each key at its last heartbeat plus the threshold, on the wall
+clock. If it fires, the key has been silent for too long. Rows of a
+micro-batch are first reduced to runs per key and time bucket, in parallel even for one
+hot key. State and timers are checkpointed with the query.
+
+Alerts are sent at once and never taken back. Where records may land in any order
+and alerts must be exact in the end, :mod:`pulsewatch.streaming.runs` keeps them.
 """
 
 from __future__ import annotations
@@ -20,14 +17,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from pulsewatch import session
 from pulsewatch.functions import alerts as al
 from pulsewatch.operators.sessions import DEFAULT_BUCKET_MS
 
 RUN_STATE_SCHEMA = "first_ms long, last_ms long, count long"
-RUN_OUTPUT_SCHEMA = "key string, last_ms long, count long"
+# Timers need a store that keeps several tables.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def bucket_runs(beats: DataFrame, threshold_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -52,60 +51,53 @@ def bucket_runs(beats: DataFrame, threshold_ms: int, bucket_ms: int = DEFAULT_BU
     return dealt.mapInPandas(reduce, "key string, " + RUN_STATE_SCHEMA)
 
 
-def _run_updater(threshold_ms: int, idle_timeout_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (k,) = key
-        if state.hasTimedOut:
-            first, last, count = state.get
-            state.remove()
-            yield pd.DataFrame({"key": [k], "last_ms": [last], "count": [count]})
-            return
-        runs = pd.concat(batches)[["first_ms", "last_ms", "count"]].to_numpy(dtype="int64")
-        if not len(runs):
-            return
-        runs = runs[runs[:, 0].argsort()]
-        if state.exists:
-            # Rows older than the open run's last time arrived out of order: they join it.
-            runs = np.vstack([np.array([state.get], dtype="int64"), runs])
-        reached = np.maximum.accumulate(runs[:, 1])
-        starts = np.r_[0, np.flatnonzero(runs[1:, 0] - reached[:-1] > threshold_ms) + 1]
-        firsts = np.minimum.reduceat(runs[:, 0], starts).tolist()
-        lasts = np.maximum.reduceat(runs[:, 1], starts).tolist()
-        counts = np.add.reduceat(runs[:, 2], starts).tolist()
-        # Every run but the last is closed by a later row; the last stays open
-        # until the key is silent for the timeout.
-        state.update((firsts[-1], lasts[-1], counts[-1]))
-        state.setTimeoutDuration(idle_timeout_ms)
-        if len(firsts) > 1:
-            yield pd.DataFrame({"key": [k] * (len(firsts) - 1), "last_ms": lasts[:-1], "count": counts[:-1]})
-
-    return update
-
-
-def detect_silences(
-    beats: DataFrame, threshold_ms: int = 30, idle_timeout_ms: int = 2_000
-) -> DataFrame:
-    """Streaming alerts from a stream of heartbeats (key, ms): key, alert, timestamp, count, value.
-
-    ``idle_timeout_ms`` is the wall-clock grace after which a key with no new
-    heartbeats has its open run closed; it absorbs ingestion lag, so a
-    backlog does not look like silence.
-    """
-    runs = bucket_runs(beats, threshold_ms).groupBy("key").applyInPandasWithState(
-        _run_updater(threshold_ms, idle_timeout_ms),
-        outputStructType=RUN_OUTPUT_SCHEMA,
-        stateStructType=RUN_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+class SilenceTimer(StatefulProcessor):
+    """A key's open run, and a timer at its last heartbeat plus the threshold."""
+
+    def __init__(self, threshold_ms: int):
+        self.threshold_ms = threshold_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.run = handle.getValueState("run", "last_ms long, count long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        runs = pd.concat(rows)[["first_ms", "last_ms", "count"]].sort_values("first_ms").to_numpy(dtype="int64").tolist()
+        last, count = self.run.get() if self.run.exists() else (runs[0][0], 0)
+        silences = []
+        for first_ms, last_ms, n in runs:
+            if first_ms - last > self.threshold_ms:  # the deadline had passed before this record came
+                silences.append((last, count))
+                count = 0
+            # Rows older than the last heartbeat came late: they count, but do not move the timer.
+            last, count = max(last, last_ms), count + n
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.run.update((last, count))
+        self.handle.registerTimer(last + self.threshold_ms)
+        yield self._found(key, silences)
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, count = self.run.get()
+        self.run.clear()
+        yield self._found(key, [(last, count)])
+
+    def _found(self, key: tuple, silences: list[tuple[int, int]]) -> pd.DataFrame:
+        rows = [(key[0], last, count) for last, count in silences]
+        return pd.DataFrame(rows, columns=["key", "last_ms", "count"]).astype({"last_ms": "int64", "count": "int64"})
+
+    def close(self) -> None:
+        pass
+
+
+def watch(beats: DataFrame, threshold_ms: int = 30) -> DataFrame:
+    """Streaming alerts (key, alert, timestamp, count, value) from a stream of heartbeats (key, ms)."""
+    silences = bucket_runs(beats, threshold_ms).groupBy("key").transformWithStateInPandas(
+        SilenceTimer(threshold_ms), outputStructType="key string, last_ms long, count long", outputMode="Append", timeMode="ProcessingTime"
     )
-    alert = al.alert_text(al.MISSING_EVENT, F.col("count"))
-    ts = (F.col("last_ms") + F.lit(threshold_ms)).cast("bigint")
-    return runs.select(
-        "key",
-        alert.alias("alert"),
-        ts.alias("timestamp"),
-        F.col("count").cast("bigint").alias("count"),
-        al.alert_json(F.col("key"), alert, ts).alias("value"),
+    alert, deadline = al.alert_text(al.MISSING_EVENT, F.col("count")), F.col("last_ms") + threshold_ms
+    return silences.select(
+        "key", alert.alias("alert"), deadline.alias("timestamp"), "count", al.alert_json(F.col("key"), alert, deadline).alias("value")
     )
 
 
