@@ -69,6 +69,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that Spark reaches under the path."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a partition column that a stored table has, read from its folder names; none if there is no table."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*")

@@ -178,7 +178,7 @@ def alert_delivery_replay(spark: SparkSession, tables_dir: str, endpoint: str =
         f"{base}/checkpoint",
         endpoint,
         transport=dry_run_transport,
-        routing_key=os.environ.get(ROUTING_KEY_ENV) or "dry-run",
+        routing_key="dry-run",
         log_dir=f"{base}/log",
     )
     q.awaitTermination()
