@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsewatch.functions import json_codec as jc
+from pulsewatch.functions.alerts import DISPLAY_PREFIX
 from pulsewatch.functions.timecols import utc_date
 from pulsewatch.sources.landing import RECORD_ID
 
@@ -99,3 +100,27 @@ def rejected(records: DataFrame, kind: str) -> DataFrame:
     """Quarantine rows: raw value, partition, offset and why it was rejected."""
     out = with_outcome(records, kind).where(F.col(_OUTCOME) != jc.OUTCOME_DECODED)
     return out.select("topic_partition", "record_offset", "value", F.col(_OUTCOME).alias("reason"))
+
+
+def decode_repaired(quarantined: DataFrame, kind: str) -> DataFrame:
+    """Decode rejected records once more, after repairing what producers are known to get wrong.
+
+    An alert may begin with the display prefix 'ALERT:', which is taken off once. A
+    timestamp that is a string, a number or a boolean is converted as event times are. Returns the table's
+    columns and ``recovered``; other fields of the wrong type, and timestamps that can't
+    be converted, leave the record rejected, with NULL in the table's columns.
+    """
+    value = F.col("value")
+    if kind == "alert":
+        value = F.when(value.startswith(DISPLAY_PREFIX), F.substr(value, F.lit(len(DISPLAY_PREFIX) + 1))).otherwise(value)
+    texts, default = {"event": (jc.EVENT_STRING_FIELDS, jc.EVENT_DEFAULTS), "alert": (jc.ALERT_STRING_FIELDS, {})}[kind]
+    rows = with_json(quarantined.withColumn("_text", value), "_text")
+    j, stamp = F.col(_JSON), F.col("_stamp")
+    rows = rows.withColumn(_OUTCOME, jc.outcome_of("_text", j, texts, ())).withColumn("_stamp", jc.field(j, "timestamp"))
+    absent = stamp.isNull() | (jc.variant_type(stamp) == "VOID")
+    rows = rows.withColumn("_absent", absent).withColumn("_time", jc.int_like(stamp))
+    rows = rows.withColumn("recovered", (F.col(_OUTCOME) == jc.OUTCOME_DECODED) & (F.col("_absent") | F.col("_time").isNotNull()))
+    good = lambda c: F.when(F.col("recovered"), c)
+    fields = [good(F.coalesce(F.try_variant_get(j, f"$.{n}", "string"), F.lit(default.get(n)))).alias(n) for n in texts]
+    time = good(F.when(F.col("_absent"), F.lit(default.get("timestamp")).cast("bigint")).otherwise(F.col("_time")))
+    return rows.select(*RECORD_ID, "recovered", *fields, time.alias("timestamp")).withColumn("date", utc_date("timestamp"))

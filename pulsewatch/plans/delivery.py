@@ -233,3 +233,24 @@ def incident_requests(spark: SparkSession, tables_dir: str, routing_key: str | N
     )
 
 
+def delivery_retry_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which undelivered alerts to send again, and when at the earliest.
+
+    An alert that the webhook refused with 400 would be refused again and is left
+    out. One never tried can go at once. Otherwise the last attempt is followed by a wait if the
+    webhook asked for one (429 or 503): a minute, doubled for each further such answer,
+    an hour at most. Columns: topic_partition, record_offset, attempts, throttled, retry_at.
+    """
+    tried = _by_alert(common.attempts(spark, tables_dir))
+    answer = F.when(F.col("transport_error").isNull(), F.col("http_status"))
+    stats = tried.groupBy(*landing.RECORD_ID).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(answer.isin(429, 503)).alias("throttled"),
+        F.count_if(F.col("sent") | (answer == 400)).alias("settled"),
+        F.max("attempted_at").alias("last"),
+    )
+    open_alerts = common.alert_ids(spark, tables_dir).join(stats, list(landing.RECORD_ID), "left").where(F.coalesce("settled", F.lit(0)) == 0)
+    throttled = F.coalesce("throttled", F.lit(0))
+    minutes = F.when(throttled == 0, 0).otherwise(F.least(F.lit(60), F.pow(F.lit(2), F.least(throttled - 1, F.lit(6))))).cast("int")
+    retry_at = F.coalesce(F.timestamp_add("MINUTE", minutes, F.col("last")), "arrival_time")
+    return open_alerts.select(*landing.RECORD_ID, F.coalesce("attempts", F.lit(0)).alias("attempts"), throttled.alias("throttled"), retry_at.alias("retry_at"))

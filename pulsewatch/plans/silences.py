@@ -7,12 +7,15 @@ which stays parallel when one source holds a large share of the rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.functions.timecols import MS_PER_DAY, MS_PER_MINUTE, floor_ms, ms_to_timestamp, utc_date
-from pulsewatch.operators import graph, sessions
+from pulsewatch.functions.timecols import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, floor_ms, ms_to_timestamp, utc_date
+from pulsewatch.operators import graph, sessions, windows
 from pulsewatch.plans import common
+from pulsewatch.session import store
 
 DEFAULT_THRESHOLD_MS = 30
 
@@ -308,3 +311,34 @@ def outage_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("source"), F.col("component").alias("group_id"), F.col("group_size").cast("bigint").alias("group_size")
     )
+
+
+def alert_storm_suppression(spark: SparkSession, tables_dir: str, threshold_ms: int = MS_PER_MINUTE, within_ms: int = 10_000) -> DataFrame:
+    """One incident for all sources of a zone that fail together within ``within_ms``, instead of one for each.
+
+    The zone is the part of a source's name after its last dot, the group that of
+    :func:`outage_groups`. The earliest alert of a zone and group opens an incident that takes
+    every alert up to ``within_ms`` after it; the next one opens the next incident.
+    Columns: zone, group_id, opened_ms, alerts, sources (in byte order).
+    """
+    alerts = silence_starts(spark, tables_dir, threshold_ms).select(F.col("key").alias("source"), (F.col("start_ms") + threshold_ms).alias("ms"))
+    groups = outage_groups(spark, tables_dir).select("source", "group_id")
+    alerts = alerts.join(groups, "source", "left").withColumn("group_id", F.coalesce("group_id", "source"))
+    alerts = store(alerts.withColumn("zone", F.substring_index("source", ".", -1)), "storm-alerts")
+    opened = windows.anchored_windows(alerts, ["zone", "group_id"], "ms", within_ms)
+    return opened.groupBy("zone", "group_id", "opened_ms").agg(
+        F.count(F.lit(1)).alias("alerts"), F.array_sort(F.collect_set("source")).alias("sources")
+    )
+
+
+def degraded_source_hours(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
+    """Hours in which a source sent something, but less than ``share`` of its usual number of records.
+
+    Usual is the median over the hours in which it sent anything. Columns: key, hour, records, usual.
+    """
+    hours = common.heartbeats(spark, tables_dir).groupBy("key", floor_ms("ms", MS_PER_HOUR).alias("hour_ms")).agg(F.count(F.lit(1)).alias("records"))
+    # Grouped by the count as well, so that the median sees each count once.
+    usual = hours.groupBy("key", "records").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(F.percentile("records", 0.5, F.col("n")).alias("usual"))
+    limit = F.col("usual").cast("decimal(20,1)") * F.lit(Decimal(str(share)))  # exact, as a tenth is not less than a tenth
+    found = hours.join(usual, "key").where(F.col("records") < limit)
+    return found.select("key", ms_to_timestamp("hour_ms").alias("hour"), "records", "usual")

@@ -14,7 +14,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +30,8 @@ AS_OF_MS = 1_744_675_200_000  # 2025-04-15 00:00:00 UTC
 # --------------------------------------------------------------------------- events table merge
 
 
-def _existing_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # no table yet
-
-
-def _existing_ids(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    table = _existing_table(spark, path, schema)
-    return None if table is None else table.select(*landing.RECORD_ID)
+QUARANTINE_SCHEMA = "topic_partition int, record_offset bigint, value string, reason string"
+RECOVERED = "recovered"  # the reason of a row that takes a record out of quarantine
 
 
 def merge_records(spark: SparkSession, landed: DataFrame, table_path: str, quarantine_path: str, kind: str = "event") -> int:
@@ -61,30 +50,47 @@ def merge_records(spark: SparkSession, landed: DataFrame, table_path: str, quara
         "alert": (records.decode_alerts, tables.ALERTS_SCHEMA),
     }[kind]
     columns = [c.split()[0] for c in schema.split(", ")]
-    good = decode(recs).select(*columns)
+    inserted = tables.insert_new(decode(recs).select(*columns), table_path, schema, landing.RECORD_ID, ["date"])
     bad = records.rejected(recs, kind)
-    have = _existing_table(spark, table_path, schema)
-    if have is not None:
-        # A record's date is fixed by its timestamp, so only the date
-        # partitions the load touches can already hold its records: the
-        # anti-join reads just those partitions (partition pruning).
-        good = good.checkpoint(eager=True)
-        touched = good.select("date").distinct()
-        existing = have.join(touched, "date", "left_semi").unionByName(have.where(F.col("date").isNull()))
-        good = good.join(existing.select(*landing.RECORD_ID), landing.RECORD_ID, "left_anti")
-    have_bad = _existing_ids(spark, quarantine_path, "topic_partition int, record_offset bigint, value string, reason string")
-    if have_bad is not None:
-        bad = bad.join(have_bad, landing.RECORD_ID, "left_anti")
-    # Materialize once into the checkpoint folder: the anti-join reads the
-    # table we are about to append to.
-    good = good.checkpoint(eager=True)
-    bad = bad.checkpoint(eager=True)
-    inserted = good.count()
-    good.write.mode("append").partitionBy("date").parquet(table_path)
+    if session.exists(spark, quarantine_path):
+        held = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+        bad = session.store(bad.join(held.select(*landing.RECORD_ID), landing.RECORD_ID, "left_anti"), "quarantine-rows")
     bad.write.mode("append").parquet(quarantine_path)
     return inserted
 
 
+def recover_quarantined(spark: SparkSession, table_path: str, quarantine_path: str, kind: str = "event") -> DataFrame:
+    """Repair quarantined records, move those that now decode to their table, and return what became of each.
+
+    See :func:`pulsewatch.operators.records.decode_repaired` for the repairs. Records enter the table
+    first and then leave quarantine through a row with the reason 'recovered', so a run that
+    stopped in between can be repeated, and a second run moves nothing.
+    Columns: topic_partition, record_offset, recovered, timestamp.
+    """
+    session.prepare(spark)
+    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    gone = held.where(F.col("reason") == RECOVERED).select(*landing.RECORD_ID)
+    waiting = held.where(F.col("reason") != RECOVERED).join(gone, landing.RECORD_ID, "left_anti")
+    found = session.store(records.decode_repaired(waiting, kind), "repaired-records")
+    schema = {"event": tables.EVENTS_SCHEMA, "alert": tables.ALERTS_SCHEMA}[kind]
+    good = found.where("recovered")
+    tables.insert_new(good.select(*[c.split()[0] for c in schema.split(", ")]), table_path, schema, landing.RECORD_ID, ["date"])
+    moved = good.select(*landing.RECORD_ID, F.lit(None).cast("string").alias("value"), F.lit(RECOVERED).alias("reason"))
+    moved.write.mode("append").parquet(quarantine_path)
+    return found.select(*landing.RECORD_ID, "recovered", "timestamp")
+
+
+def quarantine_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build both tables from the landed topics, then recover what they rejected: a row for each rejected record."""
+    base = session.scratch_path(spark, "quarantine_recovery")
+    found = []
+    for kind, topic, landed in (("event", "events", landing.heartbeat_log), ("alert", "alerts", landing.alert_log)):
+        merge_records(spark, landed(spark, tables_dir), f"{base}/{topic}", f"{base}/{topic}_quarantine", kind)
+        rows = recover_quarantined(spark, f"{base}/{topic}", f"{base}/{topic}_quarantine", kind)
+        found.append(rows.select(F.lit(topic).alias("topic"), "*"))
+    return found[0].unionByName(found[1])
+
+
 def events_table_backfill_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed event topic into a fresh events table, then load it again.
 

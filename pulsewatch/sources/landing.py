@@ -59,6 +59,20 @@ DELIVERY_SCHEMA = StructType(
     ]
 )
 
+# A second event topic, whose producers number their messages.
+SEQUENCED_LOG = "sequenced_log"
+SEQUENCED_SCHEMA = StructType(
+    [
+        StructField("producer_id", LongType()),
+        StructField("source", StringType()),
+        StructField("sequence", LongType()),
+        StructField("sent_time", TimestampNTZType()),
+        StructField("topic_partition", IntegerType()),
+        StructField("record_offset", LongType()),
+        StructField("arrival_time", TimestampNTZType()),
+    ]
+)
+
 # Application events of users (one row per event), another stream whose
 # silences are worth watching: a user who stops producing events.
 USER_EVENTS = "events"
@@ -76,6 +90,7 @@ SCHEMAS = {
     HEARTBEAT_LOG: HEARTBEAT_SCHEMA,
     ALERT_LOG: ALERT_LOG_SCHEMA,
     DELIVERY_LOG: DELIVERY_SCHEMA,
+    SEQUENCED_LOG: SEQUENCED_SCHEMA,
     USER_EVENTS: USER_EVENTS_SCHEMA,
 }
 
@@ -100,11 +115,19 @@ def delivery_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DELIVERY_LOG)
 
 
+def sequenced_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, SEQUENCED_LOG)
+
+
 def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, USER_EVENTS)
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files of a landed topic that a micro-batch takes at most, so that the first one is not the whole backlog.
+FILES_PER_TRIGGER = 1000
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A landed topic as a stream of its new files.
 
     A table that is a folder is watched itself, whatever its files are called.
@@ -112,9 +135,7 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files
     several topics can land in one folder. With Kafka instead of files, use
     :func:`kafka_topic_stream`.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     table = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
     files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(table) and files.getFileStatus(table).isDirectory():
@@ -122,7 +143,8 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
 
 
-def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+                       max_offsets_per_trigger: int = 50_000_000) -> DataFrame:
     """A broker topic in the landed layout (needs the Kafka connector on the classpath).
 
     The record key becomes ``source`` and the broker append time
@@ -135,6 +157,7 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         .load()
     )
     return raw.select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch import session
 from pulsewatch.functions.timecols import MS_PER_DAY, utc_date
 
 # Retention of the tables, in days: events 7, alerts 30.
@@ -57,7 +58,45 @@ def rewrite_retained(spark: SparkSession, table_path: str, new_path: str, as_of_
     left untouched.
     """
     kept = retained(read_events_table(spark, table_path), as_of_ms, days)
-    kept.write.mode("errorifexists").partitionBy("date").parquet(new_path)
+    # Dealt by date into files of the size that adaptive execution aims at.
+    kept.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(new_path)
     out = read_events_table(spark, new_path)
     out.createOrReplaceTempView(view)
     return out
+
+
+# Partitions that are named one by one in a merge; rows that touch more of them are held against the whole table.
+MOST_PARTITIONS = 1000
+
+
+def touched_partitions(table: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The part of a partitioned table that can hold any of ``rows``, by literal values that the scan prunes with."""
+    touched = rows.select(*columns).distinct().limit(MOST_PARTITIONS + 1).collect()
+    if len(touched) > MOST_PARTITIONS:
+        return table
+    first, *others = columns
+    found = F.lit(False)
+    for value in {r[first] for r in touched}:
+        here = F.col(first).isNull() if value is None else F.col(first) == F.lit(value)
+        for c in others:
+            values = {r[c] for r in touched if r[first] == value}
+            some = F.col(c).isin([v for v in values if v is not None])
+            here = here & (some | F.col(c).isNull() if None in values else some)
+        found = found | here
+    return table.where(found)
+
+
+def insert_new(rows: DataFrame, path: str, schema: str, record_id: list[str], partition_by: list[str]) -> int:
+    """Append the rows whose ``record_id`` the table does not hold yet and return their number.
+
+    A record must always fall into the same partition: only partitions that ``rows`` touch are read and get new
+    files. A load that is run again, or overlaps with another, adds nothing.
+    """
+    spark = rows.sparkSession
+    rows = session.store(rows, "merge-rows")
+    if session.exists(spark, path):
+        table = touched_partitions(spark.read.schema(schema).parquet(path), rows, partition_by)
+        # Stored before the table is written to, which the search reads.
+        rows = session.store(rows.join(table.select(*record_id), record_id, "left_anti"), "new-rows")
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return rows.count()
