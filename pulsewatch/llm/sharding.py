@@ -19,15 +19,13 @@ Tree = list[tuple[str, str, int, float]]
 BUCKETS = 1024  # parts of a shard numbered side by side
 
 
-def even_tree(shards: int = 16, per_rack: int = 4, per_region: int = 8) -> Tree:
-    """Equal shards, filled up rack by rack and region by region."""
-    return [(f"region{s // per_region}", f"rack{s // per_rack}", s, 1.0) for s in range(shards)]
+def even_tree(shards: int = 16, founded: int = 16, per_rack: int = 4, per_region: int = 8) -> Tree:
+    """Equal shards: the first ``founded`` ones fill racks and regions, each later one has a region of its own.
 
-
-def grown(tree: Tree, weight: float = 1.0) -> Tree:
-    """One more shard, in a region of its own: rows move to it from everywhere, and nowhere else."""
-    new = max(s for _, _, s, _ in tree) + 1
-    return [*tree, (f"region-of-{new}", f"rack-of-{new}", new, weight)]
+    So one more shard draws rows from everywhere, and no row moves between the others.
+    """
+    first = [(f"region{s // per_region}", f"rack{s // per_rack}", s, 1.0) for s in range(min(shards, founded))]
+    return first + [(f"region-of-{s}", f"rack-of-{s}", s, 1.0) for s in range(founded, shards)]
 
 
 def _draw(key: Column, children: Column) -> Column:
@@ -66,12 +64,13 @@ def number_rows(df: DataFrame, shard: str, spread: list[str], into: str = "slot"
     return numbered.withColumn(into, (F.col("_start") + F.col("_place")).cast("long")).drop("_part", "_place", "_start")
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16, founded: int = 16, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) for every document.
 
     The law is ``key``: id and shard count decide. ``size`` is the text's UTF-8
     length plus 1, a NULL text counting as empty. ``slot`` numbers the rows of a
-    shard; ``grown_shard`` is the shard if there were one more.
+    shard; ``grown_shard`` is the shard if there were one more. ``founded`` is the
+    number of shards that the corpus began with, and stays the same as shards are added.
     """
     data = F.coalesce(F.col(text), F.lit(""))
     d = docs.select(
@@ -80,8 +79,9 @@ def shard_documents(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", t
         F.crc32(data.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    tree = even_tree(shards)
-    d = assign(assign(d, "doc_id", tree), "doc_id", grown(tree), "grown_shard")
+    if shards < founded:
+        raise ValueError("founded is the number of shards at the start; it can't exceed their number now")
+    d = assign(assign(d, "doc_id", even_tree(shards, founded)), "doc_id", even_tree(shards + 1, founded), "grown_shard")
     d = number_rows(d, "shard", ["doc_id", "text_crc32", "size"])
     return d.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 

@@ -23,6 +23,16 @@ def test_every_document_has_a_shard_and_a_slot(spark):
     assert {x.grown_shard for x in moved} == {16} and 150 < len(moved) < 330
 
 
+def test_one_more_shard_takes_rows_only_into_itself(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'x' AS text")
+    before = None
+    for shards in (16, 17, 18, 19):
+        rows = {x.doc_id: (x.shard, x.grown_shard) for x in sharding.shard_documents(docs, shards).collect()}
+        if before:
+            assert all(rows[i][0] == grown and grown in (shard, shards - 1) for i, (shard, grown) in before.items())
+        before = rows
+
+
 def test_a_changed_weight_moves_rows_only_through_its_subtree(spark):
     tree = sharding.even_tree(16)
     heavier = [(a, b, s, 3.0 if s == 5 else w) for a, b, s, w in tree]
