@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewatch.functions import alerts as al
@@ -20,6 +20,11 @@ SELECT 'ALERT:' || value AS line FROM alert_log
 """
 
 
+def _total(count: Column) -> Column:
+    """Sum of reported counts; NULL if it exceeds 64 bits, as alerts may report anything."""
+    return F.sum(count.cast("decimal(38,0)")).try_cast("bigint")
+
+
 def alert_key_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per alert key: alerts, first/last alert time, missing-event alerts and the events they report."""
     rows = common.alert_rows(spark, tables_dir)
@@ -28,7 +33,7 @@ def alert_key_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count_if(F.col("alert").startswith(al.MISSING_EVENT + al.COUNT_SEPARATOR)).alias("missing_event_alerts"),
-        F.sum(al.missing_event_count("alert")).cast("bigint").alias("reported_events"),
+        _total(al.missing_event_count("alert")).alias("reported_events"),
     )
 
 
@@ -39,7 +44,7 @@ def alert_kind_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy(utc_date("timestamp").alias("day"), al.alert_kind("alert").alias("kind")).agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count(n).alias("counted"),
-        F.sum(n).cast("bigint").alias("total_count"),
+        _total(n).alias("total_count"),
     )
 
 

@@ -12,7 +12,7 @@ import pytest
 
 from conftest import bag
 from pulsewatch.operators import windows
-from pulsewatch.plans import delivery, detection, sequences, silences
+from pulsewatch.plans import alert_feed, delivery, detection, sequences, silences
 from pulsewatch.sources import landing
 
 EPOCH = datetime(1970, 1, 1)
@@ -156,3 +156,11 @@ def test_retry_plan(spark, sf001):
         wait = timedelta(minutes=min(60, 2 ** (slow - 1))) if slow else timedelta(0)
         want[(*name, len(answers), slow, max(t for t, _ in tries[name]) + wait if answers else arrived)] += 1
     assert bag(delivery.delivery_retry_plan(spark, sf001).collect()) == want and len({k[3] for k in want}) > 1
+
+
+def test_reported_counts_beyond_64_bits(spark, tmp_tables):
+    text = '{"key":"%s","alert":"missing_event, count: %d","timestamp":1}'  # made-up alerts
+    values = [text % ("huge", 2**63 - 1), text % ("huge", 2**63 - 1), text % ("small", 3), text % ("small", 4)]
+    folder = tmp_tables(landing.ALERT_LOG, [(v, "alerts", 0, i, EPOCH) for i, v in enumerate(values)])
+    assert {r.key: r.reported_events for r in alert_feed.alert_key_summary(spark, folder).collect()} == {"huge": None, "small": 7}
+    assert [(r.alerts, r.total_count) for r in alert_feed.alert_kind_daily(spark, folder).collect()] == [(4, None)]
