@@ -35,12 +35,13 @@ def test_draws_follow_the_lattice():
                 for ids, weight in ways(rest[n:]):
                     yield (found, *ids), p.weight[found] * weight
 
-    weights = dict(ways(" there"))
-    total, n = sum(weights.values()), 20_000
-    drawn = Counter(tuple(x.tolist()) for x in p.encode([" there"] * n, range(n)))
-    assert set(drawn) <= set(weights)
-    for ids, w in weights.items():
-        assert abs(drawn[ids] / n - w / total) < 0.02
+    for word in (" there", " internationalised", "      "):
+        weights = dict(ways(word))
+        total, n = sum(weights.values()), 20_000
+        drawn = Counter(tuple(x.tolist()) for x in p.encode([word] * n, range(n)))
+        assert set(drawn) <= set(weights)
+        for ids, w in weights.items():
+            assert abs(drawn[ids] / n - w / total) < 0.02
 
 
 def test_neighbours_do_not_matter(monkeypatch):
