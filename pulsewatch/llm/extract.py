@@ -22,16 +22,18 @@ from pulsewatch.session import ship_by_value, store
 
 ship_by_value(__name__)
 
-CONTAINERS = set("body main article section div td".split())
+CONTAINERS = set("body main article section div td form".split())
 BLOCKS = CONTAINERS | set("html p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre figure figcaption br hr address details summary".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Parts of a page that are never its main text, by tag or by a word of class, id or role.
-DROPPED_TAGS = set("head title script style noscript template nav header footer aside form button select textarea iframe svg object canvas dialog menu".split())
+DROPPED_TAGS = set("head title script style noscript template nav header footer aside label legend button select textarea iframe svg object canvas dialog menu".split())
 DROPPED_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
     "menu modal nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+KEPT_WORDS = set("has have no not non with without free hide hidden after before".split())  # has-sidebar and ad-free are not about the part itself
+FORM = re.compile(r".*?/form(?![^./])[^/]*")
 MORE = 0.1  # the share of text by which a container must exceed one inside it to take its place
 KEPT_TAGS = {"html", "body", "main", "article"}  # classes of these describe the page, not a part of it
 CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -52,6 +54,21 @@ class Page(HTMLParser):
         self.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html or ""))
         self.close()
         self.end_block()
+        self.drop_forms()
+
+    def drop_forms(self) -> None:
+        """Leave out forms, but for one around the page's text."""
+        held: dict[str, int] = defaultdict(int)
+        for path, n in self.own.items():
+            if form := FORM.match(path):
+                held[form[0]] += n
+        whole = sum(self.own.values())
+        for form in [f for f, n in held.items() if n * 2 < whole]:
+            inside = lambda p: p == form or p.startswith(f"{form}/")
+            self.scores[form.rpartition("/")[0]] -= self.own.get(form, 0) / 2
+            self.blocks = [b for b in self.blocks if not inside(b[0])]
+            self.own = defaultdict(int, {p: n for p, n in self.own.items() if not inside(p)})
+            self.scores = defaultdict(float, {p: n for p, n in self.scores.items() if not inside(p)})
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -68,8 +85,8 @@ class Page(HTMLParser):
         above, dropped = (self.stack[-1][1:]) if self.stack else ("", False)
         said = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
         if not dropped:
-            words = re.split(r"[^a-z]+", " ".join(said.values()).lower()) if said else []
-            dropped = tag in DROPPED_TAGS or tag not in KEPT_TAGS and not DROPPED_WORDS.isdisjoint(words)
+            names = [set(re.split(r"[^a-z]+", name)) for name in " ".join(said.values()).lower().split()] if said else []
+            dropped = tag in DROPPED_TAGS or tag not in KEPT_TAGS and any(w & DROPPED_WORDS and not w & KEPT_WORDS for w in names)
         if tag in CONTAINERS and not dropped:
             named = sorted(re.sub(r"\d+", "#", c) for c in said.get("class", "").split())
             above = f"{above}/{'.'.join([tag, *named])}"

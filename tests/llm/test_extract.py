@@ -48,3 +48,18 @@ def test_text_in_several_containers(spark):
     words = lambda name, n: [f"{name}{i}" for i in range(n)]
     assert all(got[i].split() == words("intro", 60) + words("text", 90) + words("end", 50) for i in (0, 1))
     assert all(got[i].split() == words("text", 90) for i in range(2, 6))
+
+
+def test_text_inside_forms_and_layout_classes(spark):
+    """One form may hold the whole page, and a class may say what a page has beside its text."""
+    text = "<h1>Title</h1><p>" + "Some words of the text. " * 9 + "</p>"
+    search = "<form class='find'><p>Search the site</p><label>Words</label><input name=q></form>"
+    pages = [
+        f"<body><form id=f1 action=x><div class=nav>Home</div><div class=text>{text}</div><label>Name</label></form></body>",
+        f"<body><div class='page has-sidebar'><div class='no-comments ad-free-content'>{text}</div><div class=sidebar>More</div></div></body>",
+        f"<body>{search}<div class=text>{text}{search}</div></body>",
+        f"<body><article>{text}{search}</article></body>",
+    ]
+    rows = [(i, f"http://{i}.example/", p) for i, p in enumerate(pages)]
+    got = extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {x.text for x in got} == {("Title " + "Some words of the text. " * 9).strip()} and len(got) == len(pages)
