@@ -1,9 +1,10 @@
 """Secret scans: candidates by pattern, false positives removed by a random forest.
 
 Long strings without spaces are candidates, and so is whatever is assigned to
-the name of a credential. Most are harmless: checksums, identifiers, paths, long words. A random forest trained on labelled findings
-tells them apart by length, changes between kinds of characters, words inside,
-path signs and the words before.
+the name of a credential or stands as the password in a url. Most are harmless:
+checksums, identifiers, paths, long words. A random forest trained on labelled
+findings tells them apart by length, changes between kinds of characters, words
+inside, path signs and the words before.
 """
 
 from __future__ import annotations
@@ -30,7 +31,13 @@ ASSIGNED = re.compile(r"[=:]+>?\s*[\"']?(?=([^\s\"']+))")
 NEAR = 40  # characters before a candidate that are looked at
 CREDENTIAL = "token secret password passwd pwd key apikey auth bearer credential credentials private access".split()
 NAMED = re.compile(rf"(?:{'|'.join(CREDENTIAL)})[\w-]*[\"'\]]*\s*\Z", re.IGNORECASE)
-SERVICE = re.compile(r"A[KS]IA[A-Z2-7]{16}\b|gh[a-z]_|sk-")  # how keys of common services begin
+IN_URL = re.compile(r"://[^\s/:@]*:(?=([^\s/@]+)@)")
+URL_USER = re.compile(r"://[^\s/:@]*:\Z")
+# How keys of common services look.
+SERVICE = re.compile(
+    r"A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])|gh[a-z]_[A-Za-z0-9]{20}|github_pat_|glpat-|npm_[A-Za-z0-9]{20}|xox[a-z]-[A-Za-z0-9]|AIza[\w-]{30}|"
+    r"[sr]k[-_][\w-]{16}|eyJ[\w-]{8,}\.eyJ"
+)
 HARMLESS = "commit sha sha1 sha256 md5 checksum hash digest uuid id version revision etag build file path image see url ref example".split()
 DICTIONARY = (
     "about after also api app build class code com config content data default demo doc example file first from get home html http "
@@ -38,7 +45,7 @@ DICTIONARY = (
     "sample server service set share site src static system table temp test text that the this time type update user util value version "
     "view web with world your"
 ).split()
-FEATURES = ["length", "digits", "changes", "distinct", "dictionary", "path_signs", "after_path", "assigned", "credential", "harmless", "service", "upper", "signs"]
+FEATURES = ["length", "digits", "changes", "distinct", "dictionary", "path_signs", "after_path", "assigned", "credential", "harmless", "service", "upper", "signs", "in_url"]
 
 
 def features(before: str, found: str) -> list[float]:
@@ -61,12 +68,13 @@ def features(before: str, found: str) -> list[float]:
         float(bool(SERVICE.match(found))),
         sum(k == "u" for k in kinds) / n,
         sum(k == "s" for k in kinds) / n,
+        float(bool(URL_USER.search(before)) and "/" not in found),
     ]
 
 
 def candidates(text: str) -> list[tuple[int, str]]:
     """Start and string of all that may be a secret; one may lie inside another."""
-    found = {(m.start(), m[0]) for m in CANDIDATE.finditer(text)}
+    found = {(m.start(), m[0]) for m in CANDIDATE.finditer(text)} | {(m.start(1), m[1]) for m in IN_URL.finditer(text)}
     return sorted(found | {(m.start(1), m[1]) for m in ASSIGNED.finditer(text) if NAMED.search(text, max(0, m.start() - NEAR), m.start())})
 
 
@@ -82,9 +90,12 @@ def labelled_findings(n: int = 4000, seed: int = 0) -> list[tuple[str, str, int]
     syllables = lambda k: "".join(r.choice("bcdfghklmnprstvw") + r.choice("aeiou") + r.choice(["", "", "n", "r", "s"]) for _ in range(k))
     spoken = lambda k, sep: sep.join(syllables(r.randrange(1, 5)) for _ in range(k))
     password = lambda: chars(r.randrange(8, 16), "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789!@$%~:#&*")
+    services = [
+        lambda: "AKIA" + chars(16, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), lambda: "ghp_" + chars(36), lambda: "sk-" + chars(48),
+        lambda: "xoxb-" + chars(12, "0123456789") + "-" + chars(24), lambda: "AIza" + chars(35), lambda: f"eyJ{chars(17)}.eyJ{chars(r.randrange(20, 90))}.{chars(43)}",
+    ]
     secrets = [
-        lambda: hexed(r.choice([32, 40, 64])), lambda: chars(r.randrange(20, 60)), lambda: "AKIA" + chars(16, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-        lambda: "ghp_" + chars(36), lambda: "sk-" + chars(48), lambda: base64.b64encode(r.randbytes(r.randrange(16, 50))).decode(),
+        lambda: hexed(r.choice([32, 40, 64])), lambda: chars(r.randrange(20, 60)), *services, lambda: base64.b64encode(r.randbytes(r.randrange(16, 50))).decode(),
         password, lambda: syllables(r.randrange(2, 4)) + r.choice("!@$%_-") * r.randrange(2) + str(r.randrange(10, 9999)) + r.choice(["", "!", "$"]),
     ]
     others = [
@@ -95,11 +106,15 @@ def labelled_findings(n: int = 4000, seed: int = 0) -> list[tuple[str, str, int]
         lambda: (r.choice(["", "see ", "key "]), syllables(r.randrange(7, 20))), lambda: (r.choice(["", "/", "https:/"]), spoken(r.randrange(4, 9), r.choice("/-_."))),
         lambda: ("", spoken(2, ".") + "@" + spoken(2, ".") + ".com"), lambda: ("", r.choice("-_.~!/+") * r.randrange(16, 80)),
         lambda: (r.choice(CREDENTIAL) + r.choice([": ", " = ", "="]), r.choice([syllables(r.randrange(1, 5)), r.choice(DICTIONARY), str(r.randrange(99))]) + r.choice(["", ".", ",", ";"])),
-        lambda: ("", spoken(4, r.choice("/-_.")).upper()),
+        lambda: ("", spoken(4, r.choice("/-_.")).upper()), lambda: (f"http://{spoken(2, '.')}:", f"{r.randrange(80, 9999)}/{spoken(4, '/')}"),
     ]
     rows = []
     for i in range(n):
-        if i % 2:
+        if i % 8 == 1:  # keys of services are secrets whatever stands before them
+            rows.append((f"{words(3, ' ')} ", r.choice(services)() + r.choice(["", "", ".", ","]), 1))
+        elif i % 8 == 3 and r.random() < 0.5:
+            rows.append((f"{words(2, ' ')} {r.choice(['https', 'postgres', 'ftp'])}://{syllables(2)}:", r.choice([password, secrets[-1]])().replace("@", "!"), 1))
+        elif i % 2:
             name = r.choice(CREDENTIAL)
             mark = r.choice([' = "', "=", ": ", ": '", " "])
             rows.append((f"{words(2, ' ')} {name.upper() if r.random() < 0.3 else name}{mark}", r.choice(secrets)(), 1))
