@@ -105,6 +105,7 @@ def labelled_findings(n: int = 4000, seed: int = 0) -> list[tuple[str, str, int]
         lambda: ("api key = ", "your-" + words(2, "-") + "-key-1234"), lambda: ("token: ", r.choice("x0") * 20 + "1234"), lambda: ("version ", "1.2.3-" + words(2, ".") + ".20250301"),
         lambda: (r.choice(["", "see ", "key "]), syllables(r.randrange(7, 20))), lambda: (r.choice(["", "/", "https:/"]), spoken(r.randrange(4, 9), r.choice("/-_."))),
         lambda: ("", spoken(2, ".") + "@" + spoken(2, ".") + ".com"), lambda: ("", r.choice("-_.~!/+") * r.randrange(16, 80)),
+        *[lambda: ("", r.choice([str.capitalize, str.upper, str])(syllables(r.randrange(5, 14))) + r.choice(["", ".", "!!", "%%", ","]))] * 3,
         lambda: (r.choice(CREDENTIAL) + r.choice([": ", " = ", "="]), r.choice([syllables(r.randrange(1, 5)), r.choice(DICTIONARY), str(r.randrange(99))]) + r.choice(["", ".", ",", ";"])),
         lambda: ("", spoken(4, r.choice("/-_.")).upper()), lambda: (f"http://{spoken(2, '.')}:", f"{r.randrange(80, 9999)}/{spoken(4, '/')}"),
     ]
