@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.functions import delivery as dl
 from pulsewatch.functions.timecols import epoch_ms
-from pulsewatch.operators import records
+from pulsewatch.operators import records, windows
 from pulsewatch.plans import common
 from pulsewatch.sources import landing
 
@@ -73,6 +73,19 @@ FROM delivery_log WHERE NOT ({_SENT}) GROUP BY 1
 """
 
 
+WEBHOOK_OUTAGES_SQL = f"""
+WITH d AS (SELECT *, ({_SENT}) AS ok FROM delivery_log),
+parts AS (
+  SELECT *, coalesce(sum(ok::INT) OVER (ORDER BY attempted_at, attempt_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS part FROM d
+)
+SELECT arg_min(attempt_id, (attempted_at, attempt_id)) FILTER (WHERE NOT ok) AS first_attempt_id,
+       min(attempted_at) FILTER (WHERE NOT ok) AS started_at, max(attempted_at) FILTER (WHERE ok) AS ended_at,
+       count(*) FILTER (WHERE NOT ok) AS attempts,
+       count(DISTINCT (alert_partition, alert_offset)) FILTER (WHERE NOT ok) AS alerts
+FROM parts GROUP BY part HAVING count(*) FILTER (WHERE NOT ok) >= 3
+"""
+
+
 def _by_alert(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("alert_partition", "topic_partition").withColumnRenamed("alert_offset", "record_offset")
 
@@ -254,3 +267,28 @@ def delivery_retry_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     minutes = F.when(throttled == 0, 0).otherwise(F.least(F.lit(60), F.pow(F.lit(2), F.least(throttled - 1, F.lit(6))))).cast("int")
     retry_at = F.coalesce(F.timestamp_add("MINUTE", minutes, F.col("last")), "arrival_time")
     return open_alerts.select(*landing.RECORD_ID, F.coalesce("attempts", F.lit(0)).alias("attempts"), throttled.alias("throttled"), retry_at.alias("retry_at"))
+
+
+def webhook_outages(spark: SparkSession, tables_dir: str, min_attempts: int = 3) -> DataFrame:
+    """Periods in which no alert got through: series of at least ``min_attempts`` failed attempts without a sent one between.
+
+    ``ended_at`` is the time of the sent attempt that ends the outage, NULL
+    while it lasts. Attempts are ordered within each hour, and hours by one
+    summary row each, so no task sorts the whole log.
+    """
+    at = F.struct("attempted_at", "attempt_id")
+    sent = dl.is_sent()
+    log = landing.delivery_log(spark, tables_dir).select(
+        "attempt_id", "attempted_at", sent.alias("ok"), F.when(sent, at).alias("sent_at"),
+        F.when(~sent, at).alias("failed_at"), F.when(~sent, F.struct("alert_partition", "alert_offset")).alias("alert"),
+        F.date_trunc("hour", "attempted_at").alias("hour"),
+    )
+    # All attempts after one success, up to and including the next, have the same success before them.
+    parts = windows.running_max_before(log, "sent_at", ["attempted_at", "attempt_id"], "hour", "sent_before")
+    found = parts.groupBy("sent_before").agg(
+        F.min("failed_at").alias("first"), F.max("sent_at")["attempted_at"].alias("ended_at"),
+        F.count("failed_at").alias("attempts"), F.count_distinct("alert").alias("alerts"),
+    )
+    return found.where(F.col("attempts") >= min_attempts).select(
+        F.col("first.attempt_id").alias("first_attempt_id"), F.col("first.attempted_at").alias("started_at"), "ended_at", "attempts", "alerts"
+    )

@@ -20,6 +20,7 @@ CASES = {
     "duplicate_deliveries": (delivery.duplicate_deliveries, delivery.DUPLICATE_DELIVERIES_SQL),
     "orphan_attempts": (delivery.orphan_attempts, delivery.ORPHAN_ATTEMPTS_SQL),
     "delivery_error_breakdown": (delivery.delivery_error_breakdown, delivery.DELIVERY_ERROR_BREAKDOWN_SQL),
+    "webhook_outages": (delivery.webhook_outages, delivery.WEBHOOK_OUTAGES_SQL),
     "heartbeat_gap_profile": (silences.heartbeat_gap_profile, silences.HEARTBEAT_GAP_PROFILE_SQL),
     "silence_intervals": (silences.silence_intervals, silences.SILENCE_INTERVALS_SQL),
     "gap_histogram": (silences.gap_histogram, silences.GAP_HISTOGRAM_SQL),
