@@ -69,6 +69,32 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """Stored tables that one job needs for a while; leaving the ``with`` block deletes them.
+
+    Whatever the job returns must be stored outside of it first, as plans that
+    still read a deleted table fail.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, []
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Like the function ``store``, but only until the block ends."""
+        path = scratch_path(self._spark, name)
+        self._made.append(path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for made in self._made:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the store that Spark reaches under the path."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
