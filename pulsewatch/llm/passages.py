@@ -10,7 +10,8 @@ text that differs otherwise are found by winnowed hashes, whatever its lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from math import ceil, log
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.llm import tables
 from pulsewatch.operators.graph import connected_components
-from pulsewatch.session import ship_by_value, store
+from pulsewatch.session import Workspace, ship_by_value, store
 
 ship_by_value(__name__)
 
@@ -29,7 +30,8 @@ SHINGLE = 5
 ROWS = 4  # hashes of a band
 RUN = 40  # words of a run that is looked up
 SHARED = 50  # equal words in a row that are always found
-BLOCK = 4096  # shingles hashed at once
+BLOCK = 1 << 17  # hashes of shingles held at once, or those of one document
+PACK = 1 << 17  # characters of short texts that are read together
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that keeps the order of words in a shingle
 
 
@@ -49,18 +51,29 @@ def shingles(text: str) -> np.ndarray:
 
 def hash_family(bands: int) -> np.ndarray:
     """Odd factors and shifts of the hash functions that all bands need."""
-    return np.random.default_rng(1).integers(1, 1 << 63, (2, bands * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def signature(text: str, family: np.ndarray) -> np.ndarray:
-    """One digest per band of minimum hashes."""
-    factor, shift = family
-    found = shingles(text)
-    least = np.full(len(factor), np.iinfo(np.uint64).max)
-    for i in range(0, len(found), BLOCK):
-        mixed = found[i : i + BLOCK, None] * factor + shift
-        least = np.minimum(least, (mixed ^ mixed >> np.uint64(31)).min(0))
-    return np.array([xxhash.xxh64_intdigest(b.tobytes(), i) for i, b in enumerate(least.reshape(-1, ROWS))], np.uint64).view(np.int64)
+    return np.random.default_rng(1).integers(1, 1 << 31, (2, bands * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def signatures(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, family: np.ndarray) -> np.ndarray:
+    """One digest per band of minimum hashes, for each of the paragraphs that start and end at these words."""
+    if not len(starts):
+        return np.empty((0, family.shape[1] // ROWS), np.int64)
+    grams = np.zeros(len(words) - SHINGLE + 2, np.uint64)  # one more, so that each end is a place
+    for i in range(SHINGLE):
+        grams[:-1] = grams[:-1] * MIX + words[i : i + len(grams) - 1]
+    grams = ((grams ^ grams >> np.uint64(31)) * MIX >> np.uint64(32)).astype(np.uint32)
+    bounds, least = np.stack([starts, ends - SHINGLE + 1], 1).ravel(), []
+    step = max(BLOCK // len(grams), 1)
+    for i in range(0, family.shape[1], step):
+        factor, shift = family[:, i : i + step, None]
+        mixed = grams * factor
+        mixed += shift
+        least.append(np.minimum.reduceat(mixed, bounds, axis=1)[:, ::2])
+    rows = np.concatenate(least).astype(np.uint64).reshape(-1, ROWS, len(starts))
+    digest = np.arange(1, len(rows) + 1, dtype=np.uint64)[:, None] * MIX
+    for i in range(ROWS):
+        digest = (digest ^ digest >> np.uint64(29)) * MIX + rows[:, i]
+    return (digest ^ digest >> np.uint64(32)).T.view(np.int64)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -102,25 +115,21 @@ def _rare_shingles(members: DataFrame, texts: DataFrame, similarity: float) -> D
     return found.where(spare > 0).select("paragraph_key", "n", F.slice("all", 1, spare).alias("rare"))
 
 
-def similar_paragraphs(texts: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Components (vertex, component) of similar texts among distinct (paragraph_key, paragraph).
+def similar_paragraphs(signed: DataFrame, read_texts: Callable[[DataFrame], DataFrame], similarity: float = 0.8) -> DataFrame:
+    """Components (vertex, component) of similar texts among distinct (paragraph_key, bands).
 
-    All members of a band's bucket are first compared with its most central
-    one, which collides with the most others; this joins most groups of copies.
-    Members still in different components are compared with each other if
-    they are of similar size and share a rare shingle, as all similar pairs do.
+    ``read_texts`` gives the (paragraph_key, paragraph) of the keys that it is
+    handed; only texts that collide in a band are asked for. All members of a
+    band's bucket are first compared with its most central one, which collides
+    with the most others; this joins most groups of copies. Members still in
+    different components are compared with each other if they are of similar
+    size and share a rare shingle, as all similar pairs do.
     """
-    spark, bands = texts.sparkSession, bands_for(similarity, recall)
-
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        family = hash_family(bands)
-        for b in batches:
-            yield pd.DataFrame({"paragraph_key": b["paragraph_key"], "bands": [signature(t, family) for t in b["paragraph"]]})
-
-    signed = store(tables.small_batches(texts).mapInPandas(sign, "paragraph_key long, bands array<long>"), "passage-bands")
+    spark = signed.sparkSession
     members = signed.select("paragraph_key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = store(members.join(shared, "band"), "passage-buckets")
+    texts = read_texts(met.select("paragraph_key").distinct())
     central = met.groupBy("paragraph_key").agg(F.sum("n").alias("met"))
     hubs = met.join(central, "paragraph_key").groupBy("band").agg(F.max(F.struct("met", "paragraph_key"))["paragraph_key"].alias("src"))
     star = met.join(hubs, "band").where("src <> paragraph_key").select("src", F.col("paragraph_key").alias("dst"))
@@ -140,69 +149,143 @@ def similar_paragraphs(texts: DataFrame, similarity: float = 0.8, recall: float
     return connected_components(spark, more.unionByName(groups.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
 
 
-def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of chosen runs of RUN words: any SHARED words in a row that two texts share hold a common choice."""
-    words = np.array([xxhash.xxh64_intdigest(w) for w in text.encode("utf-8", "replace").split()], np.uint64)
+def winnow(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of chosen runs of RUN words: any SHARED words in a row that two texts share hold a common choice.
+
+    ``text`` numbers the text of each word; no run reaches from one into the next.
+    """
     if len(words) < SHARED:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    power = np.cumprod(np.r_[np.uint64(1), np.full(len(words) - 1, MIX)], dtype=np.uint64)
-    back = np.cumprod(np.r_[np.uint64(1), np.full(len(words) - RUN, np.uint64(pow(int(MIX), -1, 1 << 64)))], dtype=np.uint64)
-    total = np.r_[np.uint64(0), np.cumsum(words * power, dtype=np.uint64)]
-    runs = (total[RUN:] - total[:-RUN]) * back
-    runs = (runs ^ runs >> np.uint64(31)) * MIX
-    spans = np.lib.stride_tricks.sliding_window_view(runs, SHARED - RUN + 1)
-    at = np.unique(spans.argmin(1) + np.arange(len(spans)))
+    runs, width = words, 1
+    while width < RUN:  # a run's hash, from those of its two ends
+        step = min(width, RUN - width)
+        runs = (runs[:-step] * MIX + (runs[step:] ^ runs[step:] >> np.uint64(31))) * MIX
+        width += step
+    # The place of the least hash in each span of runs, from spans of half the width.
+    at, width = np.arange(len(runs)), 1
+    while width <= SHARED - RUN:
+        step = min(width, SHARED - RUN + 1 - width)
+        at = np.where(runs[at[:-step]] <= runs[at[step:]], at[:-step], at[step:])
+        width += step
+    at = np.unique(at[text[: len(at)] == text[SHARED - 1 :]])
     return at, runs[at].view(np.int64)
 
 
-def shared_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
+def packs(rows: pd.Series, texts: pd.Series) -> Iterator[tuple[np.ndarray, list[list[bytes]]]]:
+    """Texts cut into lines, in lower case, some at a time: numpy takes as long for a short array as for a longer one."""
+    held, lines, size = [], [], 0
+    for row, text in zip(rows, texts):
+        held.append(row)
+        lines.append(text.lower().encode("utf-8", "replace").split(b"\n"))
+        size += len(text)
+        if size > PACK:
+            yield np.array(held), lines
+            held, lines, size = [], [], 0
+    if held:
+        yield np.array(held), lines
+
+
+def scan(docs: DataFrame, family: np.ndarray, exact_words: int, min_words: int) -> DataFrame:
+    """Read each (row, text) once: all that later steps need of it, as numbers.
+
+    One row for each line of at least ``exact_words`` words (``line``,
+    ``n_words``, ``paragraph_key`` and, from ``min_words`` on, ``bands``), and
+    one for each text of at least SHARED words: the first word of each line and
+    the one after its last (``starts``, ``ends``), and the chosen runs (``at``,
+    ``run``) with the line in which each begins.
+    """
+
+    def read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            lines, texts = [], []
+            for rows, cut in packs(b["row"], b["text"]):
+                split = [x.split() for text in cut for x in text]
+                sizes = np.array([len(x) for x in split])
+                ends = np.cumsum(sizes)
+                starts = ends - sizes
+                words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(split)), np.uint64, ends[-1])
+                after = np.cumsum([len(text) for text in cut])  # the line after each text
+                first = np.r_[0, after[:-1]]
+                text = np.repeat(np.arange(len(cut)), after - first)
+                signed, kept = np.flatnonzero(sizes >= min_words), np.flatnonzero(sizes >= exact_words)
+                bands = dict(zip(signed.tolist(), signatures(words, starts[signed], ends[signed], family)))
+                keys = [xxhash.xxh64_intdigest(words[i:j].tobytes()) for i, j in zip(starts[kept].tolist(), ends[kept].tolist())]
+                found = {"row": rows[text[kept]], "line": kept - first[text[kept]], "n_words": sizes[kept], "paragraph_key": np.array(keys, np.uint64).view(np.int64)}
+                lines.append(pd.DataFrame(found).assign(bands=[bands.get(i) for i in kept.tolist()]))
+                at, run = winnow(words, np.repeat(text, sizes))
+                line = np.searchsorted(starts, at, "right") - 1
+                borders = np.searchsorted(text[line], np.arange(len(cut) + 1))
+                for i in np.flatnonzero(np.diff(borders)).tolist():
+                    mine, own, origin = slice(*borders[i : i + 2]), slice(first[i], after[i]), starts[first[i]]
+                    texts.append((rows[i], starts[own] - origin, ends[own] - origin, at[mine] - origin, run[mine], line[mine] - first[i]))
+            if lines:
+                yield pd.concat(lines).assign(starts=None, ends=None, at=None, run=None, run_line=None)
+            layout = pd.DataFrame(texts, columns=["row", "starts", "ends", "at", "run", "run_line"])
+            yield layout.assign(line=None, n_words=None, paragraph_key=None, bands=None)
+
+    kinds = "row long, line int, n_words long, paragraph_key long, bands array<long>, starts array<long>, ends array<long>, at array<long>, run array<long>, run_line array<long>"
+    return tables.small_batches(docs.select("row", F.coalesce("text", F.lit("")).alias("text"))).mapInPandas(read_lines, kinds)
+
+
+def texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The (paragraph_key, paragraph) that stand at these (paragraph_key, row, line)."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            made = []
+            for text, wanted in zip(b["text"], b["wanted"]):
+                lines = text.lower().split("\n")
+                made += [(x["paragraph_key"], lines[x["line"]]) for x in wanted]
+            yield pd.DataFrame(made, columns=["paragraph_key", "paragraph"])
+
+    wanted = places.groupBy("row").agg(F.collect_list(F.struct("paragraph_key", "line")).alias("wanted"))
+    return tables.small_batches(docs.join(wanted, "row").select("text", "wanted")).mapInPandas(cut, "paragraph_key long, paragraph string")
+
+
+def shared_runs(docs: DataFrame, scanned: DataFrame, gone: DataFrame) -> DataFrame:
     """Runs of at least SHARED equal words that stand in two places, over line ends too.
 
-    Takes (row, doc_id, text) and the lines (row, line) that are removed as a
-    whole. A run that reaches into those counts as an earlier copy only for
-    places that lose the same words anyway. Columns: ``place``, ``from_word``,
-    ``n_words``, ``first`` (the earliest copy) and ``removed``, one row per line.
+    Takes (row, doc_id), what ``scan`` found and the lines (row, line) that are
+    removed as a whole. A run that reaches into those counts as an earlier copy
+    only for places that lose the same words anyway. Columns: ``place``,
+    ``from_word``, ``n_words``, ``first`` (the earliest copy) and ``removed``,
+    one row per line.
     """
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, bits = ["row", "starts", "ends", "at", "line", "last", "run", "lost"], np.int64(1) << np.arange(RUN)
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = np.int64(1) << np.arange(RUN)
         for b in batches:
-            made = []
-            for row, text, gone in zip(b["row"], b["text"], b["gone"]):
-                at, run = winnow(text)
-                if not len(at):
-                    continue
-                ends = np.cumsum([len(x.split()) for x in text.encode("utf-8", "replace").split(b"\n")])
-                starts, lost = np.r_[0, ends[:-1]], np.zeros(len(at), np.int64)
-                if gone is not None:
-                    words = np.zeros(ends[-1], bool)
-                    for i in gone:
-                        words[starts[i] : ends[i]] = True
-                    ends[gone] = starts[gone]
-                    lost = np.lib.stride_tricks.sliding_window_view(words, RUN)[at] @ bits
-                stay = lost != bits.sum()
-                at, run, lost = at[stay], run[stay], lost[stay]
+            for row, starts, ends, runs, gone in zip(b["row"], b["starts"], b["ends"], b["runs"], b["gone"]):
+                at, run = (np.array([x[k] for x in runs], np.int64) for k in ("at", "run"))
+                words = np.zeros(ends[-1], bool)
+                for i in [] if gone is None else gone:
+                    words[starts[i] : ends[i]] = True
+                lost = np.lib.stride_tricks.sliding_window_view(words, RUN)[at] @ bits
                 line, last = (np.searchsorted(starts, x, "right") - 1 for x in (at, at + RUN - 1))
-                made.append((row, starts, ends, at, line, last, run, lost))
-            yield pd.DataFrame(made, columns=names)
-
-    whole = docs.join(store(gone.groupBy("row").agg(F.collect_list("line").alias("gone")), "passage-lines"), "row", "left")
-    whole = tables.small_batches(whole).select("row", F.lower(F.coalesce("text", F.lit(""))).alias("text"), "gone")
-    kinds = "row long, starts array<long>, ends array<long>, at array<long>, line array<long>, last array<long>, run array<long>, lost array<long>"
-    chosen = store(whole.mapInPandas(choose, kinds), "passage-runs")
-    runs = chosen.select("row", F.explode(F.arrays_zip("at", "line", "last", "run", "lost")).alias("x")).select("row", "x.*")
-    spot = F.xxhash64("row", "line")
-    often = runs.groupBy("run").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high")
+                found = pd.DataFrame({"row": row, "at": at, "line": line, "last": last, "run": run, "lost": lost})
+                yield found[lost != bits.sum()]
+
+    def repeated(runs: DataFrame) -> DataFrame:
+        spot = F.xxhash64("row", "line")
+        often = runs.groupBy("run").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high")
+        return runs.join(often.select("run"), "run")
+
+    whole = scanned.where("at is not null")
+    runs = whole.select("row", F.explode(F.arrays_zip("at", "run", "run_line")).alias("x")).select("row", "x.at", "x.run", F.col("x.run_line").alias("line"))
+    runs = repeated(runs).groupBy("row").agg(F.collect_list(F.struct("at", "run")).alias("runs"))
+    lost = gone.groupBy("row").agg(F.collect_list("line").alias("gone"))
+    runs = whole.select("row", "starts", "ends").join(runs, "row").join(lost, "row", "left").select("row", "starts", "ends", "runs", "gone")
+    runs = store(tables.small_batches(runs).mapInPandas(weigh, "row long, at long, line long, last long, run long, lost long"), "passage-runs")
     place = F.struct("doc_id", "row", F.col("line").cast("int").alias("line"))
-    met = runs.join(often.select("run"), "run").join(docs.select("row", "doc_id"), "row").withColumn("place", place)
+    met = repeated(runs).join(docs.select("row", "doc_id"), "row").withColumn("place", place)
     met = store(met.drop("doc_id"), "passage-runs")
     firsts = met.groupBy("run", "lost").agg(F.min("place").alias("place")).groupBy("run").agg(F.collect_list(F.struct("place", "lost")).alias("firsts"))
     earlier = F.filter("firsts", lambda x: (x["place"] < F.col("place")) & (x["lost"].bitwiseAND(F.bitwise_not("lost")) == 0))
     held = met.join(firsts, "run").withColumn("first", F.array_min(F.transform(earlier, lambda x: x["place"])))
     held = held.select("row", "at", F.explode(F.sequence("line", "last")).alias("line"), F.coalesce("first", "place").alias("first"), F.col("first").isNotNull().alias("removed"))
     # The part of each run in each of its lines.
-    lines = chosen.select("row", F.posexplode(F.arrays_zip("starts", "ends")).alias("line", "x")).select("row", F.col("line").cast("long").alias("line"), "x.*")
-    held = held.join(lines.where("starts < ends"), ["row", "line"])
+    lines = whole.select("row", F.posexplode(F.arrays_zip("starts", "ends")).alias("line", "x")).select("row", F.col("line").cast("long").alias("line"), "x.*")
+    held = held.join(lines.where("starts < ends"), ["row", "line"]).join(gone, ["row", "line"], "left_anti")
     held = held.withColumn("from", F.greatest("at", "starts") - F.col("starts")).withColumn("to", F.least(F.col("at") + RUN, "ends") - F.col("starts"))
     # Words of a run that stood earlier go; a first occurrence that overlaps one of those is not listed beside it.
     line = Window.partitionBy("row", "line")
@@ -217,36 +300,49 @@ def shared_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
     return found.join(docs.select("row", "doc_id"), "row").select(place.alias("place"), "from_word", "n_words", "first", "removed")
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 30, similarity: float = 0.8) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 30, similarity: float = 0.8, exact_words: int = 8, recall: float = 0.999
+) -> DataFrame:
     """Every occurrence of a passage that repeats exactly or nearly, within or across documents.
 
     Columns: ``doc_id``, ``line`` and ``from_word`` (both from 0), ``n_words``,
     ``first_doc_id`` and ``first_line`` (the occurrence that stays, the same for
-    a whole group) and ``removed``. Passages are paragraphs, which are lines of
-    at least ``min_words`` words, and runs of 50 equal words or more in the rest
-    of the text. Such a run may extend over lines of any length and has one row
-    for each. Documents without any have no rows; NULL ids sort first.
+    a whole group) and ``removed``. Passages are paragraphs and runs of 50 equal
+    words or more in the rest of the text. Paragraphs are lines: those of at
+    least ``min_words`` words (5 or more) repeat if they are similar, those of
+    at least ``exact_words`` if their words are equal but for upper case. A run
+    may extend over lines of any length and has one row for each. Documents
+    without any have no rows; NULL ids sort first.
     """
-    # Ids may repeat: each row has a number of its own, stored so that it stays the same.
-    docs = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "passage-documents")
-    lines = docs.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    plain = F.trim(F.regexp_replace(F.lower("paragraph"), r"[\x09-\x0D\x20]+", " "))
-    lines = lines.withColumn("paragraph", plain).withColumn("n_words", F.length("paragraph") - F.length(F.translate("paragraph", " ", "")) + 1)
-    lines = lines.where(F.col("n_words") >= min_words).withColumn("paragraph_key", F.xxhash64("paragraph"))
-    place = F.struct("doc_id", "row", "line")
-    texts = store(lines.groupBy("paragraph_key").agg(F.min("paragraph").alias("paragraph")), "passage-texts")
-    groups = similar_paragraphs(texts, similarity)
-    narrow = store(lines.select(place.alias("place"), F.col("n_words").cast("long").alias("n_words"), "paragraph_key"), "passages")
-    placed = narrow.join(groups.withColumnRenamed("vertex", "paragraph_key"), "paragraph_key", "left")
-    placed = placed.withColumn("group", F.coalesce("component", "paragraph_key"))
-    firsts = placed.groupBy("group").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    whole = placed.join(firsts, "group").withColumn("removed", F.col("place") != F.col("first"))
-    columns = ["place", "from_word", "n_words", "first", "removed"]
-    whole = store(whole.withColumn("from_word", F.lit(0).cast("long")).select(columns), "passages-found")
-    inside = shared_runs(docs, whole.where("removed").select("place.row", "place.line"))
-    return whole.unionByName(inside).select(
-        "place.doc_id", "place.line", "from_word", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "removed"
-    )
+    spark = docs.sparkSession
+    with Workspace(spark) as work:
+        with Workspace(spark) as early:
+            # Ids may repeat: each row has a number of its own, stored so that it stays the same.
+            numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+            numbered = early.store(numbered, "passage-documents")
+            ids = work.store(numbered.select("row", "doc_id"), "passage-ids")
+            family = hash_family(bands_for(similarity, recall))
+            scanned = work.store(scan(numbered, family, min(exact_words, min_words), min_words), "passage-scan")
+            lines = scanned.where("line is not null")
+
+            def read_texts(keys: DataFrame) -> DataFrame:
+                one = lines.join(keys, "paragraph_key").groupBy("paragraph_key").agg(F.min(F.struct("row", "line")).alias("x"))
+                return early.store(texts_of(numbered, one.select("paragraph_key", "x.*")), "passage-texts")
+
+            signed = lines.where("bands is not null").select("paragraph_key", "bands").dropDuplicates(["paragraph_key"])
+            groups = store(similar_paragraphs(early.store(signed, "passage-bands"), read_texts, similarity), "passage-groups")
+        place = F.struct("doc_id", "row", "line")
+        placed = lines.join(ids, "row").select(place.alias("place"), "n_words", "paragraph_key")
+        placed = placed.join(groups.withColumnRenamed("vertex", "paragraph_key"), "paragraph_key", "left")
+        placed = placed.withColumn("group", F.coalesce("component", "paragraph_key"))
+        firsts = placed.groupBy("group").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        whole = placed.join(firsts, "group").withColumn("removed", F.col("place") != F.col("first"))
+        columns = ["place", "from_word", "n_words", "first", "removed"]
+        whole = work.store(whole.withColumn("from_word", F.lit(0).cast("long")).select(columns), "passages-found")
+        found = whole.unionByName(shared_runs(ids, scanned, whole.where("removed").select("place.row", "place.line"))).select(
+            "place.doc_id", "place.line", "from_word", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "removed"
+        )
+        return store(found, "passages")
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
