@@ -253,17 +253,20 @@ def shared_runs(docs: DataFrame, scanned: DataFrame, gone: DataFrame) -> DataFra
     """
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.int64(1) << np.arange(RUN)
+        names, bits = ["row", "at", "line", "last", "run", "lost"], np.int64(1) << np.arange(RUN)
         for b in batches:
-            for row, starts, ends, runs, gone in zip(b["row"], b["starts"], b["ends"], b["runs"], b["gone"]):
-                at, run = (np.array([x[k] for x in runs], np.int64) for k in ("at", "run"))
-                words = np.zeros(ends[-1], bool)
-                for i in [] if gone is None else gone:
-                    words[starts[i] : ends[i]] = True
-                lost = np.lib.stride_tricks.sliding_window_view(words, RUN)[at] @ bits
+            made = [[np.empty(0, np.int64)] * len(names)]
+            for row, starts, ends, at, run, gone in zip(b["row"], b["starts"], b["ends"], b["at"], b["run"], b["gone"]):
+                lost = np.zeros(len(at), np.int64)
+                if gone is not None:
+                    words = np.zeros(ends[-1], bool)
+                    for i in gone:
+                        words[starts[i] : ends[i]] = True
+                    lost = np.lib.stride_tricks.sliding_window_view(words, RUN)[at] @ bits
                 line, last = (np.searchsorted(starts, x, "right") - 1 for x in (at, at + RUN - 1))
-                found = pd.DataFrame({"row": row, "at": at, "line": line, "last": last, "run": run, "lost": lost})
-                yield found[lost != bits.sum()]
+                made.append([np.full(len(at), row), at, line, last, run, lost])
+            found = pd.DataFrame({name: np.concatenate(x) for name, x in zip(names, zip(*made))})
+            yield found[found["lost"] != bits.sum()]
 
     def repeated(runs: DataFrame) -> DataFrame:
         spot = F.xxhash64("row", "line")
@@ -274,7 +277,7 @@ def shared_runs(docs: DataFrame, scanned: DataFrame, gone: DataFrame) -> DataFra
     runs = whole.select("row", F.explode(F.arrays_zip("at", "run", "run_line")).alias("x")).select("row", "x.at", "x.run", F.col("x.run_line").alias("line"))
     runs = repeated(runs).groupBy("row").agg(F.collect_list(F.struct("at", "run")).alias("runs"))
     lost = gone.groupBy("row").agg(F.collect_list("line").alias("gone"))
-    runs = whole.select("row", "starts", "ends").join(runs, "row").join(lost, "row", "left").select("row", "starts", "ends", "runs", "gone")
+    runs = whole.select("row", "starts", "ends").join(runs, "row").join(lost, "row", "left").select("row", "starts", "ends", "runs.at", "runs.run", "gone")
     runs = store(tables.small_batches(runs).mapInPandas(weigh, "row long, at long, line long, last long, run long, lost long"), "passage-runs")
     place = F.struct("doc_id", "row", F.col("line").cast("int").alias("line"))
     met = repeated(runs).join(docs.select("row", "doc_id"), "row").withColumn("place", place)

@@ -73,6 +73,19 @@ def test_passage_over_short_lines(spark):
     assert 44 <= found[None] <= 64 and 88 <= found[5] <= 128
 
 
+def test_short_lines_repeat_if_equal(spark):
+    r = random.Random(6)
+    lines = [" ".join(f"w{r.randrange(5000)}" for _ in range(n)) for n in (7, 8, 12, 29)]
+    texts = ["\n".join(r.choice([x, x.upper(), x.replace(" ", " \t")]) for x in r.choices(lines, k=3)) for _ in range(30)]
+    first, expected = {}, {}
+    for i, text in enumerate(texts):
+        for j, line in enumerate(text.split("\n")):
+            if len(line.split()) >= 8:
+                expected[i, j] = first.setdefault(tuple(line.lower().split()), (i, j))
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("from_word = 0").collect()
+    assert {(x.doc_id, x.line): (x.first_doc_id, x.first_line) for x in found if x.removed} == {k: v for k, v in expected.items() if k != v}
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert passages.bands_for(0.8) == 14
