@@ -311,7 +311,8 @@ def repeated_passages(
     Columns: ``doc_id``, ``line`` and ``from_word`` (both from 0), ``n_words``,
     ``first_doc_id`` and ``first_line`` (the occurrence that stays, the same for
     a whole group) and ``removed``. Passages are paragraphs and runs of 50 equal
-    words or more in the rest of the text. Paragraphs are lines: those of at
+    words or more in the rest of the text, of which up to 10 words at each end may
+    be missing; some runs of 40 to 49 words are found too. Paragraphs are lines: those of at
     least ``min_words`` words (5 or more) repeat if they are similar, those of
     at least ``exact_words`` if their words are equal but for upper case. A run
     may extend over lines of any length and has one row for each. Documents
