@@ -24,10 +24,11 @@ Both operators keep every row: repeated times are separate heartbeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.timecols import MS_PER_MINUTE
+from pulsewatch.session import parts_for
 
 DEFAULT_BUCKET_MS = MS_PER_MINUTE
 
@@ -76,71 +77,42 @@ def gap_runs(
     ms: str = "ms",
     threshold_ms: int | str = 30,
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Gap-based runs: (key, first_ms, last_ms, count), one row per run, the last run included.
 
     A run ends where the next time of the key exceeds the previous one by more
     than the threshold. Per key, counts sum to the key's rows.
     ``threshold_ms`` is a number, or the name of a column of ``df`` holding a
-    per-key threshold (constant within each key).
+    per-key threshold (constant within each key). The rows are counted first; if
+    that is slow, pass a frame with at least as many rows as ``among``.
     """
-    base = df.where(F.col(ms).isNotNull())
-    if isinstance(threshold_ms, str):
-        rows = base.select(
-            F.col(key), F.col(ms), F.floor(F.col(ms) / F.lit(bucket_ms)).alias(_B), F.col(threshold_ms).alias("_t")
+    parts = parts_for(df if among is None else among)
+    t = F.col(threshold_ms) if isinstance(threshold_ms, str) else F.lit(threshold_ms)
+    rows = df.where(F.col(ms).isNotNull()).select(key, ms, F.floor(F.col(ms) / F.lit(bucket_ms)).alias(_B), t.alias("_t"))
+
+    def runs_within(pieces: DataFrame, by: list[str], first: str, last: str, count: Column) -> DataFrame:
+        """Join what lies at most the threshold apart; all rows with equal ``by`` are in one task."""
+        along = Window.partitionBy(*by).orderBy(first)
+        before = F.lag(last).over(along)
+        start = F.when(before.isNull() | (F.col(first) - before > F.col("_t")), F.col(first))
+        # A row belongs to the latest start at or before it.
+        started = pieces.withColumn("_start", start).withColumn(
+            "_run", F.max("_start").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         )
-    else:
-        rows = _bucketed(base, key, ms, bucket_ms).withColumn("_t", F.lit(threshold_ms))
-    t = F.col("_t")
-    in_bucket = Window.partitionBy(key, _B).orderBy(ms)
-    prev = F.lag(ms).over(in_bucket)
-    starts_here = prev.isNull() | (F.col(ms) - prev > t)
-    flagged = rows.withColumn("_start", F.when(starts_here, F.col(ms)))
-    # Within a bucket, a row belongs to the latest local run start at or before it.
-    flagged = flagged.withColumn(
-        "_local", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    # Pieces: runs as seen inside one bucket. Grouping by (key, bucket, ...)
-    # reuses the window's partitioning, so this adds no shuffle.
-    pieces = flagged.groupBy(key, _B, "_local").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(ms).alias("_last"), F.first("_t").alias("_t")
-    )
-
-    # Only the first piece of a bucket can continue a run from an earlier
-    # bucket. Decide that per bucket, ordering just bucket summaries per key.
-    summary = pieces.groupBy(key, _B).agg(
-        F.min("_local").alias("_first"),
-        F.max("_local").alias("_last_start"),
-        F.max("_last").alias("_bucket_last"),
-        F.count(F.lit(1)).alias("_pieces"),
-        F.first("_t").alias("_t"),
-    )
-    by_bucket = Window.partitionBy(key).orderBy(_B)
-    prev_last = F.lag("_bucket_last").over(by_bucket)
-    summary = summary.withColumn("_continues", prev_last.isNotNull() & (F.col("_first") - prev_last <= t))
-    # The latest true run start inside a bucket: its last piece, unless that
-    # piece is also the first one and continues an earlier run.
-    summary = summary.withColumn(
-        "_true_last_start", F.when((F.col("_pieces") > 1) | ~F.col("_continues"), F.col("_last_start"))
-    )
-    summary = summary.withColumn(
-        "_carried",
-        F.last("_true_last_start", ignorenulls=True).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    continuing = summary.where("_continues").select(key, _B, F.col("_first").alias("_cont_first"), "_carried")
-
-    resolved = pieces.join(continuing, on=[key, _B], how="left").select(
-        key,
-        F.when(F.col("_local") == F.col("_cont_first"), F.col("_carried")).otherwise(F.col("_local")).alias("first_ms"),
-        "_n",
-        "_last",
-        "_t",
-    )
-    runs = resolved.groupBy(key, "first_ms").agg(
-        F.max("_last").alias("last_ms"), F.sum("_n").alias("count"), F.first("_t").alias("threshold_ms")
-    )
+        return started.groupBy(*by, "_run").agg(F.max(last).alias("_last"), count.alias("_n"), F.first("_t").alias("_t"))
+
+    # Pieces: runs as seen inside one bucket.
+    pieces = runs_within(rows.repartition(parts, key, _B), [key, _B], ms, ms, F.count(F.lit(1))).withColumnRenamed("_run", "_first")
+    # Only the first and the last piece of a bucket can go on in another one. They are
+    # ordered per key; the others stay with their bucket, where none of them meet.
+    in_bucket = Window.partitionBy(key, _B)
+    inner = (F.col("_first") > F.min("_first").over(in_bucket)) & (F.col("_first") < F.max("_first").over(in_bucket))
+    placed = pieces.withColumn("_inner", inner).withColumn("_home", F.when(F.col("_inner"), F.col(_B))).drop("_inner", _B)
+    runs = runs_within(placed.repartition(parts, key, "_home"), [key, "_home"], "_first", "_last", F.sum("_n"))
     # A per-key threshold column is returned with the runs; a constant is not.
-    return runs if isinstance(threshold_ms, str) else runs.drop("threshold_ms")
+    threshold = [F.col("_t").alias("threshold_ms")] if isinstance(threshold_ms, str) else []
+    return runs.select(key, F.col("_run").alias("first_ms"), F.col("_last").alias("last_ms"), F.col("_n").alias("count"), *threshold)
 
 
 def merge_runs(runs: DataFrame, threshold_ms: int = 30, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:

@@ -58,13 +58,13 @@ FROM g, t GROUP BY key, threshold_ms
 """
 
 
-def detect_missing_events(beats: DataFrame, threshold_ms: int | str = DEFAULT_THRESHOLD_MS) -> DataFrame:
+def detect_missing_events(beats: DataFrame, threshold_ms: int | str = DEFAULT_THRESHOLD_MS, among: DataFrame | None = None) -> DataFrame:
     """Alerts of a heartbeat frame (key, ms): key, alert, timestamp, count.
 
     ``threshold_ms`` may name a per-key threshold column of ``beats``; the
-    result then also carries ``threshold_ms``.
+    result then also carries ``threshold_ms``. ``among`` as in :func:`sessions.gap_runs`.
     """
-    runs = sessions.gap_runs(beats, "key", "ms", threshold_ms)
+    runs = sessions.gap_runs(beats, "key", "ms", threshold_ms, among=among)
     t = F.col("threshold_ms") if isinstance(threshold_ms, str) else F.lit(threshold_ms)
     out = runs.select(
         "key",
@@ -193,7 +193,7 @@ def adaptive_threshold_alerts(
     )
     # A shuffle join on key; adaptive execution splits a hot key's partition.
     beats_t = beats.join(thresholds, "key")
-    alerts = detect_missing_events(beats_t, "threshold_ms")
+    alerts = detect_missing_events(beats_t, "threshold_ms", among=beats)
     return alerts.select("key", "threshold_ms", "count", "timestamp")
 
 
