@@ -286,7 +286,7 @@ def error_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_errors(landed: DataFrame) -> DataFrame:
     """Error events among landed event records, once per record: key, topic_partition, record_offset, timestamp."""
-    ev = records.decode_events(records.distinct_records(landed.where(jc.may_contain_text("value", "error"))), keep=("source",))
+    ev = records.decode_events(records.distinct_records(landed.where(jc.may_contain_text("value", "error")), among=landed), keep=("source",))
     return ev.where(common.is_error("type") & (F.col("timestamp") >= 0)).select(
         source_key("source").alias("key"), "topic_partition", "record_offset", "timestamp"
     )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pulsewatch import session
-from pulsewatch.operators import sessions
+from pulsewatch.operators import records, sessions
+from pulsewatch.plans import silences, tables
+from pulsewatch.sources import landing
 
 
 def test_runs_of_many_rows_are_found_in_small_parts(spark, monkeypatch):
@@ -14,3 +16,19 @@ def test_runs_of_many_rows_are_found_in_small_parts(spark, monkeypatch):
     runs = sessions.gap_runs(beats, threshold_ms=400)
     assert runs.rdd.getNumPartitions() == 40
     assert {(r.key, r["count"]) for r in runs.collect()} == {(str(k), 5715 if k < 2 else 5714) for k in range(7)}
+
+
+def _landed(spark, n):
+    """Made-up event records, one each 50 ms."""
+    value = F.format_string('{"type":"ok","message":"m","timestamp":%d}', F.col("id"))
+    return spark.range(n).select(
+        F.lit("a.b").alias("source"), value.alias("value"), F.lit("events").alias("topic"), F.lit(0).alias("topic_partition"),
+        F.col("id").alias("record_offset"), F.timestamp_millis(F.col("id") * 50).cast("timestamp_ntz").alias("arrival_time"),
+    )
+
+
+def test_copies_of_records_are_found_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    landed = _landed(spark, 10_000)
+    once = records.distinct_records(landed.unionByName(landed))
+    assert once.rdd.getNumPartitions() == 20 and once.count() == 10_000
