@@ -44,14 +44,12 @@ def merge_records(spark: SparkSession, landed: DataFrame, table_path: str, quara
     number of inserted rows.
     """
     session.prepare(spark)
-    recs = records.distinct_records(landed)
-    decode, schema = {
-        "event": (records.decode_events, tables.EVENTS_SCHEMA),
-        "alert": (records.decode_alerts, tables.ALERTS_SCHEMA),
-    }[kind]
+    schema = {"event": tables.EVENTS_SCHEMA, "alert": tables.ALERTS_SCHEMA}[kind]
     columns = [c.split()[0] for c in schema.split(", ")]
-    inserted = tables.insert_new(decode(recs).select(*columns), table_path, schema, landing.RECORD_ID, ["date"])
-    bad = records.rejected(recs, kind)
+    # Parsed and stored once, for both tables.
+    rows = session.store(records.decode_or_reject(records.distinct_records(landed), kind), "merge-rows")
+    inserted = tables.insert_new(rows.where("reason IS NULL").select(*columns), table_path, schema, landing.RECORD_ID, ["date"])
+    bad = rows.where("reason IS NOT NULL").select(*landing.RECORD_ID, "value", "reason")
     if session.exists(spark, quarantine_path):
         held = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
         bad = session.store(bad.join(held.select(*landing.RECORD_ID), landing.RECORD_ID, "left_anti"), "quarantine-rows")

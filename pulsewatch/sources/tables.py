@@ -90,13 +90,14 @@ def insert_new(rows: DataFrame, path: str, schema: str, record_id: list[str], pa
     """Append the rows whose ``record_id`` the table does not hold yet and return their number.
 
     A record must always fall into the same partition: only partitions that ``rows`` touch are read and get new
-    files. A load that is run again, or overlaps with another, adds nothing.
+    files. A load that is run again, or overlaps with another, adds nothing. ``rows`` are read several times: store
+    them first if they take long to compute.
     """
     spark = rows.sparkSession
-    rows = session.store(rows, "merge-rows")
     if session.exists(spark, path):
         table = touched_partitions(spark.read.schema(schema).parquet(path), rows, partition_by)
         # Stored before the table is written to, which the search reads.
+        rows = rows.repartition(session.parts_for(rows), *record_id)
         rows = session.store(rows.join(table.select(*record_id), record_id, "left_anti"), "new-rows")
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
     return rows.count()

@@ -32,3 +32,10 @@ def test_copies_of_records_are_found_in_small_parts(spark, monkeypatch):
     landed = _landed(spark, 10_000)
     once = records.distinct_records(landed.unionByName(landed))
     assert once.rdd.getNumPartitions() == 20 and once.count() == 10_000
+
+
+def test_a_load_is_parsed_once(spark, monkeypatch, tmp_path):
+    parsed, parse = [], records.with_outcome
+    monkeypatch.setattr(records, "with_outcome", lambda *a: parsed.append(a) or parse(*a))
+    assert tables.merge_records(spark, _landed(spark, 20), f"{tmp_path}/t", f"{tmp_path}/q") == 20
+    assert len(parsed) == 1
