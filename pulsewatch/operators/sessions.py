@@ -124,6 +124,7 @@ def merge_runs(runs: DataFrame, threshold_ms: int = 30, bucket_ms: int = DEFAULT
     key are ordered within time buckets, and only bucket summaries per key.
     """
     rows = runs.select("key", "first_ms", "last_ms", "count", F.floor(F.col("first_ms") / F.lit(bucket_ms)).alias(_B))
+    rows = rows.repartition(parts_for(runs), "key", _B)
     earlier_buckets = Window.partitionBy("key").orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     in_bucket = Window.partitionBy("key", _B).orderBy("first_ms", "last_ms")
 

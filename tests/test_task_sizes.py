@@ -39,3 +39,12 @@ def test_a_load_is_parsed_once(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(records, "with_outcome", lambda *a: parsed.append(a) or parse(*a))
     assert tables.merge_records(spark, _landed(spark, 20), f"{tmp_path}/t", f"{tmp_path}/q") == 20
     assert len(parsed) == 1
+
+
+def test_runs_are_merged_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    at = (F.col("id") * 50).alias("first_ms")
+    runs = spark.range(40_000).select(F.lit("a").alias("key"), at, at.alias("last_ms"), F.lit(1).cast("bigint").alias("count"))
+    merged = sessions.merge_runs(runs, threshold_ms=50)
+    assert ", 40), REPARTITION_BY_NUM" in merged._jdf.queryExecution().toString()
+    assert [r["count"] for r in merged.collect()] == [40_000]
