@@ -287,7 +287,7 @@ def correlated_silences(
     meets the starts of its own and the next bucket, so only starts that can
     coincide are ever paired; pair counts are aggregated right away.
     """
-    starts = silence_starts(spark, tables_dir, threshold_ms)
+    starts = store(silence_starts(spark, tables_dir, threshold_ms), "silence-starts")
     a = starts.select(F.col("key").alias("source_a"), F.col("start_ms").alias("ta"), F.floor(F.col("start_ms") / within_ms).alias("_b"))
     b = starts.select(F.col("key").alias("source_b"), F.col("start_ms").alias("tb"), F.floor(F.col("start_ms") / within_ms).alias("_bb"))
     b = b.select("source_b", "tb", F.explode(F.array(F.col("_bb"), F.col("_bb") - 1, F.col("_bb") + 1)).alias("_b"))

@@ -48,3 +48,9 @@ def test_runs_are_merged_in_small_parts(spark, monkeypatch):
     merged = sessions.merge_runs(runs, threshold_ms=50)
     assert ", 40), REPARTITION_BY_NUM" in merged._jdf.queryExecution().toString()
     assert [r["count"] for r in merged.collect()] == [40_000]
+
+
+def test_silences_are_found_once_for_both_sides_of_a_pair(spark, tmp_path):
+    _landed(spark, 20).write.parquet(landing.table_path(str(tmp_path), landing.HEARTBEAT_LOG))
+    files = silences.correlated_silences(spark, str(tmp_path)).inputFiles()
+    assert files and not [f for f in files if landing.HEARTBEAT_LOG in f]
