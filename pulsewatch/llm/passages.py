@@ -17,7 +17,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.llm import tables
@@ -31,6 +31,7 @@ ROWS = 4  # hashes of a band
 RUN = 40  # words of a run that is looked up
 SHARED = 50  # equal words in a row that are always found
 BLOCK = 1 << 17  # hashes of shingles held at once, or those of one document
+SIZE_STEP = 1.5  # ratio of the sizes of difference lists that are told apart
 PACK = 1 << 17  # characters of short texts that are read together
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that keeps the order of words in a shingle
 
@@ -76,6 +77,13 @@ def signatures(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, family:
     return (digest ^ digest >> np.uint64(32)).T.view(np.int64)
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the texts ``a`` and ``b`` of both ends to pairs (src, dst)."""
+    a = texts.select(F.col("paragraph_key").alias("src"), F.col("paragraph").alias("a"))
+    b = texts.select(F.col("paragraph_key").alias("dst"), F.col("paragraph").alias("b"))
+    return pairs.distinct().join(a, "src").join(b, "dst")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (src, dst) whose texts are similar enough."""
 
@@ -86,33 +94,57 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in made]
         return pd.Series([n / (len(x) + len(y) - n) for n, (x, y) in zip(shared, made)], dtype="float64")
 
-    a = texts.select(F.col("paragraph_key").alias("src"), F.col("paragraph").alias("a"))
-    b = texts.select(F.col("paragraph_key").alias("dst"), F.col("paragraph").alias("b"))
-    both = pairs.distinct().join(a, "src").join(b, "dst")
-    return both.withColumn("similarity", jaccard("a", "b")).where(F.col("similarity") >= similarity).select("src", "dst")
+    both = _with_texts(pairs, texts).withColumn("similarity", jaccard("a", "b"))
+    return both.where(F.col("similarity") >= similarity).select("src", "dst")
 
 
-def _rare_shingles(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """What members (paragraph_key, group) must share to match one of another group: (paragraph_key, n, rare).
+def _differ_alike(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (src, dst) of different groups that may be similar, among members (src, dst, group) compared with a text ``src``.
 
-    Sets of similarity s share at least s of either set. So if shingles are put
-    in one order for all, rarest first, the first ``n - s * n + 1`` of both sets
-    have one in common. ``rare`` holds those that occur in other groups at
-    all; members without any can't match and are left out.
+    Sets of n and m shingles have similarity s if at most (n + m)(1 - s) / (1 + s)
+    shingles are in only one of them. So if two members are similar, they differ
+    from ``src`` in shingles that they have in common, or so little that both are
+    similar to it and in its group. How many they must have in common follows
+    from how many there are; with the rarest first, one of them is then among the
+    first of both. Edits of one text at different places have none, so a
+    large group of near copies is not compared with itself.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"paragraph_key": b["paragraph_key"], "group": b["group"], "shingles": [shingles(t).view(np.int64) for t in b["paragraph"]]})
-
-    both = members.distinct().join(texts, "paragraph_key").select("paragraph_key", "group", "paragraph")
-    cuts = store(both.mapInPandas(cut, "paragraph_key long, group long, shingles array<long>"), "passage-shingles")
-    single = cuts.select("paragraph_key", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    spread = single.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("times"))
-    shared = single.join(spread.where("low < high").select("shingle", "times"), "shingle")
-    found = shared.groupBy("paragraph_key", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle")))["shingle"].alias("all"))
-    spare = F.size("all") - F.ceil(F.col("n") * similarity - 1e-6).cast("int") + 1
-    return found.where(spare > 0).select("paragraph_key", "n", F.slice("all", 1, spare).alias("rare"))
+    @F.pandas_udf("n int, differ array<long>")
+    def compare(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        once = {x: shingles(x) for x in {*a, *b}}
+        differ = [np.setxor1d(once[x], once[y], assume_unique=True).view(np.int64) for x, y in zip(a, b)]
+        return pd.DataFrame({"n": [len(once[y]) for y in b], "differ": differ})
+
+    found = _with_texts(members, texts).select("src", "dst", "group", compare("a", "b").alias("x"))
+    found = store(found.select("src", "dst", "group", "x.*"), "passage-differences")
+    single = found.select("src", "dst", "group", "n", F.size("differ").alias("size"), F.explode("differ").alias("shingle"))
+    spread = single.groupBy("src", "shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("times"))
+    shared = single.join(spread.where("low < high").select("src", "shingle", "times"), ["src", "shingle"])
+    ordered = F.sort_array(F.collect_list(F.struct("times", "shingle")))["shingle"]
+    held = shared.groupBy("src", "dst", "group", "n", "size").agg(ordered.alias("shared"))
+
+    # Members are listed by their shingles and by the sizes, in steps, of both lists of differences.
+    unlike = (1 - similarity) / (1 + similarity)
+    most = unlike * (1 + 1 / similarity) * F.col("n")  # differences from a similar set, which may be larger
+    step = lambda size: F.floor(F.log(SIZE_STEP, size))
+    alone = F.col("size") - F.size("shared")  # come first, as no other group has them
+
+    def firsts(other: Column) -> Column:
+        common = F.greatest(F.ceil((F.col("size") + F.pow(F.lit(SIZE_STEP), other) - most) / 2 - 1e-6), F.lit(1))
+        listed = F.slice("shared", 1, F.greatest(F.col("size") - common + 1 - alone, F.lit(0)).cast("int"))
+        return F.transform(listed, lambda x, i: F.struct(other.alias("other"), x.alias("shingle"), (alone + i).alias("at")))
+
+    others = F.sequence(step(F.greatest(F.col("size") - most, F.lit(1))), step(F.col("size") + most))
+    lists = held.select("src", "dst", "group", "n", "size", step(F.col("size")).alias("own"), F.explode(F.flatten(F.transform(others, firsts))).alias("x"))
+    lists = store(lists.select("src", "dst", "group", "n", "size", "own", "x.*"), "passage-differences")
+    a, b = lists.alias("a"), lists.alias("b")
+    same = [F.col(f"a.{x}") == F.col(f"b.{y}") for x, y in (("src", "src"), ("shingle", "shingle"), ("own", "other"), ("other", "own"))]
+    common = (F.col("a.size") + F.col("b.size") - unlike * (F.col("a.n") + F.col("b.n"))) / 2 - 1e-6
+    early = (F.col("a.at") <= F.col("a.size") - common) & (F.col("b.at") <= F.col("b.size") - common)
+    alike = F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity - 1e-6
+    met = a.join(b, [*same, F.col("a.group") < F.col("b.group"), early, alike])
+    return met.select(F.col("a.dst").alias("src"), F.col("b.dst").alias("dst"))
 
 
 def similar_paragraphs(signed: DataFrame, read_texts: Callable[[DataFrame], DataFrame], similarity: float = 0.8) -> DataFrame:
@@ -122,8 +154,8 @@ def similar_paragraphs(signed: DataFrame, read_texts: Callable[[DataFrame], Data
     handed; only texts that collide in a band are asked for. All members of a
     band's bucket are first compared with its most central one, which collides
     with the most others; this joins most groups of copies. Members still in
-    different components are compared with each other if they are of similar
-    size and share a rare shingle, as all similar pairs do.
+    different components are compared with each other if they differ from the
+    central one in the same shingles, as all similar pairs do.
     """
     spark = signed.sparkSession
     members = signed.select("paragraph_key", F.explode("bands").alias("band"))
@@ -133,16 +165,11 @@ def similar_paragraphs(signed: DataFrame, read_texts: Callable[[DataFrame], Data
     central = met.groupBy("paragraph_key").agg(F.sum("n").alias("met"))
     hubs = met.join(central, "paragraph_key").groupBy("band").agg(F.max(F.struct("met", "paragraph_key"))["paragraph_key"].alias("src"))
     star = met.join(hubs, "band").where("src <> paragraph_key").select("src", F.col("paragraph_key").alias("dst"))
+    star = store(star.distinct(), "passage-stars")
     groups = store(connected_components(spark, store(_verified(star, texts, similarity), "passage-links")), "passage-groups")
-    placed = met.join(groups.withColumnRenamed("vertex", "paragraph_key"), "paragraph_key", "left")
-    placed = placed.select("band", "paragraph_key", F.coalesce("component", "paragraph_key").alias("group"))
-    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    left = store(placed.join(split, "band"), "passage-rest")
-    left = store(left.join(_rare_shingles(left.select("paragraph_key", "group"), texts, similarity), "paragraph_key"), "passage-rest")
-    a, b = left.alias("a"), left.alias("b")
-    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") < F.col("b.group"))
-    alike = F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity - 1e-6
-    rest = a.join(b, apart & alike & F.arrays_overlap("a.rare", "b.rare")).select(F.col("a.paragraph_key").alias("src"), F.col("b.paragraph_key").alias("dst"))
+    placed = star.join(groups.withColumnRenamed("vertex", "dst"), "dst", "left").select("src", "dst", F.coalesce("component", "dst").alias("group"))
+    split = placed.groupBy("src").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("src")
+    rest = _differ_alike(placed.join(split, "src"), texts, similarity)
     more = store(_verified(rest, texts, similarity), "passage-links")
     if more.isEmpty():
         return groups

@@ -86,6 +86,26 @@ def test_short_lines_repeat_if_equal(spark):
     assert {(x.doc_id, x.line): (x.first_doc_id, x.first_line) for x in found if x.removed} == {k: v for k, v in expected.items() if k != v}
 
 
+def test_near_copies_edited_at_different_places_are_not_all_compared(spark, monkeypatch):
+    r, compared, verified = random.Random(3), [], passages._verified
+    base = [f"w{i}" for i in range(100)]
+    docs = []
+    for i in range(300):  # made-up edits: most pairs are a little less similar than asked for
+        words = list(base)
+        for place in r.sample(range(5, 95), r.choice([1, 2, 2, 3])):
+            words[place] = f"edit{i}at{place}"
+        docs.append((i, " ".join(words)))
+    monkeypatch.setattr(passages, "_verified", lambda pairs, *a: compared.append(pairs.distinct().count()) or verified(pairs, *a))
+    got = {x.doc_id: x.first_doc_id for x in passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).where("from_word = 0 and n_words = 100").collect()}
+    sets, root = [set(passages.shingles(t).tolist()) for _, t in docs], list(range(300))
+    for a, b in combinations(range(300), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if v == high else v for v in root]
+    assert got == {i: v for i, v in enumerate(root) if root.count(v) > 1}
+    assert sum(compared) < 300 * 299 / 2 / 10
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert passages.bands_for(0.8) == 14
