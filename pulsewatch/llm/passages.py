@@ -159,8 +159,8 @@ def similar_paragraphs(signed: DataFrame, read_texts: Callable[[DataFrame], Data
     """
     spark = signed.sparkSession
     members = signed.select("paragraph_key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = store(members.join(shared, "band"), "passage-buckets")
+    members = members.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("band")))
+    met = store(members.where("n > 1"), "passage-buckets")
     texts = read_texts(met.select("paragraph_key").distinct())
     central = met.groupBy("paragraph_key").agg(F.sum("n").alias("met"))
     hubs = met.join(central, "paragraph_key").groupBy("band").agg(F.max(F.struct("met", "paragraph_key"))["paragraph_key"].alias("src"))
