@@ -234,6 +234,8 @@ def alert_audit(spark: SparkSession, tables_dir: str, threshold_ms: int = DEFAUL
     detected = missing_events_by_source(spark, tables_dir, threshold_ms).select(
         F.col("key").alias("_k"), F.col("timestamp").alias("_ts"), F.col("count").alias("_c"), F.lit(True).alias("_hit")
     )
+    # There may be nearly as many alerts as heartbeats.
+    detected = detected.repartition(session.parts_for(common.heartbeats(spark, tables_dir)), "_k", "_ts", "_c")
     joined = feed.join(
         detected,
         (feed["key"] == detected["_k"]) & (feed["timestamp"] == detected["_ts"]) & (feed["_n"] == detected["_c"]),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch import session
 from pulsewatch.operators import records, sessions
-from pulsewatch.plans import silences, tables
+from pulsewatch.plans import detection, silences, tables
 from pulsewatch.sources import landing
 
 
@@ -54,3 +54,15 @@ def test_silences_are_found_once_for_both_sides_of_a_pair(spark, tmp_path):
     _landed(spark, 20).write.parquet(landing.table_path(str(tmp_path), landing.HEARTBEAT_LOG))
     files = silences.correlated_silences(spark, str(tmp_path)).inputFiles()
     assert files and not [f for f in files if landing.HEARTBEAT_LOG in f]
+
+
+def test_alerts_are_audited_in_small_parts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    landed = _landed(spark, 20_000)
+    landed.write.parquet(landing.table_path(str(tmp_path), landing.HEARTBEAT_LOG))
+    value = F.format_string('{"key":"a.b","alert":"missing_event, count: 1","timestamp":%d}', F.col("record_offset") * 50 + 30 + F.col("record_offset") % 2)
+    landed.withColumn("value", value).drop("source").write.parquet(landing.table_path(str(tmp_path), landing.ALERT_LOG))
+    with session.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        audit = detection.alert_audit(spark, str(tmp_path))
+        assert audit.rdd.getNumPartitions() == 20
+        assert audit.where("reproduced").count() == 10_000 == audit.where("NOT reproduced").count()
