@@ -77,7 +77,7 @@ def gap_runs(
     ms: str = "ms",
     threshold_ms: int | str = 30,
     bucket_ms: int = DEFAULT_BUCKET_MS,
-    among: DataFrame | None = None,
+    among: DataFrame | int | None = None,
 ) -> DataFrame:
     """Gap-based runs: (key, first_ms, last_ms, count), one row per run, the last run included.
 
@@ -85,9 +85,9 @@ def gap_runs(
     than the threshold. Per key, counts sum to the key's rows.
     ``threshold_ms`` is a number, or the name of a column of ``df`` holding a
     per-key threshold (constant within each key). The rows are counted first; if
-    that is slow, pass a frame with at least as many rows as ``among``.
+    that is slow, pass their number, or a frame with at least as many rows, as ``among``.
     """
-    parts = parts_for(df if among is None else among)
+    parts = parts_for(df, among) if isinstance(among, int) else parts_for(df if among is None else among)
     t = F.col(threshold_ms) if isinstance(threshold_ms, str) else F.lit(threshold_ms)
     rows = df.where(F.col(ms).isNotNull()).select(key, ms, F.floor(F.col(ms) / F.lit(bucket_ms)).alias(_B), t.alias("_t"))
 
@@ -124,7 +124,8 @@ def merge_runs(runs: DataFrame, threshold_ms: int = 30, bucket_ms: int = DEFAULT
     key are ordered within time buckets, and only bucket summaries per key.
     """
     rows = runs.select("key", "first_ms", "last_ms", "count", F.floor(F.col("first_ms") / F.lit(bucket_ms)).alias(_B))
-    rows = rows.repartition(parts_for(runs), "key", _B)
+    parts = parts_for(runs)
+    rows = rows.repartition(parts, "key", _B)
     earlier_buckets = Window.partitionBy("key").orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     in_bucket = Window.partitionBy("key", _B).orderBy("first_ms", "last_ms")
 
@@ -138,8 +139,11 @@ def merge_runs(runs: DataFrame, threshold_ms: int = 30, bucket_ms: int = DEFAULT
     sums = [F.max("last_ms").alias("last_ms"), F.sum("count").alias("count"), F.max("_before").alias("_before")]
     pieces = rows.groupBy("key", _B, "_start").agg(*sums)
 
-    # A piece without a start of its own continues the latest run of the buckets before.
-    starts = pieces.groupBy("key", _B).agg(F.max("_start").alias("_start"))
-    carried = starts.select("key", _B, F.max("_start").over(earlier_buckets).alias("_carried"))
-    whole = pieces.join(carried, ["key", _B]).withColumn("first_ms", F.coalesce("_start", "_carried"))
-    return whole.groupBy("key", "first_ms").agg(*sums).select("key", "first_ms", "last_ms", "count", F.col("_before").alias("before_ms"))
+    # A piece without a start of its own continues the latest run of the buckets before. Only such pieces
+    # and the latest run of each bucket are ordered per key; the others stay with their bucket.
+    home = F.when(F.col("_start") < F.max("_start").over(Window.partitionBy("key", _B)), F.col(_B))
+    placed = pieces.withColumn("_home", home).repartition(parts, "key", "_home")
+    along = Window.partitionBy("key", "_home").orderBy(_B, F.col("_start").asc_nulls_first())
+    latest = F.max("_start").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = placed.withColumn("first_ms", latest).groupBy("key", "_home", "first_ms").agg(*sums)
+    return whole.select("key", "first_ms", "last_ms", "count", F.col("_before").alias("before_ms"))

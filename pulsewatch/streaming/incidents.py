@@ -14,7 +14,7 @@ import json
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,25 +40,32 @@ def requests_of(changes: DataFrame, threshold_ms: int) -> DataFrame:
     heard_again = F.when(F.col("live") & F.col("before_ms").isNotNull(), row(F.col("before_ms") + threshold_ms, RESOLVE, F.col("first_ms"), F.lit(True)))
     no_silence = F.when(~F.col("live"), row(opened, RESOLVE, opened, F.lit(False)))
     requests = F.array(row(opened, TRIGGER, opened, F.col("live")), heard_again, no_silence)
-    return changes.select("key", F.explode(F.filter(requests, lambda r: r.isNotNull())).alias("r")).select("key", "r.*")
+    return changes.select("key", F.explode(requests).alias("r")).where("r IS NOT NULL").select("key", "r.*")
 
 
 def _sender(endpoint: str, transport: delivery.Transport, routing_key: str | None) -> Callable:
     action_field, source, severity = "event_action", dl.INCIDENT_SOURCE, dl.INCIDENT_SEVERITY
     sent_label, failed_label, require_key, timeout_s = dl.SENT, dl.FAILED, delivery.require_routing_key, delivery.REQUEST_TIMEOUT_S
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        routing = require_key(routing_key)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        routing = require_key(routing_key).replace("%", "%%")
+        # Encoded once for all requests, which only fill in their action, key and time.
+        body = json.dumps({"routing_key": routing, action_field: "%s", "dedup_key": "%s/%d",
+                           "payload": {"summary": "%s is silent", "source": source, "severity": severity}})
         for b in batches:
-            out = []
-            for key, opened, action in zip(b["key"], b["opened_ms"], b["event_action"]):
-                body = {"routing_key": routing, action_field: action, "dedup_key": f"{key}/{opened}",
-                        "payload": {"summary": f"{key} is silent", "source": source, "severity": severity}}
-                status, error = transport(endpoint, json.dumps(body).encode("utf-8"), timeout_s)
-                sent = error is None and status is not None and status < 300
-                out.append((key, opened, action, status, error, sent_label if sent else failed_label))
-            names = ["key", "opened_ms", "event_action", "http_status", "transport_error", "outcome"]
-            yield pd.DataFrame(out, columns=names).astype({"http_status": "Int32"})
+            statuses, errors, outcomes = [], [], []
+            columns = [b.column(c).to_numpy(zero_copy_only=False).tolist() for c in ("key", "opened_ms", "event_action")]
+            for key, opened, action in zip(*columns):
+                name = json.dumps(key)[1:-1]
+                status, error = transport(endpoint, (body % (action, name, opened, name)).encode("utf-8"), timeout_s)
+                statuses.append(status)
+                errors.append(error)
+                outcomes.append(sent_label if error is None and status is not None and status < 300 else failed_label)
+            answers = [pa.array(statuses, pa.int32()), pa.array(errors, pa.string()), pa.array(outcomes, pa.string())]
+            yield pa.RecordBatch.from_arrays(
+                [b.column("key"), b.column("opened_ms"), b.column("event_action"), *answers],
+                names=["key", "opened_ms", "event_action", "http_status", "transport_error", "outcome"],
+            )
 
     return send
 
@@ -78,21 +85,20 @@ def incident_lifecycle_job(spark: SparkSession, source: str | DataFrame, sink: s
     def emit(batch: DataFrame, batch_id: int) -> None:
         changes = runs.update(batch, f"{checkpoint}/runs", batch_id, threshold_ms, int(time.time() * 1000))
         requests = requests_of(changes, threshold_ms).withColumn("day", F.floor(F.col("opened_ms") / MS_PER_DAY))
-        requests = session.store(requests, "incident-requests")
-        # At most a number for each day of history, mostly today's and yesterday's.
-        days = {str(r.day) for r in requests.select("day").distinct().collect()} & set(session.partitions(spark, log, "day"))
-        new = requests.select(*REQUEST, "at_ms")
+        days = set(session.partitions(spark, log, "day"))
+        if days:  # at most a number for each day of history, mostly today's and yesterday's
+            days &= {str(r.day) for r in requests.select("day").distinct().collect()}
+        new = requests.select(*REQUEST)
         if days:
             reader = spark.read.schema(REQUEST_SCHEMA + ", holds boolean, day bigint, batch bigint").option("basePath", log)
             logged = reader.parquet(*[f"{log}/day={d}" for d in sorted(days)]).where(F.col("batch") < batch_id)
             new = new.join(logged.select(*REQUEST), REQUEST, "left_anti")
-        new = session.store(new, "new-requests")
         written = requests.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         written.partitionBy("day", "batch").parquet(log)
         outcomes = f"{sink}/outcomes/batch={batch_id}"
         if not session.exists(spark, f"{outcomes}/_SUCCESS"):  # else the batch was sent, and stopped before its end was noted
-            ordered = new.repartition("key", "opened_ms").sortWithinPartitions("key", "opened_ms", F.col("event_action").desc())
-            ordered.mapInPandas(_sender(endpoint, transport, routing_key), OUTCOME_SCHEMA).write.mode("overwrite").parquet(outcomes)
+            ordered = new.repartition("key", "opened_ms").sortWithinPartitions("opened_ms", F.col("event_action").desc())
+            ordered.mapInArrow(_sender(endpoint, transport, routing_key), OUTCOME_SCHEMA).write.mode("overwrite").parquet(outcomes)
 
     return jobs.start_beats(spark, source, source_key("source") if key is None else key, emit, checkpoint, available_now)
 
@@ -100,8 +106,8 @@ def incident_lifecycle_job(spark: SparkSession, source: str | DataFrame, sink: s
 def current_incidents(spark: SparkSession, sink: str) -> DataFrame:
     """(key, opened_ms, event_action, at_ms): each silence's trigger, and its resolve if the source was heard again."""
     rows = spark.read.schema(REQUEST_SCHEMA + ", holds boolean, day bigint, batch bigint").parquet(f"{sink}/requests")
-    newest = rows.groupBy(*REQUEST).agg(F.max_by(F.struct("at_ms", "holds"), "batch").alias("r"))
-    return newest.where("r.holds").select(*REQUEST, "r.at_ms")
+    newest = rows.groupBy(*REQUEST).agg(*[F.max_by(c, "batch").alias(c) for c in ("at_ms", "holds")])
+    return newest.where("holds").select(*REQUEST, "at_ms")
 
 
 def incident_lifecycle_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

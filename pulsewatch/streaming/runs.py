@@ -20,13 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsewatch import session
-from pulsewatch.functions.timecols import MS_PER_DAY
+from pulsewatch.functions.timecols import MS_PER_DAY, MS_PER_MINUTE
 from pulsewatch.operators import sessions
 
 RUN = ["first_ms", "count", "before_ms"]  # of the run of a key that ends at last_ms
 RUN_SCHEMA = "key string, first_ms bigint, last_ms bigint, count bigint, before_ms bigint"
 
 
+def bucket_width(rows: int, first_ms: int | None, last_ms: int | None) -> int:
+    """How wide to make the time buckets in which the runs of a key are found, from a minute to a day.
+
+    Wide buckets leave fewer pieces to join. On average a bucket holds no more
+    than ``session.ROWS_PER_TASK`` rows, even if one key has them all.
+    """
+    if not rows or first_ms is None:
+        return MS_PER_MINUTE
+    return min(max((last_ms - first_ms) * session.ROWS_PER_TASK // rows, MS_PER_MINUTE), MS_PER_DAY)
+
+
 def _logged(like: DataFrame, store: str, batch_id: int, since_ms: int) -> DataFrame:
     """The runs that end at ``since_ms`` or later, as the batches before left them."""
     spark, log = like.sparkSession, f"{store}/log"
@@ -47,7 +58,10 @@ def update(beats: DataFrame, store: str, batch_id: int, threshold_ms: int, now_m
     silence has lasted longer than the threshold at ``now_ms``, never before.
     """
     spark = beats.sparkSession
-    new = session.store(sessions.gap_runs(beats, "key", "ms", threshold_ms).withColumn("before_ms", F.lit(None).cast("bigint")), "new-runs")
+    rows, *span = beats.agg(F.count(F.lit(1)), F.min("ms"), F.max("ms")).first()
+    width = bucket_width(rows, *span)
+    found = sessions.gap_runs(beats, "key", "ms", threshold_ms, width, among=rows)
+    new = session.store(found.withColumn("before_ms", F.lit(None).cast("bigint")), "new-runs")
     if batch_id:
         newest = spark.read.schema(RUN_SCHEMA + ", live boolean").parquet(f"{store}/newest/batch={batch_id - 1}")
     else:
@@ -62,22 +76,27 @@ def update(beats: DataFrame, store: str, batch_id: int, threshold_ms: int, now_m
         known = known.unionByName(logged.join(newest, ["key", "last_ms"], "left_anti").withColumn("live", F.lit(True)))
     known = session.store(known, "known-runs")
 
-    merged = sessions.merge_runs(new.unionByName(known.drop("live")), threshold_ms)
+    merged = session.store(sessions.merge_runs(new.unionByName(known.drop("live")), threshold_ms, width), "merged-runs")
     # The first run at hand follows the one that the first known run followed.
     followed = known.groupBy("key").agg(F.min_by("before_ms", "first_ms").alias("_before"))
     firsts = merged.where("before_ms IS NULL").join(followed, "key", "left").withColumn("before_ms", F.col("_before")).drop("_before")
     over = F.col("last_ms") + threshold_ms <= now_ms
-    merged = session.store(merged.where("before_ms IS NOT NULL").unionByName(firsts).withColumn("live", over), "merged-runs")
-    last = merged.groupBy("key").agg(F.max_by(F.struct("first_ms", "last_ms", "count", "before_ms", "live"), "last_ms").alias("run"))
-    last.select("key", "run.*").write.mode("overwrite").parquet(f"{store}/newest/batch={batch_id}")
+    merged = merged.where("before_ms IS NOT NULL").unionByName(firsts).withColumn("live", over)
+    # Column by column: Spark would sort all rows to aggregate structs.
+    last = merged.groupBy("key").agg(*[F.max_by(c, "last_ms").alias(c) for c in ("first_ms", "last_ms", "count", "before_ms", "live")])
+    last.write.mode("overwrite").parquet(f"{store}/newest/batch={batch_id}")
 
     def version(runs: DataFrame, name: str) -> DataFrame:
-        return runs.where("live").select("key", "last_ms", F.struct(*RUN).alias(name))
+        return runs.where("live").select("key", "last_ms", F.col("live").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in RUN])
 
     both = version(known, "was").unionByName(version(merged, "now"), allowMissingColumns=True)
-    both = both.groupBy("key", "last_ms").agg(F.max("was").alias("was"), F.max("now").alias("now")).where("NOT was <=> now")
-    run = F.coalesce("now", "was")
-    changes = both.select("key", "last_ms", *[run[c].alias(c) for c in RUN], F.col("now").isNotNull().alias("live"))
+    versions = [c for c in both.columns if c not in ("key", "last_ms")]
+    both = both.groupBy("key", "last_ms").agg(*[F.max(c).alias(c) for c in versions])
+    same = F.col("was").eqNullSafe(F.col("now"))
+    for c in RUN:
+        same = same & F.col(f"was_{c}").eqNullSafe(F.col(f"now_{c}"))
+    run = [F.when(F.col("now"), F.col(f"now_{c}")).otherwise(F.col(f"was_{c}")).alias(c) for c in RUN]
+    changes = both.where(~same).select("key", "last_ms", *run, F.col("now").isNotNull().alias("live"))
     changes = session.store(changes, "changed-runs")
     day = F.floor(F.col("last_ms") / MS_PER_DAY)
     dated = changes.withColumn("day", day).withColumn("batch", F.lit(batch_id))

@@ -8,6 +8,7 @@ from pulsewatch import session
 from pulsewatch.operators import records, sessions
 from pulsewatch.plans import detection, silences, tables
 from pulsewatch.sources import landing
+from pulsewatch.streaming import incidents, runs
 
 
 def test_runs_of_many_rows_are_found_in_small_parts(spark, monkeypatch):
@@ -66,3 +67,19 @@ def test_alerts_are_audited_in_small_parts(spark, monkeypatch, tmp_path):
         audit = detection.alert_audit(spark, str(tmp_path))
         assert audit.rdd.getNumPartitions() == 20
         assert audit.where("reproduced").count() == 10_000 == audit.where("NOT reproduced").count()
+
+
+def test_sparse_heartbeats_are_joined_in_wide_buckets():
+    day = 86_400_000
+    assert runs.bucket_width(500_000, 0, 45 * day) == day  # few pieces are left to join
+    assert runs.bucket_width(540_000_000, 0, 45 * day) == day // 24  # no task gets more rows than others do
+    assert runs.bucket_width(500_000, 0, 1000) == runs.bucket_width(0, None, None) == 60_000
+
+
+def test_current_incidents_are_found_without_sorting_the_log(spark, tmp_path):
+    rows = [("a", 30, "trigger", 30, True, 0, 0), ("a", 30, "resolve", 90, True, 0, 0), ("a", 30, "resolve", 70, True, 0, 1), ("b", 5, "trigger", 5, False, 0, 1)]
+    log = spark.createDataFrame(rows, incidents.REQUEST_SCHEMA + ", holds boolean, day bigint, batch bigint")
+    log.write.partitionBy("day", "batch").parquet(f"{tmp_path}/requests")
+    current = incidents.current_incidents(spark, str(tmp_path))
+    assert "SortAggregate" not in current._jdf.queryExecution().toString()
+    assert sorted(map(tuple, current.collect())) == [("a", 30, "resolve", 70), ("a", 30, "trigger", 30)]
